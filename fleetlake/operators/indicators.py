@@ -42,22 +42,31 @@ def fault_heatmap(telemetry: DataFrame, prediction: str | None = None) -> DataFr
     return out.withColumn("fault_rate", F.col("n_faults") / F.col("n_readings"))
 
 
-def _exact(c: str) -> Column:
-    # Exact decimal arithmetic on the value's shortest decimal text, so that
-    # sums and means do not depend on the order in which rows arrive.
-    return F.col(c).cast("decimal(28,10)")
+# Measures are summed as exact integers of 1e-10 units (the value's shortest
+# decimal text), and hourly values are floored to integer millionths, so every
+# figure is independent of the order in which rows arrive.
+UNITS_PER_VALUE = 10_000_000_000
+MILLIONTHS = 1_000_000
 
 
-def _floor_millionths(c: Column) -> Column:
-    return (F.floor(c * F.lit(1_000_000)) / F.lit(1_000_000)).cast("decimal(30,6)")
+def _units(c: str) -> Column:
+    return (F.col(c).cast("decimal(28,10)") * F.lit(UNITS_PER_VALUE)).cast("decimal(38,0)")
+
+
+def _floor_div(a: Column, b: Column) -> Column:
+    """Exact floor of a / b for integral decimals and positive b."""
+    return ((a - F.pmod(a, b)) / b).cast("long")
 
 
 def energy_efficiency(telemetry: DataFrame, prices: DataFrame, usage: DataFrame) -> DataFrame:
     """Energy, cost and energy per usage hour by unit and UTC day.
 
     ``power_draw`` is taken as kW, so a unit-hour's mean power is its kWh.  The
-    hour's price is the mean of all prices quoted in that clock hour; hourly
-    kWh and cost are floored to millionths before summing to the day.
+    hour's price is the mean of all prices quoted in that clock hour, any
+    provider.  Hourly kWh and cost are floored to millionths before summing to
+    the day.  The hourly price table has one row per clock hour - bounded by
+    the covered time span, not by data volume - so adaptive execution
+    broadcasts it once its measured size is known to be small.
     """
     readings = telemetry.where(
         F.col("unit_id").isNotNull()
@@ -66,25 +75,31 @@ def energy_efficiency(telemetry: DataFrame, prices: DataFrame, usage: DataFrame)
         & ~F.isnan("power_draw")
     )
     hourly = readings.groupBy("unit_id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        _floor_millionths(F.avg(_exact("power_draw"))).alias("kwh")
+        F.sum(_units("power_draw")).alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    hourly = hourly.select(
+        "unit_id",
+        "hour",
+        _floor_div(F.col("_sum"), F.col("_n") * F.lit(UNITS_PER_VALUE // MILLIONTHS)).alias("kwh_u"),
     )
     priced = prices.where(
         F.col("timestamp").isNotNull() & F.col("cost_per_kwh").isNotNull() & ~F.isnan("cost_per_kwh")
     )
-    # One row per clock hour: bounded by the covered time span, not by data volume.
     hour_price = priced.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
-        F.avg(_exact("cost_per_kwh")).alias("price")
+        F.sum(_units("cost_per_kwh")).alias("_psum"), F.count(F.lit(1)).alias("_pn")
     )
     costed = hourly.join(hour_price, "hour", "left").select(
         "unit_id",
         F.to_date("hour").alias("day"),
-        "kwh",
-        _floor_millionths(F.col("kwh") * F.col("price")).alias("cost"),
-        F.col("price").isNull().alias("_unpriced"),
+        "kwh_u",
+        _floor_div(
+            F.col("kwh_u").cast("decimal(38,0)") * F.col("_psum"), F.col("_pn") * F.lit(UNITS_PER_VALUE)
+        ).alias("cost_u"),
+        F.col("_pn").isNull().alias("_unpriced"),
     )
     daily = costed.groupBy("unit_id", "day").agg(
-        F.sum("kwh").alias("kwh"),
-        F.sum("cost").alias("cost"),
+        F.sum("kwh_u").alias("kwh_u"),
+        F.coalesce(F.sum("cost_u"), F.lit(0)).alias("cost_u"),
         F.count_if("_unpriced").alias("unpriced_hours"),
     )
     used = usage.where(
@@ -94,19 +109,19 @@ def energy_efficiency(telemetry: DataFrame, prices: DataFrame, usage: DataFrame)
         & ~F.isnan("usage_hours")
     )
     daily_usage = used.groupBy("unit_id", F.to_date("timestamp").alias("day")).agg(
-        F.sum(_exact("usage_hours")).alias("usage_hours")
+        F.sum(_units("usage_hours")).alias("_usage_u")
     )
     out = daily.join(daily_usage, ["unit_id", "day"], "left")
+    kwh = F.col("kwh_u") / F.lit(float(MILLIONTHS))
+    usage_hours = F.col("_usage_u").cast("double") / F.lit(float(UNITS_PER_VALUE))
     return out.select(
         "unit_id",
         "day",
-        F.col("kwh").cast("double").alias("kwh"),
-        F.coalesce(F.col("cost"), F.lit(0)).cast("double").alias("cost"),
+        kwh.alias("kwh"),
+        (F.col("cost_u") / F.lit(float(MILLIONTHS))).alias("cost"),
         "unpriced_hours",
-        F.col("usage_hours").cast("double").alias("usage_hours"),
-        F.when(F.col("usage_hours") != 0, F.col("kwh") / F.col("usage_hours"))
-        .cast("double")
-        .alias("kwh_per_usage_hour"),
+        usage_hours.alias("usage_hours"),
+        F.when(F.col("_usage_u") != 0, kwh / usage_hours).alias("kwh_per_usage_hour"),
     )
 
 

@@ -320,10 +320,6 @@ def bronze_retention(
 # ---------------------------------------------------------------------------
 
 
-def _numeric(domain: Domain) -> dict[str, bool]:
-    return {f.name: f.dataType.typeName() in ("double", "integer") for f in domain.payload.fields}
-
-
 def _is_double(domain: Domain) -> dict[str, bool]:
     return {f.name: f.dataType.typeName() == "double" for f in domain.payload.fields}
 
