@@ -15,6 +15,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,15 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_frame(spark, tables_dir).select(*fm.KEY, "bucket", "split")
 
 
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete labelled feature rows packed into one vector (shown as an array) per row."""
+    use_utc(spark)
+    silver = silver_frame(spark, tables_dir, TELEMETRY)
+    rows = fm.model_rows(silver).select(*FEATURES, LABEL)
+    packed = fm.assemble(rows, FEATURES, "features")
+    return packed.select(vector_to_array("features").alias("features"), LABEL)
+
+
 def _rule_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _test_rows(spark, tables_dir).withColumn("prediction", fault_label())
 
@@ -250,6 +260,12 @@ WHERE fault_code IS NOT NULL
   AND {' AND '.join(sql.not_missing(c, True) for c in FEATURES)}
 """
 
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT [temperature, vibration, power_draw] AS features, fault_code
+FROM ({silver_sql(TELEMETRY)}) s
+WHERE fault_code IS NOT NULL AND {' AND '.join(sql.not_missing(c, True) for c in FEATURES)}
+"""
+
 TRAIN_TEST_SPLIT_SQL = f"SELECT source_file, record_no, bucket, split FROM ({MODEL_ROWS_SQL}) m"
 
 _RULE_TEST = f"SELECT *, {sql.fault_rule()} AS prediction FROM ({MODEL_ROWS_SQL}) m WHERE split = 'test'"

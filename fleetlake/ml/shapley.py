@@ -12,10 +12,18 @@ For a tree, ``f(x_S, b)`` reaches a leaf exactly when ``x`` satisfies the
 path's conditions on features in ``S`` and ``b`` satisfies those on the other
 features.  So ``v(S)`` is a sum over leaves of the leaf value times the share
 of background rows consistent with the path - a constant known when the
-explanation is planned - gated by conditions on ``x`` alone.  Each ``v(S)``
-therefore compiles into one nested ``CASE`` expression whose size is bounded
-by the model (trees x leaves), and the explanation is a single projection
-over the explained rows: no join with the background, no Python per row.
+explanation is planned - gated by conditions on ``x`` alone.  Hence, within
+one cell of the grid that a tree's split thresholds cut the feature space
+into, every ``v(S)`` and so every contribution is constant.  Shapley values
+are linear in the scorer, so a forest's contributions are the weighted sums
+of its trees'.
+
+The explanation therefore precomputes, on the driver and from the model and
+the background only, one small table per tree and feature (cell to
+contribution), and evaluates per row: the cell index of each tree (a few
+threshold comparisons) and one table lookup per tree and feature.  No join
+with the background, no Python per row, and code small enough to stay in
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -25,6 +33,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,86 +117,153 @@ def forest_scorer(
     return TreeScorer(tuple(features), tuple(trees), tuple(weight for _ in trees))
 
 
-def _subset_value(
-    node: Node, subset: frozenset[int], background: list[tuple[float, ...]], reach: list[int], cols: list[Column]
-) -> Column | None:
-    """Expression of sum over leaves of value x share of ``background`` reaching it; None if 0."""
-    if not reach:
-        return None
-    if node.is_leaf:
-        if node.value == 0.0:
-            return None
-        return F.lit(node.value * len(reach) / len(background))
-    f, t = node.feature, node.threshold
-    if f in subset:
-        left = _subset_value(node.left, subset, background, reach, cols)
-        right = _subset_value(node.right, subset, background, reach, cols)
-        if left is None and right is None:
-            return None
-        return F.when(cols[f] <= F.lit(t), left if left is not None else F.lit(0.0)).otherwise(
-            right if right is not None else F.lit(0.0)
-        )
-    left = _subset_value(node.left, subset, background, [b for b in reach if background[b][f] <= t], cols)
-    right = _subset_value(node.right, subset, background, [b for b in reach if background[b][f] > t], cols)
-    if left is None:
-        return right
-    if right is None:
-        return left
-    return left + right
+def _thresholds(tree: Node, d: int) -> list[list[float]]:
+    """Sorted distinct split thresholds of each feature in one tree."""
+    found: list[set[float]] = [set() for _ in range(d)]
+    stack = [tree]
+    while stack:
+        node = stack.pop()
+        if not node.is_leaf:
+            found[node.feature].add(node.threshold)
+            stack += [node.left, node.right]
+    return [sorted(f) for f in found]
 
 
-def subset_values(scorer: TreeScorer, background: list[tuple[float, ...]]) -> dict[frozenset[int], Column]:
-    """``v(S)`` for every feature subset ``S``, as column expressions."""
-    d = len(scorer.features)
-    if d > MAX_FEATURES:
-        raise ValueError(f"exact Shapley values need at most {MAX_FEATURES} features, got {d}")
-    if not background:
-        raise ValueError("the background set is empty")
-    cols = [F.col(f"`{f}`") for f in scorer.features]
-    everyone = list(range(len(background)))
-    out = {}
+def _bins(values: np.ndarray, thresholds: list[float]) -> np.ndarray:
+    """Bin of each value: how many thresholds it exceeds (so x <= t_k iff bin <= k)."""
+    return (values[:, None] > np.asarray(thresholds, dtype=float)[None, :]).sum(axis=1)
+
+
+def _subset_table(
+    tree: Node,
+    subset: tuple[int, ...],
+    thresholds: list[list[float]],
+    background_bins: list[np.ndarray],
+) -> np.ndarray:
+    """v_tree(S) for every combination of bins of the features in ``subset``.
+
+    A split on a feature in ``subset`` follows the combination's bin; a split
+    on any other feature divides the background rows still consistent with
+    the path.  Entries are laid out row-major over ``subset``'s bins.
+    """
+    index = {f: {t: k for k, t in enumerate(thresholds[f])} for f in range(len(thresholds))}
+    n_background = len(background_bins[0]) if background_bins else 0
+    everyone = np.ones(n_background, dtype=bool)
+
+    def value(node: Node, chosen: dict[int, int], reach: np.ndarray) -> float:
+        if node.is_leaf:
+            return node.value * reach.sum() / n_background if node.value else 0.0
+        k = index[node.feature][node.threshold]
+        if node.feature in chosen:
+            nxt = node.left if chosen[node.feature] <= k else node.right
+            return value(nxt, chosen, reach)
+        goes_left = background_bins[node.feature] <= k
+        out = 0.0
+        if (reach & goes_left).any():
+            out += value(node.left, chosen, reach & goes_left)
+        if (reach & ~goes_left).any():
+            out += value(node.right, chosen, reach & ~goes_left)
+        return out
+
+    sizes = [len(thresholds[f]) + 1 for f in subset]
+    table = np.zeros(int(np.prod(sizes)) if sizes else 1)
+    for flat, combo in enumerate(itertools.product(*[range(n) for n in sizes])):
+        table[flat] = value(tree, dict(zip(subset, combo)), everyone)
+    return table
+
+
+def _shapley_weight(size: int, d: int) -> float:
+    return math.factorial(size) * math.factorial(d - size - 1) / math.factorial(d)
+
+
+def tree_tables(
+    tree: Node, d: int, background: np.ndarray
+) -> tuple[list[list[float]], list[np.ndarray], float]:
+    """Per-cell contributions of one tree, and its base value.
+
+    The tree's thresholds cut the feature space into a grid of cells (row
+    major over features); within a cell every ``v(S)`` is constant.  Returns
+    the thresholds per feature, one flattened grid of contributions per
+    feature, and ``v(empty)``.  The sum of the contributions and the base
+    value in a cell is the tree's leaf value there.
+    """
+    thresholds = _thresholds(tree, d)
+    bg_bins = [_bins(background[:, f], thresholds[f]) for f in range(d)]
+    sizes = [len(thresholds[f]) + 1 for f in range(d)]
+    grids: dict[frozenset[int], np.ndarray] = {}
     for size in range(d + 1):
         for subset in itertools.combinations(range(d), size):
-            s = frozenset(subset)
-            total = F.lit(0.0)
-            for tree, w in zip(scorer.trees, scorer.weights):
-                part = _subset_value(tree, s, background, everyone, cols)
-                if part is not None:
-                    total = total + F.lit(w) * part
-            out[s] = total
-    return out
-
-
-def shapley_columns(scorer: TreeScorer, background: list[tuple[float, ...]]) -> tuple[list[Column], Column]:
-    """Per-feature contribution expressions and the base value ``v(empty)``."""
-    d = len(scorer.features)
-    values = subset_values(scorer, background)
+            table = _subset_table(tree, subset, thresholds, bg_bins)
+            shape = [sizes[f] if f in subset else 1 for f in range(d)]
+            grids[frozenset(subset)] = np.broadcast_to(table.reshape(shape), sizes)
     contributions = []
     for i in range(d):
         others = [j for j in range(d) if j != i]
-        terms = F.lit(0.0)
+        phi = np.zeros(sizes)
         for size in range(d):
-            weight = math.factorial(size) * math.factorial(d - size - 1) / math.factorial(d)
             for subset in itertools.combinations(others, size):
                 s = frozenset(subset)
-                terms = terms + F.lit(weight) * (values[s | {i}] - values[s])
-        contributions.append(terms)
-    return contributions, values[frozenset()]
+                phi = phi + _shapley_weight(size, d) * (grids[s | {i}] - grids[s])
+        contributions.append(phi.reshape(-1))
+    return thresholds, contributions, float(grids[frozenset()].reshape(-1)[0])
+
+
+def compile_scorer(
+    scorer: TreeScorer, background: list[tuple[float, ...]]
+) -> tuple[dict[str, Column], list[Column], float]:
+    """Cell columns, per-feature contribution expressions over them, and the base value.
+
+    Shapley values are linear in the scorer, so the forest's contributions
+    are the weighted sums of its trees'.  For each tree a row needs one cell
+    index (a few threshold comparisons) and one lookup per feature in a
+    constant table computed here from the model and the background; the
+    tables are bounded by the model's size, not by the data.
+    """
+    d = len(scorer.features)
+    if d > MAX_FEATURES:
+        raise ValueError(f"exact Shapley values need at most {MAX_FEATURES} features, got {d}")
+    if not background:
+        raise ValueError("the background set is empty")
+    data = np.asarray(background, dtype=float)
+    cols = [F.col(f"`{f}`") for f in scorer.features]
+    cells: dict[str, Column] = {}
+    contributions = [F.lit(0.0) for _ in range(d)]
+    base = 0.0
+    for t, (tree, weight) in enumerate(zip(scorer.trees, scorer.weights)):
+        thresholds, tables, tree_base = tree_tables(tree, d, data)
+        base += weight * tree_base
+        cell = F.lit(0)
+        for f in range(d):
+            if thresholds[f]:
+                bin_f = sum(
+                    ((cols[f] > F.lit(x)).cast("int") for x in thresholds[f][1:]),
+                    (cols[f] > F.lit(thresholds[f][0])).cast("int"),
+                )
+                cell = cell * F.lit(len(thresholds[f]) + 1) + bin_f
+        name = f"_cell{t}"
+        cells[name] = cell
+        for i, table in enumerate(tables):
+            if not table.any():
+                continue
+            lookup = F.array(*[F.lit(float(v)) for v in table])
+            contributions[i] = contributions[i] + F.lit(weight) * F.element_at(lookup, F.col(name) + F.lit(1))
+    return cells, contributions, base
 
 
 def explain(
     rows: DataFrame, scorer: TreeScorer, background: list[tuple[float, ...]], key: Sequence[str]
 ) -> DataFrame:
     """One row per explained row and feature: ``key``, feature, contribution, base_value."""
-    contributions, base = shapley_columns(scorer, background)
+    cells, contributions, base = compile_scorer(scorer, background)
+    located = rows.select(*key, *[c.alias(n) for n, c in cells.items()])
     per_feature = F.array(
         *[
             F.struct(F.lit(f).alias("feature"), c.cast("double").alias("contribution"))
             for f, c in zip(scorer.features, contributions)
         ]
     )
-    wide = rows.select(*key, per_feature.alias("_phi"), base.cast("double").alias("base_value"))
-    return wide.select(*key, F.inline("_phi"), "base_value")
+    wide = located.select(*key, per_feature.alias("_phi"))
+    return wide.select(*key, F.inline("_phi"), F.lit(base).alias("base_value"))
 
 
 def summarize(contributions: DataFrame) -> DataFrame:

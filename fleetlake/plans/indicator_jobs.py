@@ -92,16 +92,21 @@ def bronze_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # Reference SQL
 # ---------------------------------------------------------------------------
 
-FAULT_HEATMAP_SQL = f"""
+def fault_heatmap_sql(versions: str = "latest") -> str:
+    """Reference SQL of the rule-based heatmap over each path's latest or first version."""
+    return f"""
 SELECT unit_id, CAST(hour(timestamp) AS INTEGER) AS hour_of_day, count(*) AS n_readings,
        count(*) FILTER (WHERE lbl > 0) AS n_faults, count(*) FILTER (WHERE lbl = 2) AS n_critical,
        CAST(count(*) FILTER (WHERE lbl > 0) AS DOUBLE) / count(*) AS fault_rate
-FROM (SELECT unit_id, timestamp, {sql.fault_rule()} AS lbl FROM ({silver_sql(TELEMETRY)}) s
+FROM (SELECT unit_id, timestamp, {sql.fault_rule()} AS lbl FROM ({silver_sql(TELEMETRY, versions=versions)}) s
       WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL) x
 GROUP BY 1, 2
 """
 
 
+FAULT_HEATMAP_SQL = fault_heatmap_sql()
+
+
 def _units(c: str) -> str:
     return f"CAST(CAST({c} AS DECIMAL(28,10)) * 10000000000 AS HUGEINT)"
 

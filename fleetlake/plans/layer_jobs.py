@@ -324,24 +324,30 @@ def _is_double(domain: Domain) -> dict[str, bool]:
     return {f.name: f.dataType.typeName() == "double" for f in domain.payload.fields}
 
 
-def bronze_sql(domain: Domain) -> str:
+def _versions(domain: Domain, versions: str) -> str:
+    return sql.first(domain.landing_table) if versions == "first" else sql.latest(domain.landing_table)
+
+
+def bronze_sql(domain: Domain, versions: str = "latest") -> str:
+    """Bronze rows; ``versions`` picks each path's ``latest`` or ``first`` version."""
     cols = ", ".join(f.name for f in domain.record_schema.fields)
-    return f"SELECT {cols}, {sql.lineage()} FROM {sql.latest(domain.landing_table)} t"
+    return f"SELECT {cols}, {sql.lineage()} FROM {_versions(domain, versions)} t"
 
 
-def silver_sql(domain: Domain, keep: str = "") -> str:
+def silver_sql(domain: Domain, keep: str = "", versions: str = "latest") -> str:
+    """Silver rows; ``keep`` is a select-list prefix such as ``'source_file, '``."""
     items = [sql.parse_ts("timestamp") + " AS timestamp" if c == "timestamp" else c for c in domain.payload_columns]
     where = sql.any_present(_is_double(domain))
-    return f"SELECT {keep}{', '.join(items)} FROM {sql.latest(domain.landing_table)} t WHERE {where}"
+    return f"SELECT {keep}{', '.join(items)} FROM {_versions(domain, versions)} t WHERE {where}"
 
 
-def gold_sql_for(domain: Domain) -> str:
+def gold_sql_for(domain: Domain, versions: str = "latest") -> str:
     rest = [c for c in domain.payload_columns if c != "timestamp"]
     items = [
         "coalesce(strftime(timestamp, '%d/%m/%Y'), 'unknown') AS date",
         "coalesce(strftime(timestamp, '%H:%M:%S'), 'unknown') AS time",
     ] + [f"coalesce({sql.text(c, _is_double(domain)[c])}, 'unknown') AS {c}" for c in rest]
-    return f"SELECT {', '.join(items)} FROM ({silver_sql(domain)}) s"
+    return f"SELECT {', '.join(items)} FROM ({silver_sql(domain, versions=versions)}) s"
 
 
 BRONZE_TELEMETRY_SQL = bronze_sql(TELEMETRY)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlake.functions.paths import lineage_columns
 from fleetlake.schemas import CORRUPT_COLUMN, PATH_COLUMNS, Domain
@@ -41,6 +41,18 @@ def bronze_columns(domain: Domain) -> list[str]:
     return [f.name for f in domain.record_schema.fields] + list(PATH_COLUMNS)
 
 
+def bronze_schema(domain: Domain) -> StructType:
+    """Schema of a bronze row: the landing record plus its path lineage."""
+    return StructType(
+        list(domain.record_schema.fields)
+        + [
+            StructField("domain", StringType()),
+            StructField("landing_date", DateType()),
+            StructField("file_name", StringType()),
+        ]
+    )
+
+
 def _json_reader(
     reader: DataFrameReader,
     schema: StructType | None,
@@ -128,3 +140,50 @@ def read_landing(
     return df.select(
         relative_path(root).alias("source_file"), *[F.col(f"`{c}`") for c in schema.fieldNames()]
     )
+
+
+def _landing_lines(files: DataFrame, root: str, domain: Domain) -> DataFrame:
+    """Whole landing files (one row each) to one row per record with its position."""
+    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.trim(line) != "")
+    located = files.select(
+        relative_path(root).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.posexplode(lines).alias("record_no", "_line"),
+    )
+    parsed = F.from_json(
+        "_line",
+        domain.file_schema,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
+    )
+    fields = [F.col(f"_r.`{c}`").alias(c) for c in domain.file_schema.fieldNames()]
+    out = located.select("source_file", "file_modified", F.col("record_no").cast("int"), parsed.alias("_r"))
+    out = out.select("source_file", "file_modified", "record_no", *fields)
+    return out.select(domain.record_schema.fieldNames())
+
+
+def read_landing_files(
+    spark: SparkSession, root: str, domain: Domain, stream: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landing records of ``domain`` with lineage, read from the JSON-lines files themselves.
+
+    Each file is read whole (a file is one producer batch) and split into its
+    lines, so every record keeps its 0-based position ``record_no``; each line
+    is parsed with the declared schema, a malformed line leaving its raw text
+    in ``_corrupt_record``.  ``file_modified`` is the file's modification time
+    as the store reports it.  With ``stream=True`` the same records arrive as
+    a Structured Streaming source that takes each path once - a later rewrite
+    of a seen path is not read again - and never skips old files.
+    """
+    if stream:
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = spark.read
+    files = (
+        reader.format("text")
+        .option("wholetext", True)
+        .option("pathGlobFilter", "*.json")
+        .load(landing_glob(root, domain.name))
+    )
+    return _landing_lines(files, root, domain)

@@ -143,3 +143,7 @@ def test_tuning_keeps_one_best_setting(spark, small_dir):
     out = jobs.tune_fault_model(spark, small_dir).collect()
     assert len(out) == len(jobs.TUNING_GRID)
     assert sum(r.is_best for r in out) == 1
+
+
+def test_assemble_features_matches_reference_sql(spark, tables_dir):
+    assert_same_rows(jobs.assemble_features(spark, tables_dir), tables_dir, jobs.ASSEMBLE_FEATURES_SQL)
