@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.labels import fault_label
+from fleetlake.operators.joins import broadcast_if_small
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -65,8 +66,8 @@ def energy_efficiency(telemetry: DataFrame, prices: DataFrame, usage: DataFrame)
     hour's price is the mean of all prices quoted in that clock hour, any
     provider.  Hourly kWh and cost are floored to millionths before summing to
     the day.  The hourly price table has one row per clock hour - bounded by
-    the covered time span, not by data volume - so adaptive execution
-    broadcasts it once its measured size is known to be small.
+    the covered time span, not by data volume - and is broadcast after its
+    size is checked.
     """
     readings = telemetry.where(
         F.col("unit_id").isNotNull()
@@ -88,7 +89,7 @@ def energy_efficiency(telemetry: DataFrame, prices: DataFrame, usage: DataFrame)
     hour_price = priced.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.sum(_units("cost_per_kwh")).alias("_psum"), F.count(F.lit(1)).alias("_pn")
     )
-    costed = hourly.join(hour_price, "hour", "left").select(
+    costed = hourly.join(broadcast_if_small(hour_price), "hour", "left").select(
         "unit_id",
         F.to_date("hour").alias("day"),
         "kwh_u",
@@ -179,6 +180,72 @@ def maintenance_risk(
     )
 
 
+def label_agreement(telemetry: DataFrame) -> DataFrame:
+    """How often each unit's device fault codes agree with the threshold label.
+
+    Labelled rows with a unit only.  Disagreements are label noise for the
+    fault model, so they are broken down by direction.
+    """
+    rows = telemetry.where(F.col("unit_id").isNotNull() & F.col("fault_code").isNotNull())
+    rows = rows.select("unit_id", "fault_code", fault_label().alias("_rule"))
+    out = rows.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count_if(F.col("fault_code") == F.col("_rule")).alias("n_agree"),
+        F.count_if(F.col("fault_code") > F.col("_rule")).alias("n_device_higher"),
+        F.count_if(F.col("fault_code") < F.col("_rule")).alias("n_device_lower"),
+    )
+    return out.withColumn("agreement", F.col("n_agree") / F.col("n_labelled"))
+
+
+def usage_by_route(usage: DataFrame) -> DataFrame:
+    """Usage hours and entries per UTC day, route and status, as written.
+
+    Entries without a timestamp are left out; usage hours are summed exactly
+    (null when no entry has hours).
+    """
+    rows = usage.where(F.col("timestamp").isNotNull())
+    usable = F.when(~F.isnan("usage_hours"), _units("usage_hours"))
+    out = rows.groupBy(F.to_date("timestamp").alias("day"), "route", "status").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.sum(usable).alias("_hours_u"),
+        F.countDistinct("unit_id").alias("n_units"),
+    )
+    return out.select(
+        "day",
+        "route",
+        "status",
+        "n_entries",
+        "n_units",
+        (F.col("_hours_u").cast("double") / F.lit(float(UNITS_PER_VALUE))).alias("usage_hours"),
+    )
+
+
+def hourly_weather(weather: DataFrame) -> DataFrame:
+    """Weather per UTC hour: readings, mean temperature, peak wind and total precipitation.
+
+    Null and NaN measures are skipped; sums are exact.
+    """
+    rows = weather.where(F.col("timestamp").isNotNull())
+
+    def ok(c: str) -> Column:
+        return F.when(~F.isnan(c), F.col(c))
+
+    out = rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.sum(F.when(~F.isnan("temperature_c"), _units("temperature_c"))).alias("_t_u"),
+        F.count(ok("temperature_c")).alias("_t_n"),
+        F.max(ok("wind_speed_kmh")).alias("max_wind_speed_kmh"),
+        F.sum(F.when(~F.isnan("precip_mm"), _units("precip_mm"))).alias("_p_u"),
+    )
+    return out.select(
+        "hour",
+        "n_readings",
+        (F.col("_t_u").cast("double") / F.lit(float(UNITS_PER_VALUE)) / F.col("_t_n")).alias("mean_temperature_c"),
+        "max_wind_speed_kmh",
+        (F.col("_p_u").cast("double") / F.lit(float(UNITS_PER_VALUE))).alias("precip_mm"),
+    )
+
+
 def row_counts(frames_by_domain: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per domain, one global count each (0 for an empty input)."""
     counts = [

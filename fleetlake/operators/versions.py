@@ -5,11 +5,12 @@ later ``file_modified`` and different content.  The landing tree itself only
 holds the latest version of each path, while an append-only ingest keeps the
 first version it saw.
 
-Both selections aggregate the (small) version list per path first - the
-aggregate is combined map-side, so a path with many records costs nothing
-extra - and then keep matching records with a left semi join.  Adaptive query
-execution turns that join into a broadcast when the measured version list is
-small, and otherwise splits a skewed path's records across tasks.
+Most paths are never rewritten, so only rewritten paths need a check.  The
+per-path version range is aggregated map-side first (a path with many
+records costs nothing extra), reduced to the rewritten paths, and joined to
+the records: broadcast when that list is within the checked bound - the
+records are then never shuffled - and a shuffle join otherwise, where
+adaptive execution splits a path whose records are heavily skewed.
 """
 
 from __future__ import annotations
@@ -17,21 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import broadcast_if_small
 
-def _versions(records: DataFrame, pick) -> DataFrame:
-    chosen = records.groupBy("source_file").agg(pick("file_modified").alias("_chosen_modified"))
-    chosen = chosen.withColumnRenamed("source_file", "_chosen_file")
-    cond = (records["source_file"] == chosen["_chosen_file"]) & (
-        records["file_modified"] == chosen["_chosen_modified"]
+
+def _keep_version(records: DataFrame, which: str) -> DataFrame:
+    per_path = records.groupBy("source_file").agg(
+        F.min("file_modified").alias("_first"), F.max("file_modified").alias("_latest")
+    )
+    rewritten = per_path.where(F.col("_first") != F.col("_latest")).select(
+        F.col("source_file").alias("_rewritten_file"), F.col(which).alias("_keep_modified")
+    )
+    rewritten = broadcast_if_small(rewritten)
+    joined = records.join(rewritten, records["source_file"] == rewritten["_rewritten_file"], "left")
+    kept = joined.where(
+        F.col("_keep_modified").isNull() | (F.col("file_modified") == F.col("_keep_modified"))
     )
-    return records.join(chosen, cond, "left_semi")
+    return kept.select([records[c] for c in records.columns])
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """Records of each path's latest version (greatest ``file_modified``)."""
-    return _versions(records, F.max)
+    return _keep_version(records, "_latest")
 
 
 def first_versions(records: DataFrame) -> DataFrame:
     """Records of each path's first version (smallest ``file_modified``)."""
-    return _versions(records, F.min)
+    return _keep_version(records, "_first")

@@ -17,7 +17,7 @@ from fleetlake.operators.versions import latest_versions
 from fleetlake.plans import sql
 from fleetlake.plans.layer_jobs import silver_frame, silver_sql
 from fleetlake.plans.layers import landed_records, to_bronze
-from fleetlake.schemas import DOMAINS, ENERGY_COSTS, MAINTENANCE, TELEMETRY, VEHICLE_USAGE
+from fleetlake.schemas import DOMAINS, ENERGY_COSTS, MAINTENANCE, TELEMETRY, VEHICLE_USAGE, WEATHER
 from fleetlake.sources.landing import with_lineage
 
 # Report parameters of the maintenance-risk job on the landed data set.
@@ -83,6 +83,24 @@ def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit: how often the device fault code agrees with the threshold label."""
+    use_utc(spark)
+    return indicators.label_agreement(silver_frame(spark, tables_dir, TELEMETRY))
+
+
+def usage_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage hours per UTC day, route and status."""
+    use_utc(spark)
+    return indicators.usage_by_route(silver_frame(spark, tables_dir, VEHICLE_USAGE))
+
+
+def hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather readings summarised per UTC hour."""
+    use_utc(spark)
+    return indicators.hourly_weather(silver_frame(spark, tables_dir, WEATHER))
+
+
 def bronze_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     domain = DOMAINS[name]
     return to_bronze(landed_records(spark, tables_dir, domain), domain)
@@ -192,3 +210,30 @@ TIMESTAMP_PARSE_FAILURES_SQL = " UNION ALL ".join(
      {'WHERE _corrupt_record IS NULL' if d.has_corrupt_column else ''}"""
     for n, d in DOMAINS.items()
 )
+
+LABEL_AGREEMENT_SQL = f"""
+SELECT unit_id, count(*) AS n_labelled, count(*) FILTER (WHERE fault_code = r) AS n_agree,
+       count(*) FILTER (WHERE fault_code > r) AS n_device_higher,
+       count(*) FILTER (WHERE fault_code < r) AS n_device_lower,
+       CAST(count(*) FILTER (WHERE fault_code = r) AS DOUBLE) / count(*) AS agreement
+FROM (SELECT unit_id, fault_code, {sql.fault_rule()} AS r FROM ({silver_sql(TELEMETRY)}) s
+      WHERE unit_id IS NOT NULL AND fault_code IS NOT NULL) x
+GROUP BY unit_id
+"""
+
+USAGE_BY_ROUTE_SQL = f"""
+SELECT CAST(timestamp AS DATE) AS day, route, status, count(*) AS n_entries, count(DISTINCT unit_id) AS n_units,
+       CAST(sum(CASE WHEN NOT isnan(usage_hours) THEN {_units('usage_hours')} END) AS DOUBLE) / 1e10 AS usage_hours
+FROM ({silver_sql(VEHICLE_USAGE)}) s WHERE timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+HOURLY_WEATHER_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS hour, count(*) AS n_readings,
+       CAST(sum(CASE WHEN NOT isnan(temperature_c) THEN {_units('temperature_c')} END) AS DOUBLE) / 1e10
+         / count(CASE WHEN NOT isnan(temperature_c) THEN temperature_c END) AS mean_temperature_c,
+       max(CASE WHEN NOT isnan(wind_speed_kmh) THEN wind_speed_kmh END) AS max_wind_speed_kmh,
+       CAST(sum(CASE WHEN NOT isnan(precip_mm) THEN {_units('precip_mm')} END) AS DOUBLE) / 1e10 AS precip_mm
+FROM ({silver_sql(WEATHER)}) s WHERE timestamp IS NOT NULL
+GROUP BY 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder
-from fleetlake.operators.versions import first_versions
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.landing import with_lineage
 from fleetlake.sources.tables import qualified, read_table, write_table
 
@@ -24,13 +24,22 @@ FILE_LOG_TABLE = "bronze_file_log"
 def new_file_records(incoming: DataFrame, file_log: DataFrame) -> DataFrame:
     """Records of paths absent from ``file_log``, first version only, with path lineage.
 
-    The log has one row per file, so the anti join is small on its build side;
-    adaptive execution broadcasts it when its measured size allows.
+    The comparison with the log happens at the level of paths: each incoming
+    path's first version is aggregated map-side, paths already in the log are
+    removed with an anti join of two path lists, and only then are the
+    records matched against the new paths - broadcast when that list is
+    within the checked bound, so the records are not shuffled.
     """
-    fresh = first_versions(incoming)
+    firsts = incoming.groupBy("source_file").agg(F.min("file_modified").alias("_first"))
     seen = file_log.select(F.col("source_file").alias("_seen_file"))
-    new = fresh.join(seen, fresh["source_file"] == seen["_seen_file"], "left_anti")
-    return with_lineage(new)
+    new_paths = firsts.join(seen, firsts["source_file"] == seen["_seen_file"], "left_anti").select(
+        F.col("source_file").alias("_new_file"), "_first"
+    )
+    new_paths = broadcast_if_small(new_paths)
+    cond = (incoming["source_file"] == new_paths["_new_file"]) & (
+        incoming["file_modified"] == new_paths["_first"]
+    )
+    return with_lineage(incoming.join(new_paths, cond, "left_semi"))
 
 
 def append_new_files(

@@ -18,6 +18,9 @@ CASES = [
     (indicator_jobs.duplicate_payload_counts, indicator_jobs.DUPLICATE_PAYLOAD_COUNTS_SQL),
     (indicator_jobs.landing_lag_by_day, indicator_jobs.LANDING_LAG_BY_DAY_SQL),
     (indicator_jobs.timestamp_parse_failures, indicator_jobs.TIMESTAMP_PARSE_FAILURES_SQL),
+    (indicator_jobs.label_agreement, indicator_jobs.LABEL_AGREEMENT_SQL),
+    (indicator_jobs.usage_by_route, indicator_jobs.USAGE_BY_ROUTE_SQL),
+    (indicator_jobs.hourly_weather, indicator_jobs.HOURLY_WEATHER_SQL),
     (export_jobs.flatten_changes, export_jobs.FLATTEN_CHANGES_SQL),
     (export_jobs.export_plan_changes, export_jobs.EXPORT_PLAN_CHANGES_SQL),
     (export_jobs.csv_export, export_jobs.CSV_EXPORT_SQL),
