@@ -28,8 +28,20 @@ LANDING_ROOT_KEY = "spark.fleetlake.landingRoot"
 
 
 def read_records(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
-    """Landed records of ``domain`` (lineage plus payload) from a Parquet folder."""
-    return spark.read.schema(domain.record_schema).parquet(path)
+    """Landed records of ``domain`` (lineage plus payload) from Parquet.
+
+    A scan cannot split a Parquet row group, so a single-file input is read
+    by as few tasks as it has row groups - often one.  Such an input is
+    spread once over the session's parallelism, hashed on the record key
+    (which no hot file or unit can skew); the cost is bounded by that one
+    file, and adaptive execution coalesces the partitions if they are tiny.
+    Inputs of many files keep their scan partitioning and are never shuffled
+    here.
+    """
+    df = spark.read.schema(domain.record_schema).parquet(path)
+    if len(df.inputFiles()) == 1:
+        df = df.repartition(spark.sparkContext.defaultParallelism, "source_file", "file_modified", "record_no")
+    return df
 
 
 def with_lineage(df: DataFrame, path_col: str = "source_file") -> DataFrame:
