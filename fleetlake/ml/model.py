@@ -34,7 +34,7 @@ from fleetlake.config import lake_root
 from fleetlake.functions.keys import key_bucket, key_md5
 from fleetlake.operators.clean import drop_incomplete_rows, filter_labelled
 from fleetlake.schemas import FEATURES, LABEL
-from fleetlake.sources.tables import database
+from fleetlake.sources.tables import database, read_table, write_table
 
 SEED = 42
 TRAIN_BUCKETS = 80
@@ -115,6 +115,24 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
+def score_table(
+    spark: SparkSession,
+    model: PipelineModel,
+    source: str,
+    target: str,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """Score the rows of catalog table ``source`` whose features are complete; publish ``target``.
+
+    The scored table keeps the source columns and adds ``prediction`` and
+    ``probability``; it replaces any earlier content of ``target``.
+    """
+    rows = read_table(spark, source).dropna(how="any", subset=list(features))
+    scored = predict(model, rows)
+    write_table(scored, target)
+    return read_table(spark, target, scored.columns)
+
+
 def accuracy(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """``n``, ``n_correct`` and ``accuracy`` (0 when there are no rows)."""
     out = scored.agg(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import use_utc
 from fleetlake.functions.labels import fault_label as fault_label_col
-from fleetlake.functions.measures import WEATHER_SCALES, round_half_even
+from fleetlake.functions.measures import WEATHER_SCALES
+from fleetlake.functions.measures import round_measures as round_measures_of
 from fleetlake.functions.paths import lineage_columns
 from fleetlake.functions.timestamps import display_date, display_time, parse_timestamp
 from fleetlake.operators import clean, present
@@ -284,10 +285,7 @@ def fill_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver weather with each measure rounded half to even to its reporting precision."""
     use_utc(spark)
-    silver = silver_frame(spark, tables_dir, WEATHER)
-    return silver.select(
-        "timestamp", *[round_half_even(c, s).alias(c) for c, s in WEATHER_SCALES.items()]
-    )
+    return round_measures_of(silver_frame(spark, tables_dir, WEATHER), WEATHER_SCALES)
 
 
 def quarantine_malformed_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,8 +59,15 @@ def write_table(
 
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a lake table by name; ``columns`` restores a column order."""
-    df = spark.read.table(qualified(spark, name))
+    """Read a lake table by name; ``columns`` restores a column order.
+
+    The session's cached file listing of the table is refreshed first: a
+    streaming query or another session may have replaced the table's files.
+    """
+    target = qualified(spark, name)
+    if spark.catalog.tableExists(target):
+        spark.catalog.refreshTable(target)
+    df = spark.read.table(target)
     if columns:
         df = df.select([F.col(f"`{c}`") for c in columns])
     return df

@@ -27,6 +27,11 @@ def test_rule_jobs_match_reference_sql(spark, tables_dir, job, query):
     assert_same_rows(job(spark, tables_dir), tables_dir, query)
 
 
+@pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
+def test_rule_jobs_on_odd_rows(spark, odd_dir, job, query):
+    assert_same_rows(job(spark, odd_dir), odd_dir, query)
+
+
 def test_split_is_disjoint_complete_and_near_80_20(spark, tables_dir):
     split = jobs.train_test_split(spark, tables_dir)
     n = split.count()
@@ -147,3 +152,14 @@ def test_tuning_keeps_one_best_setting(spark, small_dir):
 
 def test_assemble_features_matches_reference_sql(spark, tables_dir):
     assert_same_rows(jobs.assemble_features(spark, tables_dir), tables_dir, jobs.ASSEMBLE_FEATURES_SQL)
+
+
+def test_score_table_equals_scoring_job(spark, tables_dir):
+    from fleetlake.plans.layer_jobs import silver_telemetry
+
+    silver_telemetry(spark, tables_dir)
+    _, model = jobs.saved_model(spark, tables_dir)
+    scored = fm.score_table(spark, model, "telemetry_silver", "telemetry_scored_copy")
+    expected = jobs.score_telemetry_gold(spark, tables_dir)
+    assert scored.columns == expected.columns
+    assert scored.exceptAll(expected).count() == 0 and expected.exceptAll(scored).count() == 0
