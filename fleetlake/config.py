@@ -25,6 +25,21 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Largest generated method HotSpot compiles to machine code (its HugeMethodLimit).
+JIT_METHOD_LIMIT = 8000
+
+
+def use_jit_sized_codegen(spark: SparkSession) -> None:
+    """Let whole-stage code generation give up on methods the JIT would not compile.
+
+    Jobs with wide per-row arithmetic (the Shapley explanations) can fuse into
+    a generated method above HotSpot's limit, which then runs interpreted;
+    with this limit Spark instead runs that stage with smaller, compiled
+    per-expression code.
+    """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
+
+
 def lake_root(spark: SparkSession) -> str:
     """Folder under which the layer tables live."""
     root = spark.conf.get(LAKE_ROOT_KEY, None)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import new_run_folder, use_utc
+from fleetlake.config import new_run_folder, use_jit_sized_codegen, use_utc
 from fleetlake.functions.labels import CRITICAL_LIMITS, fault_label
 from fleetlake.ml import model as fm
 from fleetlake.ml import shapley
@@ -92,6 +92,7 @@ def critical_rule_scorer() -> shapley.TreeScorer:
 def shapley_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Shapley contributions of each feature to each test row's critical-rule score."""
     use_utc(spark)
+    use_jit_sized_codegen(spark)
     frame = model_frame(spark, tables_dir)
     test = frame.where(F.col("split") == "test")
     return shapley.explain(test, critical_rule_scorer(), background(frame), fm.KEY)
@@ -177,6 +178,7 @@ def forest_critical_scorer(spark: SparkSession, model: PipelineModel) -> shapley
 def explain_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Shapley contributions to each test row's predicted critical-fault probability."""
     use_utc(spark)
+    use_jit_sized_codegen(spark)
     _, model = saved_model(spark, tables_dir)
     frame = model_frame(spark, tables_dir)
     test = frame.where(F.col("split") == "test")
