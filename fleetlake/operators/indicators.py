@@ -246,6 +246,71 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
     )
 
 
+def unit_daily_summary(
+    telemetry: DataFrame, prices: DataFrame, usage: DataFrame, logs: DataFrame
+) -> DataFrame:
+    """One row per unit and UTC day with readings: faults, energy, cost, usage and maintenance.
+
+    Each input is aggregated to (unit, day) on its own - map-side first - and
+    only the aggregates are joined, so overlapping producer windows never
+    multiply rows and no join sees raw records.
+    """
+    timed = telemetry.where(F.col("unit_id").isNotNull() & F.col("timestamp").isNotNull())
+    label = fault_label()
+    faults = timed.groupBy("unit_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(label > 0).alias("n_faults"),
+        F.count_if(label == 2).alias("n_critical"),
+    )
+    energy = energy_efficiency(telemetry, prices, usage).select("unit_id", "day", "kwh", "cost")
+    used = usage.where(
+        F.col("unit_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("usage_hours").isNotNull()
+        & ~F.isnan("usage_hours")
+    )
+    daily_usage = used.groupBy("unit_id", F.to_date("timestamp").alias("day")).agg(
+        (F.sum(_units("usage_hours")).cast("double") / F.lit(float(UNITS_PER_VALUE))).alias("usage_hours")
+    )
+    maintained = logs.where(F.col("unit_id").isNotNull() & F.col("timestamp").isNotNull())
+    daily_logs = maintained.groupBy("unit_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_maintenance_logs")
+    )
+    out = (
+        faults.join(energy, ["unit_id", "day"], "left")
+        .join(daily_usage, ["unit_id", "day"], "left")
+        .join(daily_logs, ["unit_id", "day"], "left")
+    )
+    return out.select(
+        "unit_id",
+        "day",
+        "n_readings",
+        "n_faults",
+        "n_critical",
+        "kwh",
+        "cost",
+        "usage_hours",
+        F.coalesce(F.col("n_maintenance_logs"), F.lit(0)).alias("n_maintenance_logs"),
+    )
+
+
+def fault_weather_hourly(telemetry: DataFrame, weather: DataFrame) -> DataFrame:
+    """Fleet-wide fault rate per UTC hour beside that hour's weather summary.
+
+    Hours with readings only; the weather columns are null for hours without
+    weather readings.  Both sides are aggregated to one row per hour first.
+    """
+    timed = telemetry.where(F.col("timestamp").isNotNull())
+    label = fault_label()
+    hourly = timed.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(label > 0).alias("n_faults"),
+    )
+    hourly = hourly.withColumn("fault_rate", F.col("n_faults") / F.col("n_readings"))
+    conditions = hourly_weather(weather).select("hour", "mean_temperature_c", "max_wind_speed_kmh", "precip_mm")
+    return hourly.join(broadcast_if_small(conditions), "hour", "left")
+
+
 def row_counts(frames_by_domain: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per domain, one global count each (0 for an empty input)."""
     counts = [

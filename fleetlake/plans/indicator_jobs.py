@@ -101,6 +101,25 @@ def hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.hourly_weather(silver_frame(spark, tables_dir, WEATHER))
 
 
+def unit_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and UTC day: readings, faults, kWh, cost, usage hours and maintenance logs."""
+    use_utc(spark)
+    return indicators.unit_daily_summary(
+        silver_frame(spark, tables_dir, TELEMETRY),
+        silver_frame(spark, tables_dir, ENERGY_COSTS),
+        silver_frame(spark, tables_dir, VEHICLE_USAGE),
+        silver_frame(spark, tables_dir, MAINTENANCE),
+    )
+
+
+def fault_weather_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet fault rate per UTC hour with that hour's weather."""
+    use_utc(spark)
+    return indicators.fault_weather_hourly(
+        silver_frame(spark, tables_dir, TELEMETRY), silver_frame(spark, tables_dir, WEATHER)
+    )
+
+
 def bronze_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     domain = DOMAINS[name]
     return to_bronze(landed_records(spark, tables_dir, domain), domain)
@@ -237,3 +256,33 @@ SELECT date_trunc('hour', timestamp) AS hour, count(*) AS n_readings,
 FROM ({silver_sql(WEATHER)}) s WHERE timestamp IS NOT NULL
 GROUP BY 1
 """
+
+UNIT_DAILY_SUMMARY_SQL = f"""
+WITH t AS ({silver_sql(TELEMETRY)}),
+f AS (SELECT unit_id, CAST(timestamp AS DATE) AS day, count(*) AS n_readings,
+             count(*) FILTER (WHERE {sql.fault_rule()} > 0) AS n_faults,
+             count(*) FILTER (WHERE {sql.fault_rule()} = 2) AS n_critical
+      FROM t WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2),
+e AS ({ENERGY_EFFICIENCY_SQL}),
+u AS (SELECT unit_id, CAST(timestamp AS DATE) AS day,
+             CAST(sum({_units('usage_hours')}) AS DOUBLE) / 1e10 AS usage_hours
+      FROM ({silver_sql(VEHICLE_USAGE)}) v
+      WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL AND {_usable('usage_hours')} GROUP BY 1, 2),
+m AS (SELECT unit_id, CAST(timestamp AS DATE) AS day, count(*) AS n_logs
+      FROM ({silver_sql(MAINTENANCE)}) l WHERE unit_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT f.unit_id, f.day, n_readings, n_faults, n_critical, e.kwh, e.cost, u.usage_hours,
+       coalesce(m.n_logs, 0) AS n_maintenance_logs
+FROM f LEFT JOIN e ON f.unit_id = e.unit_id AND f.day = e.day
+       LEFT JOIN u ON f.unit_id = u.unit_id AND f.day = u.day
+       LEFT JOIN m ON f.unit_id = m.unit_id AND f.day = m.day
+"""
+
+FAULT_WEATHER_HOURLY_SQL = f"""
+WITH h AS (SELECT date_trunc('hour', timestamp) AS hour, count(*) AS n_readings,
+                  count(*) FILTER (WHERE {sql.fault_rule()} > 0) AS n_faults
+           FROM ({silver_sql(TELEMETRY)}) t WHERE timestamp IS NOT NULL GROUP BY 1),
+w AS ({HOURLY_WEATHER_SQL})
+SELECT h.hour, h.n_readings, h.n_faults, CAST(h.n_faults AS DOUBLE) / h.n_readings AS fault_rate,
+       w.mean_temperature_c, w.max_wind_speed_kmh, w.precip_mm
+FROM h LEFT JOIN w ON h.hour = w.hour
+"""
