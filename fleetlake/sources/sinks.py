@@ -131,8 +131,11 @@ def write_json_arrays(df: DataFrame, folder: str, buckets: int, stem: str = "bat
     Rows are spread evenly over the buckets (a round-robin repartition, which
     Spark makes deterministic for retries); each bucket streams its rows into
     its file, so no bucket is ever held in memory whole.  Empty buckets write
-    no file.  Size ``buckets`` with the input.
+    no file.  Size ``buckets`` with the input.  Files already in ``folder``
+    are never replaced: a stem that is in use is refused.
     """
+    if any(n.startswith(f"{stem}_") for n in _existing_names(folder)):
+        raise FileExistsError(f"{folder} already holds files named {stem}_*")
     lines = df.select(json_line(df.columns).alias("line")).repartition(buckets)
     return _write_named_files(lines, folder, stem, ".json", as_array=True)
 

@@ -89,3 +89,36 @@ def test_json_array_sink_files_hold_one_array_each(spark, tables_dir):
         f"FROM ({SILVER_ENERGY_COSTS_SQL}) s"
     )
     assert_same_rows(got, tables_dir, query, columns=["timestamp", "provider", "cost_per_kwh"])
+
+
+def test_json_array_sink_refuses_to_replace_files(spark, tmp_path):
+    from fleetlake.sources.sinks import write_json_arrays
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k int, v string")
+    folder = str(tmp_path / "arrays")
+    written = write_json_arrays(df, folder, 2, stem="batch")
+    assert sum(r.n_records for r in written.collect()) == 3
+    with pytest.raises(FileExistsError):
+        write_json_arrays(df, folder, 2, stem="batch")
+
+
+def test_json_lines_sink_appends_new_files(spark, tmp_path):
+    import datetime as dt
+
+    from fleetlake.sources.sinks import write_landing
+
+    # Made-up maintenance rows for the test, including non-ASCII text.
+    df = spark.createDataFrame(
+        [("TU_1", dt.datetime(2026, 3, 1, 12, 0, 0, 123456), 1, "brake check - São Paulo café", "Zoë Ñúñez")],
+        "unit_id string, timestamp timestamp, fault_code int, description string, technician string",
+    )
+    root = str(tmp_path)
+    fixed = dt.datetime(2026, 3, 16, 8, 30, 0)
+    first = write_landing(df, root, "maintenance", dt.date(2026, 3, 16), now=fixed).collect()
+    second = write_landing(df, root, "maintenance", dt.date(2026, 3, 16), now=fixed).collect()
+    names = {r.file_path for r in first} | {r.file_path for r in second}
+    assert len(names) == len(first) + len(second)
+    lines = spark.read.text(f"{root}/landing/2026/03/16/maintenance").collect()
+    assert len(lines) == 2
+    assert '"timestamp":"2026-03-01T12:00:00.123456"' in lines[0].value
+    assert "São Paulo café" in lines[0].value
