@@ -42,6 +42,26 @@ def new_file_records(incoming: DataFrame, file_log: DataFrame) -> DataFrame:
     return with_lineage(incoming.join(new_paths, cond, "left_semi"))
 
 
+def _not_in_bronze(spark: SparkSession, staged: DataFrame, bronze_table: str) -> DataFrame:
+    """Staged rows whose path bronze does not hold yet.
+
+    Bronze is partitioned by landing date, and a path's landing date comes
+    from the path itself, so only the landing days of the staged paths are
+    scanned (one small list per batch, read on the driver).
+    """
+    name = qualified(spark, bronze_table)
+    if not spark.catalog.tableExists(name):
+        return staged
+    days = [r[0] for r in staged.select("landing_date").distinct().collect()]
+    dated = [d for d in days if d is not None]
+    in_days = F.col("landing_date").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(days):
+        in_days = in_days | F.col("landing_date").isNull()
+    held = read_table(spark, bronze_table).where(in_days).select(F.col("source_file").alias("_held_file")).distinct()
+    held = broadcast_if_small(held)
+    return staged.join(held, staged["source_file"] == held["_held_file"], "left_anti")
+
+
 def append_new_files(
     spark: SparkSession,
     incoming: DataFrame,
@@ -54,13 +74,15 @@ def append_new_files(
     The new rows are first written once to a fresh folder under the shared
     checkpoint folder; bronze and the log are appended from that copy, and the
     returned frame reads it, so the result does not change once the log
-    knows the paths.  A rerun over the same input appends nothing.
+    knows the paths.  A rerun over the same input appends nothing, and a
+    rerun after a failure between the two appends does not append a path
+    that bronze already holds.
     """
     log = read_table(spark, log_table)
     staged_path = new_run_folder(spark, "ingest")
     new_file_records(incoming, log).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    write_table(staged, bronze_table, partition_by=("landing_date",), mode="append")
+    write_table(_not_in_bronze(spark, staged, bronze_table), bronze_table, partition_by=("landing_date",), mode="append")
     files = staged.groupBy("source_file", "file_modified").agg(F.count(F.lit(1)).alias("n_rows"))
     entries = files.select(
         "source_file",
