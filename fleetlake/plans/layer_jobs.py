@@ -10,7 +10,6 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.config import use_utc
 from fleetlake.functions.labels import fault_label as fault_label_col
@@ -37,7 +36,6 @@ from fleetlake.schemas import (
     Domain,
 )
 from fleetlake.sources.ingest import expire_bronze
-from fleetlake.sources.landing import bronze_columns
 from fleetlake.sources.tables import read_layer, read_table, register_gold, write_layer, write_table
 
 

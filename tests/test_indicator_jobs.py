@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlake.plans import export_jobs, indicator_jobs
 from fleetlake.plans.layer_jobs import SILVER_ENERGY_COSTS_SQL, SILVER_MAINTENANCE_SQL, SILVER_TELEMETRY_SQL
