@@ -219,32 +219,44 @@ VALIDATION_BUCKETS = (60, 80)
 
 
 def tune_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grid-search forest size and depth on a keyed validation slice of the train rows.
+    """Grid-search forest size and depth; keep the best setting as a logged run.
 
     Each setting is fitted on train buckets below 60 and scored on buckets 60
-    to 79; test rows are never used.  The best setting has the highest macro
-    F1 (rare fault classes count as much as the common one), ties going to
-    the smaller forest.  One row per setting.
+    to 79; test rows are never used for the choice.  The best setting has the
+    highest macro F1 (rare fault classes count as much as the common one),
+    ties going to the smaller forest.  It is then refitted on all train rows,
+    measured on the test rows and logged like a training run.  One row per
+    setting; ``run_id`` is set on the kept one.
     """
     use_utc(spark)
-    frame = model_frame(spark, tables_dir).where(F.col("split") == "train").persist()
+    frame = model_frame(spark, tables_dir).persist()
     try:
+        train = frame.where(F.col("split") == "train")
         lo, hi = VALIDATION_BUCKETS
-        fit_rows = frame.where(F.col("bucket") < lo)
-        val_rows = frame.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
+        fit_rows = train.where(F.col("bucket") < lo)
+        val_rows = train.where((F.col("bucket") >= lo) & (F.col("bucket") < hi))
         results = []
         for trees, depth in TUNING_GRID:
             model = fm.train_forest(fit_rows, FEATURES, LABEL, trees, depth, fm.SEED)
-            scored = fm.predict(model, val_rows)
-            report = {r["class"]: r for r in fm.classification_report(scored).collect()}
-            acc = report["weighted avg"]["recall"]
-            results.append((trees, depth, float(acc), float(report["macro avg"]["f1"])))
+            report = {r["class"]: r for r in fm.classification_report(fm.predict(model, val_rows)).collect()}
+            results.append((trees, depth, float(report["weighted avg"]["recall"]), float(report["macro avg"]["f1"])))
+        best = max(results, key=lambda r: (r[3], -r[0], -r[1]))
+        kept = fm.train_forest(train, FEATURES, LABEL, best[0], best[1], fm.SEED)
+        test = frame.where(F.col("split") == "test")
+        acc = fm.accuracy(fm.predict(kept, test)).first()["accuracy"]
+        counts = frame.groupBy().agg(
+            F.count_if(F.col("split") == "train").alias("n_train"),
+            F.count_if(F.col("split") == "test").alias("n_test"),
+        ).first()
+        params = {"features": FEATURES, "label": LABEL, "num_trees": best[0], "max_depth": best[1], "seed": fm.SEED}
+        metrics = {"n_train": counts["n_train"], "n_test": counts["n_test"], "accuracy": acc}
+        run_id = fm.log_run(spark, kept, params, metrics, data_source=os.path.abspath(tables_dir))
     finally:
         frame.unpersist()
-    best = max(results, key=lambda r: (r[3], -r[0], -r[1]))
-    rows = [(t, d, a, f, (t, d) == best[:2]) for t, d, a, f in results]
+    rows = [(t, d, a, f, (t, d) == best[:2], run_id if (t, d) == best[:2] else None) for t, d, a, f in results]
     return spark.createDataFrame(
-        rows, "num_trees int, max_depth int, val_accuracy double, val_macro_f1 double, is_best boolean"
+        rows,
+        "num_trees int, max_depth int, val_accuracy double, val_macro_f1 double, is_best boolean, run_id string",
     )
 
 

@@ -148,6 +148,10 @@ def test_tuning_keeps_one_best_setting(spark, small_dir):
     out = jobs.tune_fault_model(spark, small_dir).collect()
     assert len(out) == len(jobs.TUNING_GRID)
     assert sum(r.is_best for r in out) == 1
+    best = next(r for r in out if r.is_best)
+    run = fm.read_runs(spark).where(F.col("run_id") == best.run_id).first()
+    assert (run.num_trees, run.max_depth) == (best.num_trees, best.max_depth)
+    assert fm.load_model(run.model_path).stages[-1].getNumTrees == best.num_trees
 
 
 def test_assemble_features_matches_reference_sql(spark, tables_dir):
