@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder, use_jit_sized_codegen, use_utc
 from fleetlake.functions.labels import CRITICAL_LIMITS, fault_label
+from fleetlake.functions.paths import landing_date
 from fleetlake.ml import model as fm
 from fleetlake.ml import shapley
 from fleetlake.operators.indicators import fault_heatmap
@@ -213,6 +214,28 @@ def scored_fault_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fault_heatmap(scored_telemetry(spark, tables_dir, model), prediction="prediction")
 
 
+def fault_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the saved model fares per landing day of the labelled, complete telemetry.
+
+    One row per landing date (from the record's path; records without one
+    are left out): rows, accuracy, and the shares of rows predicted and
+    labelled as faults.  A falling accuracy or a widening gap between the two
+    shares says the model needs retraining.
+    """
+    use_utc(spark)
+    _, model = saved_model(spark, tables_dir)
+    silver = silver_frame(spark, tables_dir, TELEMETRY, keep=("source_file",))
+    rows = fm.model_rows(silver).withColumn("landing_date", landing_date("source_file"))
+    scored = fm.predict(model, rows.where(F.col("landing_date").isNotNull()))
+    out = scored.groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("accuracy"),
+        F.avg((F.col("prediction") > 0).cast("double")).alias("predicted_fault_share"),
+        F.avg((F.col(LABEL) > 0).cast("double")).alias("labelled_fault_share"),
+    )
+    return out
+
+
 # Forest settings searched by the tuning job.
 TUNING_GRID = ((10, 5), (20, 5), (10, 8), (20, 8))
 VALIDATION_BUCKETS = (60, 80)

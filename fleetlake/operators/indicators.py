@@ -311,6 +311,35 @@ def fault_weather_hourly(telemetry: DataFrame, weather: DataFrame) -> DataFrame:
     return hourly.join(broadcast_if_small(conditions), "hour", "left")
 
 
+def normalized_name(c: Column | str) -> Column:
+    """Lower-case text with runs of white space collapsed and the ends trimmed."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def provider_price_daily(prices: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum price per provider and UTC day.
+
+    Provider names are compared after normalising case and white space, since
+    producers spell the same provider differently.  Null providers, null
+    times and null or NaN prices are left out; the mean is exact.
+    """
+    rows = prices.where(
+        F.col("provider").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("cost_per_kwh").isNotNull()
+        & ~F.isnan("cost_per_kwh")
+    )
+    out = rows.groupBy(normalized_name("provider").alias("provider"), F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_prices"),
+        F.sum(_units("cost_per_kwh")).alias("_sum_u"),
+        F.min("cost_per_kwh").alias("min_price"),
+        F.max("cost_per_kwh").alias("max_price"),
+    )
+    mean = F.col("_sum_u").cast("double") / F.lit(float(UNITS_PER_VALUE)) / F.col("n_prices")
+    return out.select("provider", "day", "n_prices", mean.alias("mean_price"), "min_price", "max_price")
+
+
 def row_counts(frames_by_domain: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per domain, one global count each (0 for an empty input)."""
     counts = [

@@ -120,6 +120,12 @@ def fault_weather_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def provider_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean, minimum and maximum energy price per (normalised) provider."""
+    use_utc(spark)
+    return indicators.provider_price_daily(silver_frame(spark, tables_dir, ENERGY_COSTS))
+
+
 def bronze_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     domain = DOMAINS[name]
     return to_bronze(landed_records(spark, tables_dir, domain), domain)
@@ -286,3 +292,13 @@ SELECT h.hour, h.n_readings, h.n_faults, CAST(h.n_faults AS DOUBLE) / h.n_readin
        w.mean_temperature_c, w.max_wind_speed_kmh, w.precip_mm
 FROM h LEFT JOIN w ON h.hour = w.hour
 """
+
+PROVIDER_PRICE_DAILY_SQL = f"""
+SELECT lower(trim(regexp_replace(provider, '\\s+', ' ', 'g'))) AS provider, CAST(timestamp AS DATE) AS day,
+       count(*) AS n_prices,
+       CAST(sum({_units('cost_per_kwh')}) AS DOUBLE) / 1e10 / count(*) AS mean_price,
+       min(cost_per_kwh) AS min_price, max(cost_per_kwh) AS max_price
+FROM ({silver_sql(ENERGY_COSTS)}) p
+WHERE provider IS NOT NULL AND timestamp IS NOT NULL AND {_usable('cost_per_kwh')}
+GROUP BY 1, 2
+"""

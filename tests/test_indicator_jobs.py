@@ -22,6 +22,7 @@ CASES = [
     (indicator_jobs.hourly_weather, indicator_jobs.HOURLY_WEATHER_SQL),
     (indicator_jobs.unit_daily_summary, indicator_jobs.UNIT_DAILY_SUMMARY_SQL),
     (indicator_jobs.fault_weather_hourly, indicator_jobs.FAULT_WEATHER_HOURLY_SQL),
+    (indicator_jobs.provider_price_daily, indicator_jobs.PROVIDER_PRICE_DAILY_SQL),
     (export_jobs.flatten_changes, export_jobs.FLATTEN_CHANGES_SQL),
     (export_jobs.export_plan_changes, export_jobs.EXPORT_PLAN_CHANGES_SQL),
     (export_jobs.csv_export, export_jobs.CSV_EXPORT_SQL),

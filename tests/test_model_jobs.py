@@ -167,3 +167,12 @@ def test_score_table_equals_scoring_job(spark, tables_dir):
     expected = jobs.score_telemetry_gold(spark, tables_dir)
     assert scored.columns == expected.columns
     assert scored.exceptAll(expected).count() == 0 and expected.exceptAll(scored).count() == 0
+
+
+def test_drift_report_covers_every_dated_model_row(spark, tables_dir):
+    drift = jobs.fault_model_drift(spark, tables_dir).collect()
+    dated = jobs.model_frame(spark, tables_dir).where(F.col("source_file").contains("landing/")).count()
+    assert sum(r.n_rows for r in drift) == dated
+    for r in drift:
+        assert 0.0 <= r.accuracy <= 1.0
+        assert 0.0 <= r.predicted_fault_share <= 1.0 and 0.0 <= r.labelled_fault_share <= 1.0
