@@ -42,13 +42,3 @@ def display_date(c: Column | str) -> Column:
 def display_time(c: Column | str) -> Column:
     """24-hour time text, ``HH:mm:ss``; the fraction of a second is cut, not rounded."""
     return F.date_format(_col(c), "HH:mm:ss")
-
-
-def display_timestamp(c: Column | str) -> Column:
-    """Timestamp as text, ``yyyy-MM-dd HH:mm:ss`` plus any fraction without trailing zeros."""
-    return _col(c).cast("string")
-
-
-def iso_micros(c: Column | str) -> Column:
-    """ISO text with microseconds, ``yyyy-MM-ddTHH:mm:ss.SSSSSS``, as written to landing files."""
-    return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -52,10 +52,6 @@ def to_silver(bronze: DataFrame, domain: Domain, keep: Sequence[str] = ()) -> Da
     )
 
 
-def to_gold_layer(silver: DataFrame) -> DataFrame:
-    return to_gold(silver)
-
-
 STATUS_SCHEMA = StructType(
     [
         StructField("domain", StringType()),
