@@ -117,14 +117,18 @@ def _fit(frame: DataFrame) -> PipelineModel:
 def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest on train rows, measure test accuracy, save and log the run."""
     use_utc(spark)
-    frame = model_frame(spark, tables_dir)
-    model = _fit(frame)
-    counts = frame.groupBy().agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-    ).first()
-    scored = fm.predict(model, frame.where(F.col("split") == "test"))
-    acc = fm.accuracy(scored).first()["accuracy"]
+    # Fit, counts and test scoring all read the model rows; keep them for this job only.
+    frame = model_frame(spark, tables_dir).persist()
+    try:
+        model = _fit(frame)
+        counts = frame.groupBy().agg(
+            F.count_if(F.col("split") == "train").alias("n_train"),
+            F.count_if(F.col("split") == "test").alias("n_test"),
+        ).first()
+        scored = fm.predict(model, frame.where(F.col("split") == "test"))
+        acc = fm.accuracy(scored).first()["accuracy"]
+    finally:
+        frame.unpersist()
     params = {"features": FEATURES, "label": LABEL, "num_trees": NUM_TREES, "max_depth": MAX_DEPTH, "seed": fm.SEED}
     metrics = {"n_train": counts["n_train"], "n_test": counts["n_test"], "accuracy": acc}
     run_id = fm.log_run(spark, model, params, metrics, data_source=os.path.abspath(tables_dir))
