@@ -225,3 +225,13 @@ def test_union_batches_by_name(spark):
     out = indicators.union_batches([a, b])
     assert out.columns == ["k", "a", "b"]
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, "x", None), (2, None, "y"), (2, None, "y")], key=repr)
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from fleetlake.run import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"fault_heatmap", "refresh_all_layers", "train_fault_model", "explain_fault_model"} <= set(jobs)
+    assert "build_bronze" not in jobs and "saved_model" not in jobs
+    main(["row_counts", small_dir, "--show", "5"])
+    assert "telemetry" in capsys.readouterr().out
