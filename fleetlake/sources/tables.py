@@ -85,10 +85,16 @@ def read_layer(spark: SparkSession, domain: str, layer: str, columns: Sequence[s
 
 
 def register_gold(spark: SparkSession, domains: Sequence[str]) -> list[str]:
-    """Expose each domain's gold table as SQL view ``<domain>_gold``; returns the view names."""
+    """Expose each domain's gold table as SQL view ``<domain>_gold``; returns the view names.
+
+    The views are defined by SQL text over the qualified table name, so each
+    query resolves the table afresh and sees it as last rewritten.
+    """
     names = []
     for domain in domains:
         view = layer_table(domain, "gold")
-        read_layer(spark, domain, "gold").createOrReplaceTempView(view)
+        target = qualified(spark, view)
+        spark.catalog.refreshTable(target)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * FROM {target}")
         names.append(view)
     return names

@@ -56,3 +56,11 @@ def test_job_matches_reference_sql(spark, tables_dir, job, query):
 @pytest.mark.parametrize("job,query", CASES[:15], ids=[c[0].__name__ for c in CASES[:15]])
 def test_layers_on_odd_rows(spark, odd_dir, job, query):
     assert_same_rows(job(spark, odd_dir), odd_dir, query)
+
+
+def test_gold_views_follow_table_rewrites(spark, small_dir, tables_dir):
+    jobs.gold_sql(spark, small_dir)
+    small = spark.sql("SELECT count(*) AS n FROM weather_gold").first().n
+    jobs.gold_weather(spark, tables_dir)
+    larger = spark.sql("SELECT count(*) AS n FROM weather_gold").first().n
+    assert larger == jobs.gold_weather(spark, tables_dir).count() and larger > small
