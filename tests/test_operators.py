@@ -82,6 +82,7 @@ def test_split_and_reorder_are_no_ops_without_their_columns(spark):
 
 
 def test_flatten_changes_edge_cases(spark):
+    # Made-up change-set documents for the test.
     schema = (
         "doc_id bigint, resource_changes array<struct<type string, name string, address string, "
         "action_reason string, change struct<actions array<string>>>>"
@@ -130,6 +131,7 @@ def test_version_selection(spark):
 
 
 def test_silver_drops_empty_and_malformed_lines_keeps_duplicates(spark):
+    # Made-up bronze rows for the test, including a deliberately broken line.
     rows = [
         ("f", "TU_1", "1704164645678", 80.0, 50.0, 100.0, 0, None),
         ("f", "TU_1", "1704164645678", 80.0, 50.0, 100.0, 0, None),
@@ -167,6 +169,7 @@ def test_energy_efficiency_prices_and_unpriced_hours(spark):
 
 
 def test_maintenance_risk_zones(spark):
+    # Made-up maintenance logs for the test.
     def ts(d, h):
         return dt.datetime(2026, 3, d, h, tzinfo=UTC)
 
