@@ -238,3 +238,33 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     assert "build_bronze" not in jobs and "saved_model" not in jobs
     main(["row_counts", small_dir, "--show", "5"])
     assert "telemetry" in capsys.readouterr().out
+
+
+def test_maintenance_gaps_match_brute_force_with_a_hot_unit(spark):
+    import random
+
+    from fleetlake.operators.indicators import maintenance_risk
+
+    # Made-up logs: one hot unit with many entries over several days, and two quiet units.
+    rng = random.Random(7)
+    start = dt.datetime(2026, 3, 10, tzinfo=UTC)
+    rows = []
+    for unit, n in (("TU_7", 3000), ("TU_1", 12), ("TU_2", 1)):
+        for _ in range(n):
+            t = start + dt.timedelta(seconds=rng.randrange(0, 5 * 24 * 3600))
+            rows.append((unit, t, rng.choice([0, 1, 2, None])))
+    rows.append(("TU_7", rows[0][1], 2))
+    df = spark.createDataFrame(rows, "unit_id string, timestamp timestamp, fault_code int")
+    as_of = dt.datetime(2026, 3, 16)
+    got = {r.unit_id: r for r in maintenance_risk(df, as_of, 4.0).collect()}
+    for unit in ("TU_7", "TU_1", "TU_2"):
+        times = sorted(t for u, t, _ in rows if u == unit)
+        gaps = [(b - a).total_seconds() / 3600 for a, b in zip(times, times[1:])]
+        want_gap = max(gaps) if gaps else None
+        r = got[unit]
+        assert r.n_logs == len(times)
+        assert (r.max_gap_hours is None) == (want_gap is None)
+        if want_gap is not None:
+            assert r.max_gap_hours == pytest.approx(want_gap, abs=1e-9)
+        codes = [c for u, t, c in rows if u == unit and t == times[-1] and c is not None]
+        assert r.last_fault_code == (max(codes) if codes else None)

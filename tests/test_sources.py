@@ -94,3 +94,29 @@ def test_streaming_ingest_takes_each_path_once_across_restarts(spark, tmp_path):
     got = sorted((r.file_name, r.record_no, r.unit_id) for r in out.collect())
     assert got == [("a.json", 0, "TU_1"), ("a.json", 1, "TU_1"), ("b.json", 0, "TU_2")]
     assert out.where(F.col("landing_date") == F.lit(dt.date(2026, 3, 6))).count() == 1
+
+
+def test_streaming_refine_equals_batch_gold(spark, tmp_path):
+    from fleetlake.operators.present import to_gold
+    from fleetlake.sources.landing import with_lineage
+
+    root, bronze = str(tmp_path / "files"), str(tmp_path / "bronze")
+    # Made-up telemetry lines, including an empty object and a broken line.
+    _write(f"{root}/landing/2026/03/05/telemetry/t1.json",
+           '{"unit_id": "TU_1", "timestamp": "1772711119023", "temperature": 91.2, "vibration": 10.0}\n'
+           '{}\n{"unit_id": "TU_1", "timesta\n', dt.datetime(2026, 3, 5, 1))
+    _write(f"{root}/landing/2026/03/06/telemetry/t2.json",
+           '{"unit_id": " tu_2", "timestamp": "2026-03-06 04:05:06.5", "power_draw": 120.25, "fault_code": 1}\n',
+           dt.datetime(2026, 3, 6, 1))
+    q = pipelines.ingest_stream(spark, root, TELEMETRY, bronze, str(tmp_path / "c1"), trigger="availableNow")
+    q.awaitTermination()
+    silver_q, gold_q = pipelines.refine_stream(
+        spark, bronze, TELEMETRY, str(tmp_path / "silver"), str(tmp_path / "gold"), str(tmp_path / "c2"), "availableNow"
+    )
+    silver_q.awaitTermination()
+    gold_q.awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "gold"))
+    batch = to_gold(to_silver(with_lineage(read_landing_files(spark, root, TELEMETRY)), TELEMETRY))
+    assert streamed.columns == batch.columns
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert streamed.count() == 2
