@@ -28,21 +28,8 @@ LANDING_ROOT_KEY = "spark.fleetlake.landingRoot"
 
 
 def read_records(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
-    """Landed records of ``domain`` (lineage plus payload) from Parquet.
-
-    A scan cannot split a Parquet row group, so a small input - a file or
-    two - is read by as few tasks as it has row groups, often one.  An input
-    whose scan has fewer partitions than the session has cores is spread
-    once over them, hashed on the record key (which no hot file or unit can
-    skew); that only happens when the input is small for the cluster, and
-    adaptive execution coalesces tiny partitions.  Large inputs keep their
-    scan partitioning and are never shuffled here.
-    """
-    df = spark.read.schema(domain.record_schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "source_file", "file_modified", "record_no")
-    return df
+    """Landed records of ``domain`` (lineage plus payload) from Parquet, with the declared schema."""
+    return spark.read.schema(domain.record_schema).parquet(path)
 
 
 def with_lineage(df: DataFrame, path_col: str = "source_file") -> DataFrame:
