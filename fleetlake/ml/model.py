@@ -82,9 +82,16 @@ def train_forest(
     """Fit the assembler and a multiclass random forest on ``train``.
 
     The training input is cached for the duration of the fit (the forest
-    makes one pass per tree level) and released afterwards.
+    makes one pass per tree level) and released afterwards.  An input with
+    fewer partitions than the session has cores - a small table read in one
+    task - is spread over the cores first, once, since every level's pass
+    would otherwise run as a single task.
     """
-    data = train.select(*features, F.col(label).cast("double").alias(label)).persist()
+    data = train.select(*features, F.col(label).cast("double").alias(label))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist()
     try:
         pipeline = Pipeline(
             stages=[
