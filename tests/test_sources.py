@@ -120,3 +120,28 @@ def test_streaming_refine_equals_batch_gold(spark, tmp_path):
     assert streamed.columns == batch.columns
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.count() == 2
+
+
+def test_telemetry_stream_chain_processes_everything_landed(spark, tmp_path):
+    from fleetlake.operators.indicators import fault_heatmap
+    from fleetlake.sources.landing import with_lineage
+    from fleetlake.sources.tables import read_table
+
+    root = str(tmp_path / "files")
+    # Made-up telemetry lines for the test.
+    _write(f"{root}/landing/2026/03/05/telemetry/t1.json",
+           '{"unit_id": "TU_1", "timestamp": "1772711119023", "temperature": 91.2, "vibration": 10.0, "power_draw": 100.0}\n'
+           '{"unit_id": "TU_1", "timestamp": "1772711179023", "temperature": 60.0, "vibration": 75.0, "power_draw": 90.0}\n',
+           dt.datetime(2026, 3, 5, 1))
+    queries = pipelines.start_telemetry_streams(
+        spark, root, str(tmp_path / "tables"), str(tmp_path / "ckpt"), trigger="availableNow",
+        heatmap_table="telemetry_fault_heatmap_chain",
+    )
+    for q in queries.values():
+        q.awaitTermination()
+        assert q.exception() is None
+    assert set(queries) == {"ingest", "silver", "gold", "heatmap"}
+    assert spark.read.parquet(str(tmp_path / "tables" / "telemetry_gold")).count() == 2
+    heat = read_table(spark, "telemetry_fault_heatmap_chain")
+    batch = fault_heatmap(to_silver(with_lineage(read_landing_files(spark, root, TELEMETRY)), TELEMETRY))
+    assert heat.exceptAll(batch).count() == 0 and batch.exceptAll(heat).count() == 0
