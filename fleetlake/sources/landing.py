@@ -17,11 +17,12 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlake.functions.paths import lineage_columns
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import CORRUPT_COLUMN, PATH_COLUMNS, Domain
 
 LANDING_ROOT_KEY = "spark.fleetlake.landingRoot"
@@ -142,14 +143,8 @@ def read_landing(
     )
 
 
-def _landing_lines(files: DataFrame, root: str, domain: Domain) -> DataFrame:
-    """Whole landing files (one row each) to one row per record with its position."""
-    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.trim(line) != "")
-    located = files.select(
-        relative_path(root).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.posexplode(lines).alias("record_no", "_line"),
-    )
+def _parse_lines(located: DataFrame, domain: Domain) -> DataFrame:
+    """``source_file, file_modified, record_no, _line`` to landing records with lineage columns."""
     parsed = F.from_json(
         "_line",
         domain.file_schema,
@@ -161,29 +156,74 @@ def _landing_lines(files: DataFrame, root: str, domain: Domain) -> DataFrame:
     return out.select(domain.record_schema.fieldNames())
 
 
+def _whole_file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Whole landing files (one row each) to one row per non-blank line with its position."""
+    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.trim(line) != "")
+    return files.select(
+        relative_path(root).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.posexplode(lines).alias("record_no", "_line"),
+    )
+
+
+def _split_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Lines read split by split to one row per non-blank line with its position in the file.
+
+    Within one split the lines arrive in file order, so a line's position in
+    its split is its running id minus the split's first id; a split's offset
+    in its file is the number of lines in the file's earlier splits.  The
+    per-split table has one row per split (a file of many GB has a few
+    dozen), is built by a small aggregate and window, and joins back after a
+    size check.
+    """
+    kept = lines.where(F.trim("value") != "").select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("value").alias("_line"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    splits = kept.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        F.col("_path").alias("_s_path"),
+        F.col("_block").alias("_s_block"),
+        "_first_seq",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    splits = broadcast_if_small(splits)
+    joined = kept.join(splits, (kept["_path"] == splits["_s_path"]) & (kept["_block"] == splits["_s_block"]))
+    return joined.select(
+        relative_path(root, "_path").alias("source_file"),
+        "file_modified",
+        (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias("record_no"),
+        "_line",
+    )
+
+
 def read_landing_files(
     spark: SparkSession, root: str, domain: Domain, stream: bool = False, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Landing records of ``domain`` with lineage, read from the JSON-lines files themselves.
 
-    Each file is read whole (a file is one producer batch) and split into its
-    lines, so every record keeps its 0-based position ``record_no``; each line
-    is parsed with the declared schema, a malformed line leaving its raw text
-    in ``_corrupt_record``.  ``file_modified`` is the file's modification time
-    as the store reports it.  With ``stream=True`` the same records arrive as
-    a Structured Streaming source that takes each path once - a later rewrite
-    of a seen path is not read again - and never skips old files.
+    Every record keeps its 0-based position among the file's non-blank lines
+    (``record_no``); each line is parsed with the declared schema, a
+    malformed line leaving its raw text in ``_corrupt_record``.
+    ``file_modified`` is the file's modification time as the store reports
+    it.  A batch read numbers lines split by split, so a large file is read
+    by many tasks.  With ``stream=True`` the records arrive as a Structured
+    Streaming source that takes each path once - a later rewrite of a seen
+    path is not read again - and never skips old files; there each file,
+    which arrives whole within one trigger, is read by one task.
     """
+    path = landing_glob(root, domain.name)
     if stream:
         reader = spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
-        reader = spark.read
-    files = (
-        reader.format("text")
-        .option("wholetext", True)
-        .option("pathGlobFilter", "*.json")
-        .load(landing_glob(root, domain.name))
-    )
-    return _landing_lines(files, root, domain)
+        files = reader.format("text").option("wholetext", True).option("pathGlobFilter", "*.json").load(path)
+        return _parse_lines(_whole_file_lines(files, root), domain)
+    lines = spark.read.format("text").option("pathGlobFilter", "*.json").load(path)
+    return _parse_lines(_split_lines(lines, root), domain)

@@ -145,3 +145,24 @@ def test_telemetry_stream_chain_processes_everything_landed(spark, tmp_path):
     heat = read_table(spark, "telemetry_fault_heatmap_chain")
     batch = fault_heatmap(to_silver(with_lineage(read_landing_files(spark, root, TELEMETRY)), TELEMETRY))
     assert heat.exceptAll(batch).count() == 0 and batch.exceptAll(heat).count() == 0
+
+
+def test_batch_record_numbers_survive_many_splits(spark, tmp_path):
+    root = str(tmp_path)
+    # Made-up lines for the test; blank lines are not records.
+    lines = [f'{{"unit_id": "TU_{i}", "temperature": {i}.5}}' for i in range(400)]
+    text = "\n".join(lines[:200]) + "\n\n" + "\r\n".join(lines[200:]) + "\n"
+    _write(f"{root}/landing/2026/03/05/telemetry/big.json", text)
+    _write(f"{root}/landing/2026/03/05/telemetry/small.json", lines[0] + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        records = read_landing_files(spark, root, TELEMETRY)
+        assert records.rdd.getNumPartitions() > 5
+        got = sorted((r.source_file, r.record_no, r.unit_id) for r in records.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = [(s, n, u) for s, n, u in got if s.endswith("big.json")]
+    assert [n for _, n, _ in big] == list(range(400))
+    assert all(u == f"TU_{n}" for _, n, u in big)
+    assert [(n, u) for s, n, u in got if s.endswith("small.json")] == [(0, "TU_0")]
