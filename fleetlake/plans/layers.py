@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -72,8 +72,8 @@ def run_pipeline(
     ``sources`` maps a domain to a function returning its landed records.
     Each layer replaces ``<domain>_<layer>`` and the next layer reads the table
     just written.  A failing step marks the domain's later layers
-    ``skipped`` and never stops the other domains.  Row counts are taken from
-    the written tables (one small aggregate each), not by re-running the plan.
+    ``skipped`` and never stops the other domains.  Row counts are observed
+    while each table is written, so no table is read twice.
     """
     report: list[tuple[str, str, str, int | None]] = []
     for name in domains:
@@ -89,9 +89,9 @@ def run_pipeline(
                 report.append((name, layer, "skipped", None))
                 continue
             try:
-                write_layer(build[layer](), name, layer)
-                n = read_layer(spark, name, layer).count()
-                report.append((name, layer, "ok", n))
+                written = Observation(f"{name}_{layer}_rows")
+                write_layer(build[layer]().observe(written, F.count(F.lit(1)).alias("n")), name, layer)
+                report.append((name, layer, "ok", int(written.get["n"])))
             except Exception:
                 failed = True
                 report.append((name, layer, "failed", None))
