@@ -166,3 +166,43 @@ def test_batch_record_numbers_survive_many_splits(spark, tmp_path):
     assert [n for _, n, _ in big] == list(range(400))
     assert all(u == f"TU_{n}" for _, n, u in big)
     assert [(n, u) for s, n, u in got if s.endswith("small.json")] == [(0, "TU_0")]
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from fleetlake.sources.sinks import read_csv, write_csv
+
+    # Made-up text values for the test.
+    rows = [
+        ("a,b", ' "quoted" ', "line\nbreak"),
+        ("  lead", "trail  ", ""),
+        ("café", "Ünïcode", "x"),
+    ]
+    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
+    path = str(tmp_path / "export")
+    write_csv(df, path, ["c3", "c1", "c2"])
+    back = read_csv(spark, path, ["c3", "c1", "c2"])
+    assert back.columns == ["c3", "c1", "c2"]
+    assert sorted(map(tuple, back.collect())) == sorted((c3, c1, c2) for c1, c2, c3 in rows)
+    header = next(f for f in os.listdir(path) if f.endswith(".csv"))
+    with open(os.path.join(path, header), encoding="utf-8") as fh:
+        assert fh.readline().strip() == "c3,c1,c2"
+
+
+def test_bronze_retention_drops_whole_days_and_keeps_undated_rows(spark):
+    from fleetlake.sources.ingest import expire_bronze
+    from fleetlake.sources.tables import write_table
+
+    # Made-up bronze keys for the test, one with a path outside the landing layout.
+    rows = [
+        ("landing/2026/03/01/telemetry/a.json", 0, dt.date(2026, 3, 1)),
+        ("landing/2026/03/08/telemetry/b.json", 0, dt.date(2026, 3, 8)),
+        ("landing/2026/03/09/telemetry/c.json", 0, dt.date(2026, 3, 9)),
+        ("elsewhere/d.json", 0, None),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, record_no int, landing_date date")
+    write_table(df, "retention_probe", partition_by=("landing_date",))
+    kept = expire_bronze(spark, "retention_probe", dt.date(2026, 3, 16), 7)
+    want = {("landing/2026/03/09/telemetry/c.json", 0, dt.date(2026, 3, 9)), ("elsewhere/d.json", 0, None)}
+    assert {tuple(r) for r in kept.collect()} == want
+    again = expire_bronze(spark, "retention_probe", dt.date(2026, 3, 16), 7)
+    assert {tuple(r) for r in again.collect()} == want
