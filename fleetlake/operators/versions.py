@@ -15,32 +15,40 @@ adaptive execution splits a path whose records are heavily skewed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
 
 
-def _keep_version(records: DataFrame, which: str) -> DataFrame:
-    per_path = records.groupBy("source_file").agg(
+def _keep_version(records: DataFrame, which: str, keys: Sequence[str]) -> DataFrame:
+    per_path = records.groupBy(*keys).agg(
         F.min("file_modified").alias("_first"), F.max("file_modified").alias("_latest")
     )
     rewritten = per_path.where(F.col("_first") != F.col("_latest")).select(
-        F.col("source_file").alias("_rewritten_file"), F.col(which).alias("_keep_modified")
+        *[F.col(k).alias(f"_rewritten_{k}") for k in keys], F.col(which).alias("_keep_modified")
     )
     rewritten = broadcast_if_small(rewritten)
-    joined = records.join(rewritten, records["source_file"] == rewritten["_rewritten_file"], "left")
+    cond = reduce(lambda a, b: a & b, [records[k] == rewritten[f"_rewritten_{k}"] for k in keys])
+    joined = records.join(rewritten, cond, "left")
     kept = joined.where(
         F.col("_keep_modified").isNull() | (F.col("file_modified") == F.col("_keep_modified"))
     )
     return kept.select([records[c] for c in records.columns])
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """Records of each path's latest version (greatest ``file_modified``)."""
-    return _keep_version(records, "_latest")
+def latest_versions(records: DataFrame, keys: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Records of each path's latest version (greatest ``file_modified``).
+
+    ``keys`` identify a path; add a domain column when several landing trees
+    are processed together.
+    """
+    return _keep_version(records, "_latest", keys)
 
 
-def first_versions(records: DataFrame) -> DataFrame:
+def first_versions(records: DataFrame, keys: Sequence[str] = ("source_file",)) -> DataFrame:
     """Records of each path's first version (smallest ``file_modified``)."""
-    return _keep_version(records, "_first")
+    return _keep_version(records, "_first", keys)

@@ -10,6 +10,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.config import use_utc
 from fleetlake.operators import indicators, quality
@@ -17,7 +18,7 @@ from fleetlake.operators.versions import latest_versions
 from fleetlake.plans import sql
 from fleetlake.plans.layer_jobs import silver_frame, silver_sql
 from fleetlake.plans.layers import landed_records
-from fleetlake.schemas import DOMAINS, ENERGY_COSTS, MAINTENANCE, TELEMETRY, VEHICLE_USAGE, WEATHER
+from fleetlake.schemas import CORRUPT_COLUMN, DOMAINS, ENERGY_COSTS, MAINTENANCE, TELEMETRY, VEHICLE_USAGE, WEATHER
 from fleetlake.sources.landing import with_lineage
 
 # Report parameters of the maintenance-risk job on the landed data set.
@@ -69,18 +70,39 @@ def duplicate_payload_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _all_domains(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Latest-version records of all five domains, reduced to ``columns`` plus ``domain``.
+
+    The domains are unioned first and their versions selected once, keyed by
+    domain and path, so the report is one plan with one size check.
+    """
+    parts = []
+    for name, dom in DOMAINS.items():
+        records = landed_records(spark, tables_dir, dom)
+        cols = [F.col(c) if c in records.columns else F.lit(None).cast("string").alias(c) for c in columns]
+        parts.append(records.select(F.lit(name).alias("_domain"), "source_file", "file_modified", *cols))
+    union = reduce(DataFrame.unionByName, parts)
+    return latest_versions(union, keys=("_domain", "source_file"))
+
+
 def landing_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival lag and late records per domain and landing day."""
     use_utc(spark)
-    parts = [quality.landing_lag(with_lineage(_latest(spark, tables_dir, d)), d) for d in DOMAINS]
-    return reduce(DataFrame.unionByName, parts)
+    rows = with_lineage(_all_domains(spark, tables_dir, ["timestamp"]))
+    return quality.landing_lag(rows.drop("domain").withColumnRenamed("_domain", "domain"), group=("domain",))
 
 
 def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and unparseable timestamps per domain (latest file versions)."""
     use_utc(spark)
-    parts = [quality.timestamp_parse_failures(_latest(spark, tables_dir, d), d) for d in DOMAINS]
-    return reduce(DataFrame.unionByName, parts)
+    rows = _all_domains(spark, tables_dir, ["timestamp", CORRUPT_COLUMN])
+    counts = quality.timestamp_parse_failures(rows.withColumnRenamed("_domain", "domain"), group=("domain",))
+    # Every domain gets a row, with zeros when it has no records.
+    names = spark.createDataFrame([(d,) for d in DOMAINS], "domain string")
+    out = names.join(F.broadcast(counts), "domain", "left")
+    return out.select(
+        "domain", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_rows", "n_null_text", "n_unparsed")]
+    )
 
 
 def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

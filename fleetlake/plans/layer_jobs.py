@@ -10,6 +10,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.config import use_utc
 from fleetlake.functions.labels import fault_label as fault_label_col
@@ -18,7 +19,6 @@ from fleetlake.functions.measures import round_measures as round_measures_of
 from fleetlake.functions.paths import lineage_columns
 from fleetlake.functions.timestamps import display_date, display_time, parse_timestamp
 from fleetlake.operators import clean, present
-from fleetlake.operators.indicators import row_counts as count_rows
 from fleetlake.operators.indicators import union_batches as concat_batches
 from fleetlake.operators.quality import quarantine_malformed
 from fleetlake.operators.versions import latest_versions
@@ -182,10 +182,16 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded per domain (latest file versions, malformed and repeated rows included)."""
     use_utc(spark)
-    frames = {
-        name: latest_versions(landed_records(spark, tables_dir, d)) for name, d in DOMAINS.items()
-    }
-    return count_rows(frames)
+    parts = [
+        landed_records(spark, tables_dir, d).select(F.lit(name).alias("domain"), "source_file", "file_modified")
+        for name, d in DOMAINS.items()
+    ]
+    latest = latest_versions(reduce(DataFrame.unionByName, parts), keys=("domain", "source_file"))
+    counts = latest.groupBy("domain").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Every domain gets a row, 0 when it has no records; the count table has one row per domain.
+    names = spark.createDataFrame([(d,) for d in DOMAINS], "domain string")
+    out = names.join(F.broadcast(counts), "domain", "left")
+    return out.select("domain", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"))
 
 
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
