@@ -112,16 +112,19 @@ def write_landing(
     domain: str,
     day: dt.date,
     now: dt.datetime | None = None,
+    files: int | None = None,
 ) -> DataFrame:
     """Append ``df`` as JSON-lines files under ``<root>/landing/YYYY/MM/DD/<domain>/``.
 
     Files are named ``<domain>_HH-MM-SS_<i>.json`` after the run time, one per
-    partition, and never replace existing files.  Returns the written files and
-    their record counts.
+    partition (or ``files`` of them, rows spread evenly), and never replace
+    existing files.  Returns the written files and their record counts.
     """
     folder = f"{root.rstrip('/')}/landing/{day:%Y/%m/%d}/{domain}"
     stem = _free_stem(folder, domain, now or dt.datetime.now(dt.timezone.utc))
     lines = df.select(json_line(df.columns).alias("line"))
+    if files:
+        lines = lines.repartition(files)
     return _write_named_files(lines, folder, stem, ".json", as_array=False)
 
 

@@ -122,3 +122,14 @@ def test_json_lines_sink_appends_new_files(spark, tmp_path):
     assert len(lines) == 2
     assert '"timestamp":"2026-03-01T12:00:00.123456"' in lines[0].value
     assert "São Paulo café" in lines[0].value
+
+
+def test_landing_sink_writes_the_requested_number_of_files(spark, tmp_path):
+    import datetime as dt
+
+    from fleetlake.sources.sinks import write_landing
+
+    df = spark.range(100).selectExpr("CAST(id AS STRING) AS unit_id")
+    written = write_landing(df, str(tmp_path), "vehicle_usage", dt.date(2026, 3, 16), files=5).collect()
+    assert len(written) == 5 and sum(r.n_records for r in written) == 100
+    assert all("/landing/2026/03/16/vehicle_usage/vehicle_usage_" in r.file_path for r in written)
