@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import use_utc
+from fleetlake.functions.timestamps import parse_timestamp
 from fleetlake.operators import indicators, quality
 from fleetlake.operators.versions import latest_versions
 from fleetlake.plans import sql
@@ -27,9 +28,18 @@ RISK_DUE_HOURS = 4.0
 
 
 def fault_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Threshold-rule fault rate per unit and UTC hour of day."""
+    """Threshold-rule fault rate per unit and UTC hour of day.
+
+    The heatmap keeps only readings with a unit, and such a reading is never
+    an empty record, so silver's emptiness test (which reads every payload
+    column) is implied; only the four columns the heatmap uses are scanned.
+    """
     use_utc(spark)
-    return indicators.fault_heatmap(silver_frame(spark, tables_dir, TELEMETRY))
+    records = latest_versions(landed_records(spark, tables_dir, TELEMETRY))
+    readings = records.where(F.col("unit_id").isNotNull()).select(
+        "unit_id", parse_timestamp("timestamp").alias("timestamp"), "temperature", "vibration"
+    )
+    return indicators.fault_heatmap(readings)
 
 
 def energy_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:

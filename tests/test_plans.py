@@ -57,3 +57,12 @@ def test_no_cartesian_products(spark, tables_dir):
     for job in (indicator_jobs.energy_efficiency, model_jobs.shapley_values, layer_jobs.silver_telemetry):
         text = plan_text(job(spark, tables_dir))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_heatmap_reads_only_the_columns_it_uses(spark, tables_dir):
+    text = plan_text(indicator_jobs.fault_heatmap(spark, tables_dir))
+    main = [line for line in text.splitlines() if "FileScan parquet" in line and "unit_id" in line]
+    assert main
+    for line in main:
+        schema = line.split("ReadSchema:")[1]
+        assert "power_draw" not in schema and "fault_code" not in schema and "_corrupt_record" not in schema
