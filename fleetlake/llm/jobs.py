@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import language_id, sharding, url_rules
+from fleetlake.config import new_run_folder
+from fleetlake.llm import language_id, packing, sharding, token_files, url_rules
+from fleetlake.llm.token_ids import default_tokenizer_file
 
 #: Which URLs a crawl may keep, by host and path.
 URL_RULES = (
@@ -34,6 +36,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    pieces = packing.pack(table(spark, tables_dir, "documents"), default_tokenizer_file())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "padded_length"
+    )
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files, read the files back and list what they hold."""
+    path = new_run_folder(spark, "token-files")
+    token_files.write(table(spark, tables_dir, "documents"), path, default_tokenizer_file())
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL may be kept, and by which rule."""
     return url_rules.judge(table(spark, tables_dir, "pages"), URL_RULES)

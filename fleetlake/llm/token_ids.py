@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space that may lie inside one word of the tokenizer.
 INNER_SPACE = re.compile(r"\s \s")
@@ -93,3 +95,20 @@ def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
     if tokenizer_file not in _loaded:
         _loaded[tokenizer_file] = WordTokenizer(tokenizer_file)
     return _loaded[tokenizer_file]
+
+
+#: Characters encoded together, so that a batch of long texts stays small in memory.
+SLICE_CHARS = 4_000_000
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Slices of the batches with their texts (the last column), a few million characters each or one text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_pylist()
+        start, chars = 0, 0
+        for end, size in enumerate(sizes, 1):
+            chars += size
+            if chars >= SLICE_CHARS or end == len(sizes):
+                part = batch.slice(start, end - start)
+                yield part, part.column(part.num_columns - 1).to_pylist()
+                start, chars = end, 0
