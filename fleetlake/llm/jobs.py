@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder
-from fleetlake.llm import language_id, packing, sharding, token_files, url_rules
+from fleetlake.llm import language_id, packing, sharding, shingle_join, token_files, url_rules
 from fleetlake.llm.token_ids import default_tokenizer_file
 
 #: Which URLs a crawl may keep, by host and path.
@@ -51,6 +51,11 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by word 5-grams that overlap by three quarters or more."""
+    return shingle_join.link(table(spark, tables_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL may be kept, and by which rule."""
     return url_rules.judge(table(spark, tables_dir, "pages"), URL_RULES)
