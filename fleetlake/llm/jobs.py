@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder
-from fleetlake.llm import language_id, packing, sharding, shingle_join, token_files, url_rules
+from fleetlake.llm import imatch, language_id, mixing, packing, secret_scan, sharding, shingle_join, token_files, url_rules
 from fleetlake.llm.token_ids import default_tokenizer_file
 
 #: Which URLs a crawl may keep, by host and path.
@@ -67,3 +67,19 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "tokens"
     )
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every long token in the documents, with the forest's verdict whether it is a secret."""
+    found = secret_scan.scan(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "secret")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which documents are served so that sources are mixed, none of them more than twice."""
+    return mixing.mix(table(spark, tables_dir, "documents")).select("doc_id", "source", "mix_pass", "mix_place")
+
+
+def edit_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with those of edited texts and of the next document."""
+    return imatch.compare_with_edits(table(spark, tables_dir, "documents"))
