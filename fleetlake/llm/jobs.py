@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder
-from fleetlake.llm import imatch, language_id, mixing, packing, secret_scan, sharding, shingle_join, token_files, url_rules
+from fleetlake.llm import imatch, language_id, mixing, nearest, packing, secret_scan, sharding, shingle_join, token_files, url_rules
 from fleetlake.llm.token_ids import default_tokenizer_file
 
 #: Which URLs a crawl may keep, by host and path.
@@ -83,3 +83,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with those of edited texts and of the next document."""
     return imatch.compare_with_edits(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth vector, among all."""
+    return nearest.top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -93,8 +93,10 @@ class Encoder(NamedTuple):
         return self.names[sizes[0][1]], margin
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], carry: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """The ``carry`` columns with ``lang_pred``, ``score`` and ``accepted``.
+def identify(
+    docs: DataFrame, dictionaries: dict[str, bytes], carry: Sequence[str] = ("doc_id",), text: str = "text", prefix: str = ""
+) -> DataFrame:
+    """The ``carry`` columns with ``lang_pred``, ``score`` and ``accepted``, under names that begin with ``prefix``.
 
     ``lang_pred`` is a learned language, or ``und`` where the text is null or
     has no letter (or nothing was learned); ``score`` is the share by which the
@@ -103,7 +105,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], carry: Sequence[st
     give repeated results, an empty table gives none.
     """
     rows = docs.select(*[F.col(c) for c in carry], letters(F.col(text)).alias("__words"))
-    kept = rows.drop("__words").schema
+    kept, added = rows.drop("__words").schema, [prefix + name for name in ("lang_pred", "score", "accepted")]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(dictionaries)
@@ -116,8 +118,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], carry: Sequence[st
                     pa.array([margin for _, margin in found], pa.float64()),
                     pa.array([name != UNDETERMINED and margin >= MIN_MARGIN for name, margin in found], pa.bool_()),
                 ],
-                names=[*batch.schema.names[:-1], "lang_pred", "score", "accepted"],
+                names=[*batch.schema.names[:-1], *added],
             )
 
-    schema = type(kept)(list(kept.fields)).add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    schema = type(kept)(list(kept.fields))
+    for name, kind in zip(added, ("string", "double", "boolean"), strict=True):
+        schema = schema.add(name, kind)
     return rows.mapInArrow(judge, schema)

@@ -74,8 +74,9 @@ def mix(
     ``mix_pass`` counts a document's repetitions from 0; in the order of
     ``mix_place`` (0 to 1) the sources stay mixed throughout.  Null is a source
     of its own.  Repeated rows are mixed as rows of their own; an empty table
-    gives no rows.
+    gives no rows.  Columns of these two names in ``docs`` are replaced.
     """
+    docs = docs.drop("mix_pass", "mix_place")
     group = F.xxhash64(F.col(source).isNull(), F.col(source))
     block = F.pmod(F.xxhash64(F.col(key), F.lit("block")), F.lit(BLOCKS)).cast("int")
     blocks = staged(docs.groupBy(group.alias("__source"), block.alias("__block")).agg(F.sum(token_count(F.col(text))).alias("tokens")), "mixing")
