@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Epoch milliseconds: 1 to 14 digits (longer digit strings overflow a timestamp).
-EPOCH_MILLIS_PATTERN = r"^[0-9]{1,14}$"
+EPOCH_MILLIS_PATTERN = r"^[0-9]{1,14}\z"
 # ISO date-time: yyyy-MM-dd, 'T' or a space, HH:mm:ss, optional fraction of up to 6 digits.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # The ISO text is normalised to 'T' and given a 'Z' so that it is read as UTC
 # whatever the session time zone; the strict parser rejects impossible dates.
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"

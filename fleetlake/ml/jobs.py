@@ -11,7 +11,6 @@ them exactly checkable; the model jobs use the random forest.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -118,7 +117,7 @@ def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest on train rows, measure test accuracy, save and log the run."""
     use_utc(spark)
     # Fit, counts and test scoring all read the model rows; keep them for this job only.
-    frame = model_frame(spark, tables_dir).persist()
+    frame = model_frame(spark, tables_dir).select(*fm.KEY, *FEATURES, LABEL, "bucket", "split").persist()
     try:
         model = _fit(frame)
         counts = frame.groupBy().agg(
@@ -131,14 +130,14 @@ def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         frame.unpersist()
     params = {"features": FEATURES, "label": LABEL, "num_trees": NUM_TREES, "max_depth": MAX_DEPTH, "seed": fm.SEED}
     metrics = {"n_train": counts["n_train"], "n_test": counts["n_test"], "accuracy": acc}
-    run_id = fm.log_run(spark, model, params, metrics, data_source=os.path.abspath(tables_dir))
+    run_id = fm.log_run(spark, model, params, metrics, data_source=tables_dir.rstrip('/'))
     runs = fm.read_runs(spark).where(F.col("run_id") == run_id)
     return runs.select("run_id", "num_trees", "seed", "features", "label", "n_train", "n_test", "accuracy")
 
 
 def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
     """The latest logged model for these tables and settings, training one if none exists."""
-    source = os.path.abspath(tables_dir)
+    source = tables_dir.rstrip('/')
     runs = fm.read_runs(spark).where(
         (F.col("data_source") == source)
         & (F.col("num_trees") == NUM_TREES)
@@ -191,9 +190,10 @@ def explain_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and log a run, then list the runs table."""
+    """Train and log a run, then list the runs with its settings; tuning keeps runs of its own."""
     train_fault_model(spark, tables_dir)
-    return fm.read_runs(spark).select("run_id", "model_path", "features", "label", "num_trees", "accuracy")
+    usual = (F.col("num_trees") == NUM_TREES) & (F.col("max_depth") == MAX_DEPTH)
+    return fm.read_runs(spark).where(usual).select("run_id", "model_path", "features", "label", "num_trees", "accuracy")
 
 
 def scored_telemetry(spark: SparkSession, tables_dir: str, model: PipelineModel) -> DataFrame:
@@ -219,17 +219,16 @@ def scored_fault_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fault_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How the saved model fares per landing day of the labelled, complete telemetry.
+    """How the saved model fares per landing day of the held-out telemetry.
 
-    One row per landing date (from the record's path; records without one
+    Rows the model was trained on would hide drift and are left out.  One row per landing date (from the record's path; records without one
     are left out): rows, accuracy, and the shares of rows predicted and
     labelled as faults.  A falling accuracy or a widening gap between the two
     shares says the model needs retraining.
     """
     use_utc(spark)
     _, model = saved_model(spark, tables_dir)
-    silver = silver_frame(spark, tables_dir, TELEMETRY, keep=("source_file",))
-    rows = fm.model_rows(silver).withColumn("landing_date", landing_date("source_file"))
+    rows = _test_rows(spark, tables_dir).withColumn("landing_date", landing_date("source_file"))
     scored = fm.predict(model, rows.where(F.col("landing_date").isNotNull()))
     out = scored.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -256,7 +255,7 @@ def tune_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     setting; ``run_id`` is set on the kept one.
     """
     use_utc(spark)
-    frame = model_frame(spark, tables_dir).persist()
+    frame = model_frame(spark, tables_dir).select(*fm.KEY, *FEATURES, LABEL, "bucket", "split").persist()
     try:
         train = frame.where(F.col("split") == "train")
         lo, hi = VALIDATION_BUCKETS
@@ -277,7 +276,7 @@ def tune_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).first()
         params = {"features": FEATURES, "label": LABEL, "num_trees": best[0], "max_depth": best[1], "seed": fm.SEED}
         metrics = {"n_train": counts["n_train"], "n_test": counts["n_test"], "accuracy": acc}
-        run_id = fm.log_run(spark, kept, params, metrics, data_source=os.path.abspath(tables_dir))
+        run_id = fm.log_run(spark, kept, params, metrics, data_source=tables_dir.rstrip('/'))
     finally:
         frame.unpersist()
     rows = [(t, d, a, f, (t, d) == best[:2], run_id if (t, d) == best[:2] else None) for t, d, a, f in results]

@@ -38,6 +38,8 @@ from fleetlake.sources.tables import database, read_table, write_table
 
 SEED = 42
 TRAIN_BUCKETS = 80
+TRAIN_PARTITION_ROWS = 250_000
+MIN_TRAIN_PARTITIONS = 8
 CLASSES = (0, 1, 2)
 KEY = ("source_file", "record_no")
 
@@ -57,15 +59,6 @@ def keyed_split(
     )
 
 
-def split(rows: DataFrame, seed: int = SEED, train_share: float = 0.8, key: Sequence[str] | None = None):
-    """``(train, test)``: keyed when ``key`` is given, else Spark's ``randomSplit``."""
-    if key:
-        marked = keyed_split(rows, seed, round(train_share * 100), key)
-        return marked.where(F.col("split") == "train"), marked.where(F.col("split") == "test")
-    train, test = rows.randomSplit([train_share, 1 - train_share], seed)
-    return train, test
-
-
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES, output: str = "features") -> DataFrame:
     """Pack the feature columns into one vector column, in the order given."""
     return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
@@ -78,20 +71,20 @@ def train_forest(
     num_trees: int = 10,
     max_depth: int = 5,
     seed: int = SEED,
+    key: Sequence[str] = KEY,
 ) -> PipelineModel:
     """Fit the assembler and a multiclass random forest on ``train``.
 
-    The training input is cached for the duration of the fit (the forest
-    makes one pass per tree level) and released afterwards.  An input with
-    fewer partitions than the session has cores - a small table read in one
-    task - is spread over the cores first, once, since every level's pass
-    would otherwise run as a single task.
+    The forest draws its samples per partition, so rows are dealt out and
+    ordered by their key, to as many partitions as their number asks: the same
+    rows give the same forest on any cluster.  The training input is cached
+    for the duration of the fit (the forest makes one pass per tree level).
+    All three classes are declared, whichever occur in ``train``.
     """
-    data = train.select(*features, F.col(label).cast("double").alias(label))
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    data = data.persist()
+    classes = {"ml_attr": {"type": "nominal", "name": label, "vals": [str(c) for c in CLASSES]}}
+    data = train.select(*key, *features, F.col(label).cast("double").alias(label, metadata=classes))
+    partitions = max(MIN_TRAIN_PARTITIONS, -(-train.count() // TRAIN_PARTITION_ROWS))
+    data = data.repartition(partitions, *key).sortWithinPartitions(*key, *features, label).drop(*key).persist()
     try:
         pipeline = Pipeline(
             stages=[
@@ -122,24 +115,6 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
-def score_table(
-    spark: SparkSession,
-    model: PipelineModel,
-    source: str,
-    target: str,
-    features: Sequence[str] = FEATURES,
-) -> DataFrame:
-    """Score the rows of catalog table ``source`` whose features are complete; publish ``target``.
-
-    The scored table keeps the source columns and adds ``prediction`` and
-    ``probability``; it replaces any earlier content of ``target``.
-    """
-    rows = read_table(spark, source).dropna(how="any", subset=list(features))
-    scored = predict(model, rows)
-    write_table(scored, target)
-    return read_table(spark, target, scored.columns)
-
-
 def accuracy(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """``n``, ``n_correct`` and ``accuracy`` (0 when there are no rows)."""
     out = scored.agg(

@@ -10,7 +10,7 @@ windows, so joining raw rows would multiply them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +51,8 @@ MILLIONTHS = 1_000_000
 
 
 def _units(c: str) -> Column:
-    return (F.col(c).cast("decimal(28,10)") * F.lit(UNITS_PER_VALUE)).cast("decimal(38,0)")
+    """The value in 1e-10 units; null for values no sensor or price can have (from 1e18 on)."""
+    return (F.col(c).try_cast("decimal(28,10)") * F.lit(UNITS_PER_VALUE)).cast("decimal(38,0)")
 
 
 def _floor_div(a: Column, b: Column) -> Column:
@@ -198,14 +199,15 @@ def label_agreement(telemetry: DataFrame) -> DataFrame:
 
 
 def usage_by_route(usage: DataFrame) -> DataFrame:
-    """Usage hours and entries per UTC day, route and status, as written.
+    """Usage hours and entries per UTC day, route and status (in lower case, without outer spaces).
 
     Entries without a timestamp are left out; usage hours are summed exactly
     (null when no entry has hours).
     """
     rows = usage.where(F.col("timestamp").isNotNull())
     usable = F.when(~F.isnan("usage_hours"), _units("usage_hours"))
-    out = rows.groupBy(F.to_date("timestamp").alias("day"), "route", "status").agg(
+    status = F.lower(F.trim("status")).alias("status")
+    out = rows.groupBy(F.to_date("timestamp").alias("day"), "route", status).agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.sum(usable).alias("_hours_u"),
         F.countDistinct("unit_id").alias("n_units"),
@@ -340,15 +342,6 @@ def provider_price_daily(prices: DataFrame) -> DataFrame:
     return out.select("provider", "day", "n_prices", mean.alias("mean_price"), "min_price", "max_price")
 
 
-def row_counts(frames_by_domain: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per domain, one global count each (0 for an empty input)."""
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("domain"), "n_rows")
-        for name, df in frames_by_domain.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
-
-
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate by column name; missing columns are null and duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

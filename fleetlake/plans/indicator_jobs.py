@@ -274,7 +274,7 @@ GROUP BY unit_id
 """
 
 USAGE_BY_ROUTE_SQL = f"""
-SELECT CAST(timestamp AS DATE) AS day, route, status, count(*) AS n_entries, count(DISTINCT unit_id) AS n_units,
+SELECT CAST(timestamp AS DATE) AS day, route, lower(trim(status)) AS status, count(*) AS n_entries, count(DISTINCT unit_id) AS n_units,
        CAST(sum(CASE WHEN NOT isnan(usage_hours) THEN {_units('usage_hours')} END) AS DOUBLE) / 1e10 AS usage_hours
 FROM ({silver_sql(VEHICLE_USAGE)}) s WHERE timestamp IS NOT NULL
 GROUP BY 1, 2, 3

@@ -62,6 +62,12 @@ def _not_in_bronze(spark: SparkSession, staged: DataFrame, bronze_table: str) ->
     return staged.join(held, staged["source_file"] == held["_held_file"], "left_anti")
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    path = new_run_folder(df.sparkSession, "ingest")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_new_files(
     spark: SparkSession,
     incoming: DataFrame,
@@ -71,18 +77,17 @@ def append_new_files(
 ) -> DataFrame:
     """Append unseen landing files to ``bronze_table`` and record them in the file log.
 
-    The new rows are first written once to a fresh folder under the shared
+    The rows to append are first written to a fresh folder under the shared
     checkpoint folder; bronze and the log are appended from that copy, and the
-    returned frame reads it, so the result does not change once the log
-    knows the paths.  A rerun over the same input appends nothing, and a
-    rerun after a failure between the two appends does not append a path
-    that bronze already holds.
+    returned frame reads it, so the returned rows, the growth of bronze and
+    the new log entries always agree.  A rerun over the same input appends
+    nothing, and paths that bronze already holds - after a full rebuild, or a
+    failure between the two appends - are neither appended nor returned.
     """
     log = read_table(spark, log_table)
-    staged_path = new_run_folder(spark, "ingest")
-    new_file_records(incoming, log).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    write_table(_not_in_bronze(spark, staged, bronze_table), bronze_table, partition_by=("landing_date",), mode="append")
+    unseen = _staged(new_file_records(incoming, log))
+    staged = _staged(_not_in_bronze(spark, unseen, bronze_table))
+    write_table(staged, bronze_table, partition_by=("landing_date",), mode="append")
     files = staged.groupBy("source_file", "file_modified").agg(F.count(F.lit(1)).alias("n_rows"))
     entries = files.select(
         "source_file",
@@ -115,5 +120,9 @@ def expire_bronze(
         except ValueError:
             continue
         if day < cutoff:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (landing_date = DATE'{day}')")
+            # Overwriting the day with nothing deletes its rows, so a late file brings back only its own.
+            columns = ", ".join(f"CAST(null AS {kind})" for c, kind in spark.table(name).dtypes if c != "landing_date")
+            partition = f"PARTITION (landing_date = DATE'{day}')"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} {partition} SELECT {columns} WHERE false")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
     return read_table(spark, table).select("source_file", "record_no", "landing_date")

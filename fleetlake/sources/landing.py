@@ -26,6 +26,8 @@ from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.schemas import CORRUPT_COLUMN, PATH_COLUMNS, Domain
 
 LANDING_ROOT_KEY = "spark.fleetlake.landingRoot"
+# File age up to which a stream still reads a file.
+ANY_AGE = "36500d"
 
 
 def read_records(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
@@ -104,7 +106,8 @@ def _bare_path(root: str) -> str:
 def relative_path(root: str, column: str = "_metadata.file_path") -> Column:
     """A file path relative to ``root``, whatever scheme the file system reports."""
     marker = _bare_path(root)
-    return F.expr(f"substring({column}, instr({column}, '{marker}') + {len(marker)})")
+    plain = f"url_decode(replace({column}, '+', '%2B'))"  # Spark reports a space as %20
+    return F.expr(f"substring({plain}, instr({plain}, '{marker}') + {len(marker)})")
 
 
 def landing_glob(root: str, domain: str, days: Sequence[dt.date] | None = None) -> str:
@@ -143,6 +146,23 @@ def read_landing(
     )
 
 
+def _records_of_line(line: Column) -> Column:
+    """The JSON texts of a line's records.
+
+    A line is one record, or an array of records, or a part of an array with
+    one record per line.  Anything else stays one record of raw text.
+    """
+    bare = F.trim(line)
+    whole = F.regexp_replace(bare, r",$", "")
+    none = F.array().cast("array<string>")
+    return (
+        F.when(bare.isin("", "[", "]"), none)
+        .when(bare.startswith("["), F.coalesce(F.from_json(bare, "array<string>"), F.array(line)))
+        .when(whole.startswith("{") & whole.endswith("}"), F.array(whole))
+        .otherwise(F.array(line))
+    )
+
+
 def _parse_lines(located: DataFrame, domain: Domain) -> DataFrame:
     """``source_file, file_modified, record_no, _line`` to landing records with lineage columns."""
     parsed = F.from_json(
@@ -158,7 +178,7 @@ def _parse_lines(located: DataFrame, domain: Domain) -> DataFrame:
 
 def _whole_file_lines(files: DataFrame, root: str) -> DataFrame:
     """Whole landing files (one row each) to one row per non-blank line with its position."""
-    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.trim(line) != "")
+    lines = F.flatten(F.transform(F.split(F.col("value"), r"\r?\n"), _records_of_line))
     return files.select(
         relative_path(root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
@@ -176,13 +196,12 @@ def _split_lines(lines: DataFrame, root: str) -> DataFrame:
     dozen), is built by a small aggregate and window, and joins back after a
     size check.
     """
-    kept = lines.where(F.trim("value") != "").select(
+    kept = lines.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.col("value").alias("_line"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
+        F.explode(_records_of_line(F.col("value"))).alias("_line"),
+    ).withColumn("_seq", F.monotonically_increasing_id())
     splits = kept.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq")
     )
@@ -206,10 +225,11 @@ def _split_lines(lines: DataFrame, root: str) -> DataFrame:
 def read_landing_files(
     spark: SparkSession, root: str, domain: Domain, stream: bool = False, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landing records of ``domain`` with lineage, read from the JSON-lines files themselves.
+    """Landing records of ``domain`` with lineage, read from the JSON files themselves.
 
-    Every record keeps its 0-based position among the file's non-blank lines
-    (``record_no``); each line is parsed with the declared schema, a
+    A file holds a record per line, or an array on one line or with a record
+    per line.  Every record keeps its 0-based position in the file
+    (``record_no``) and is parsed with the declared schema, a
     malformed line leaving its raw text in ``_corrupt_record``.
     ``file_modified`` is the file's modification time as the store reports
     it.  A batch read numbers lines split by split, so a large file is read
@@ -220,7 +240,7 @@ def read_landing_files(
     """
     path = landing_glob(root, domain.name)
     if stream:
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         files = reader.format("text").option("wholetext", True).option("pathGlobFilter", "*.json").load(path)

@@ -11,6 +11,7 @@ only those folders, and retention drops whole expired days.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +44,28 @@ def write_table(
 ) -> str:
     """Create or replace (or append to) catalog table ``name``; returns its catalog name.
 
-    The table's files live at ``<lake root>/<database>/<name>``.  Replacing
-    rewrites that folder through Spark's commit protocol, so a failed task or
-    a lost executor never leaves partial files behind.
+    Every version of a table has a folder of its own under
+    ``<lake root>/<database>/<name>``.  A replacement is written in full
+    before the catalog switches to it, so when a write fails, the table keeps
+    its old rows.  Files of earlier versions are left to the store's own
+    clean-up rules.
     """
     spark = df.sparkSession
     db = database(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS spark_catalog.`{db}`")
     target = qualified(spark, name)
-    writer = df.write.mode(mode).format("parquet").option("path", f"{lake_root(spark)}/{db}/{name}")
+    exists = spark.catalog.tableExists(target)
+    version = uuid.uuid4().hex
+    written = target if mode == "append" else qualified(spark, f"{name}_{version}")
+    writer = df.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(target)
+    if written != target or not exists:
+        writer = writer.option("path", f"{lake_root(spark)}/{db}/{name}/{version}")
+    writer.saveAsTable(written)
+    if written != target:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")  # an external table: its files stay
+        spark.sql(f"ALTER TABLE {written} RENAME TO {target.removeprefix('spark_catalog.')}")
     return target
 
 

@@ -117,19 +117,32 @@ def test_forest_jobs_obey_their_laws(spark, tables_dir):
         assert total == pytest.approx(scores[key], abs=1e-9)
 
 
-def test_model_log_reload_predicts_identically(spark, tables_dir):
+def test_reloaded_model_predicts_as_before_saving(spark, tables_dir):
+    frame = jobs.model_frame(spark, tables_dir)
+    test = frame.where(F.col("split") == "test")
+    model = fm.train_forest(frame.where(F.col("split") == "train"))
+    run_id = fm.log_run(spark, model, {}, {"n_train": 1, "n_test": 1, "accuracy": 1.0})
+    path = fm.read_runs(spark).where(F.col("run_id") == run_id).first()["model_path"]
+    before = fm.predict(model, test).select(*fm.KEY, "prediction", "probability")
+    after = fm.predict(fm.load_model(path), test).select(*fm.KEY, "prediction", "probability")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_model_log_lists_runs_with_the_usual_settings(spark, tables_dir):
     runs = jobs.model_log(spark, tables_dir)
-    jobs.model_log(spark, tables_dir)
-    rows = fm.read_runs(spark).collect()
-    assert len({r.run_id for r in rows}) == len(rows) >= 2
-    latest = max(rows, key=lambda r: r.logged_at)
-    reloaded = fm.load_model(latest.model_path)
-    test = jobs.model_frame(spark, tables_dir).where(F.col("split") == "test")
-    again = fm.load_model(latest.model_path)
-    a = fm.predict(reloaded, test).select(*fm.KEY, "prediction", "probability")
-    b = fm.predict(again, test).select(*fm.KEY, "prediction", "probability")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert runs.columns == ["run_id", "model_path", "features", "label", "num_trees", "accuracy"]
+    rows = runs.collect()
+    assert len({r.run_id for r in rows}) == len(rows) >= 1
+    assert {r.num_trees for r in rows} == {jobs.NUM_TREES}
+
+
+def test_forest_does_not_depend_on_partitions_and_knows_three_classes(spark):
+    # made-up readings without a critical fault
+    rows = [(f"f{i}", i, 60.0 + i % 40, 50.0 + i % 23, 5.0 + i % 7, int(i % 40 > 25)) for i in range(600)]
+    df = spark.createDataFrame(rows, "source_file string, record_no int, temperature double, vibration double, power_draw double, fault_code int")
+    forests = [fm.train_forest(df.repartition(n)).stages[-1].toDebugString.split("\n", 1)[1] for n in (1, 7)]
+    assert forests[0] == forests[1]
+    assert {len(r.probability) for r in fm.predict(fm.train_forest(df), df).collect()} == {3}
 
 
 def test_scoring_and_scored_heatmap(spark, tables_dir):
@@ -158,20 +171,10 @@ def test_assemble_features_matches_reference_sql(spark, tables_dir):
     assert_same_rows(jobs.assemble_features(spark, tables_dir), tables_dir, jobs.ASSEMBLE_FEATURES_SQL)
 
 
-def test_score_table_equals_scoring_job(spark, tables_dir):
-    from fleetlake.plans.layer_jobs import silver_telemetry
-
-    silver_telemetry(spark, tables_dir)
-    _, model = jobs.saved_model(spark, tables_dir)
-    scored = fm.score_table(spark, model, "telemetry_silver", "telemetry_scored_copy")
-    expected = jobs.score_telemetry_gold(spark, tables_dir)
-    assert scored.columns == expected.columns
-    assert scored.exceptAll(expected).count() == 0 and expected.exceptAll(scored).count() == 0
-
-
-def test_drift_report_covers_every_dated_model_row(spark, tables_dir):
+def test_drift_report_covers_every_dated_held_out_row(spark, tables_dir):
     drift = jobs.fault_model_drift(spark, tables_dir).collect()
-    dated = jobs.model_frame(spark, tables_dir).where(F.col("source_file").contains("landing/")).count()
+    held_out = jobs.model_frame(spark, tables_dir).where(F.col("split") == "test")
+    dated = held_out.where(F.col("source_file").contains("landing/")).count()
     assert sum(r.n_rows for r in drift) == dated
     for r in drift:
         assert 0.0 <= r.accuracy <= 1.0

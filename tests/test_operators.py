@@ -268,10 +268,3 @@ def test_maintenance_gaps_match_brute_force_with_a_hot_unit(spark):
             assert r.max_gap_hours == pytest.approx(want_gap, abs=1e-9)
         codes = [c for u, t, c in rows if u == unit and t == times[-1] and c is not None]
         assert r.last_fault_code == (max(codes) if codes else None)
-
-
-def test_row_counts_operator_reports_empty_domains(spark):
-    a = spark.createDataFrame([(1,), (1,)], "x int")
-    empty = spark.createDataFrame([], "x int")
-    out = {r.domain: r.n_rows for r in indicators.row_counts({"a": a, "b": empty}).collect()}
-    assert out == {"a": 2, "b": 0}

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.layers import to_silver
 from fleetlake.schemas import MAINTENANCE, TELEMETRY
+from fleetlake.sources.ingest import expire_bronze
 from fleetlake.sources.landing import LANDING_ROOT_KEY, read_json, read_landing, read_landing_files
+from fleetlake.sources.tables import read_table, write_table
 from fleetlake.streaming import pipelines
 
 # All file contents below are made up for the tests.
@@ -206,3 +209,45 @@ def test_bronze_retention_drops_whole_days_and_keeps_undated_rows(spark):
     assert {tuple(r) for r in kept.collect()} == want
     again = expire_bronze(spark, "retention_probe", dt.date(2026, 3, 16), 7)
     assert {tuple(r) for r in again.collect()} == want
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    write_table(spark.createDataFrame([(1,), (2,)], "x int"), "replace_probe")
+    broken = spark.range(4).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(broken, "replace_probe")
+    assert sorted(r.x for r in read_table(spark, "replace_probe").collect()) == [1, 2]
+    write_table(spark.createDataFrame([(3,)], "x int"), "replace_probe")
+    write_table(spark.createDataFrame([(4,)], "x int"), "replace_probe", mode="append")
+    assert sorted(r.x for r in read_table(spark, "replace_probe").collect()) == [3, 4]
+
+
+def test_expired_day_stays_gone_when_a_late_row_arrives(spark):
+    schema = "source_file string, record_no int, landing_date date"
+    old, new = dt.date(2026, 3, 1), dt.date(2026, 3, 14)
+    rows = [("a", 0, old), ("a", 1, old), ("b", 0, new)]
+    write_table(spark.createDataFrame(rows, schema), "late_probe", partition_by=("landing_date",))
+    assert expire_bronze(spark, "late_probe", dt.date(2026, 3, 16), 7).count() == 1
+    write_table(spark.createDataFrame([("late", 0, old)], schema), "late_probe", partition_by=("landing_date",), mode="append")
+    assert {r.source_file for r in read_table(spark, "late_probe").collect()} == {"b", "late"}
+
+
+def test_landing_files_may_hold_arrays(spark, tmp_path):
+    folder = tmp_path / "landing/2026/03/05/telemetry"
+    folder.mkdir(parents=True)
+    # made-up readings in every framing, one of them malformed
+    records = [f'{{"temperature": {i}.5}}' for i in range(3)]
+    (folder / "one line.json").write_text("[" + ", ".join(records) + "]")
+    (folder / "lines.json").write_text("\n".join([*records, "{oops"]))
+    (folder / "array.json").write_text("[\n" + ",\n".join(records) + "\n]\n")
+    stream = read_landing_files(spark, str(tmp_path), TELEMETRY, stream=True)
+    query = stream.writeStream.format("memory").queryName("framings").trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state")).start()
+    query.awaitTermination()
+    for found in (read_landing_files(spark, str(tmp_path), TELEMETRY), spark.table("framings")):
+        got = {}
+        for r in found.collect():
+            got.setdefault(r.source_file.rsplit("/", 1)[1], []).append((r.record_no, r.temperature, r._corrupt_record))
+        whole = [(0, 0.5, None), (1, 1.5, None), (2, 2.5, None)]
+        assert {name: sorted(rows) for name, rows in got.items()} == {
+            "one line.json": whole, "array.json": whole, "lines.json": [*whole, (3, None, "{oops")]
+        }
