@@ -18,6 +18,7 @@ LANDED_TABLES = (
     "energy_prices",
     "plan_documents",
     "bronze_file_log",
+    "route_changes",
 )
 
 
