@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import new_run_folder, use_jit_sized_codegen, use_utc
+from fleetlake.config import use_jit_sized_codegen, use_utc
 from fleetlake.functions.labels import CRITICAL_LIMITS, fault_label
 from fleetlake.functions.paths import landing_date
 from fleetlake.ml import model as fm
@@ -173,9 +173,10 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fm.importances(spark, model, FEATURES)
 
 
-def forest_critical_scorer(spark: SparkSession, model: PipelineModel) -> shapley.TreeScorer:
-    folder = new_run_folder(spark, "forest")
-    model.stages[-1].write().save(folder)
+def forest_critical_scorer(spark: SparkSession, model_path: str, model: PipelineModel) -> shapley.TreeScorer:
+    """The forest's critical-fault probability, from the tree nodes in the saved model's own folder."""
+    last = len(model.stages) - 1
+    folder = f"{model_path}/stages/{last}_{model.stages[last].uid}"
     return shapley.forest_scorer(spark, folder, FEATURES, CRITICAL_CLASS)
 
 
@@ -183,10 +184,10 @@ def explain_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Shapley contributions to each test row's predicted critical-fault probability."""
     use_utc(spark)
     use_jit_sized_codegen(spark)
-    _, model = saved_model(spark, tables_dir)
+    path, model = saved_model(spark, tables_dir)
     frame = model_frame(spark, tables_dir)
     test = frame.where(F.col("split") == "test")
-    return shapley.explain(test, forest_critical_scorer(spark, model), background(frame), fm.KEY)
+    return shapley.explain(test, forest_critical_scorer(spark, path, model), background(frame), fm.KEY)
 
 
 def model_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.sources.staging import staged
 
 
 def _keep_version(records: DataFrame, which: str, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +32,9 @@ def _keep_version(records: DataFrame, which: str, keys: Sequence[str]) -> DataFr
     rewritten = per_path.where(F.col("_first") != F.col("_latest")).select(
         *[F.col(k).alias(f"_rewritten_{k}") for k in keys], F.col(which).alias("_keep_modified")
     )
-    rewritten = broadcast_if_small(rewritten)
+    if not records.isStreaming:
+        # Listed once; sizing and joining it then read the short list, not the records.
+        rewritten = broadcast_if_small(staged(rewritten, "rewritten-paths"))
     cond = reduce(lambda a, b: a & b, [records[k] == rewritten[f"_rewritten_{k}"] for k in keys])
     joined = records.join(rewritten, cond, "left")
     kept = joined.where(

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import new_run_folder
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.landing import with_lineage
+from fleetlake.sources.staging import staged
 from fleetlake.sources.tables import qualified, read_table, write_table
 
 FILE_LOG_TABLE = "bronze_file_log"
@@ -42,30 +42,24 @@ def new_file_records(incoming: DataFrame, file_log: DataFrame) -> DataFrame:
     return with_lineage(incoming.join(new_paths, cond, "left_semi"))
 
 
-def _not_in_bronze(spark: SparkSession, staged: DataFrame, bronze_table: str) -> DataFrame:
-    """Staged rows whose path bronze does not hold yet.
+def _not_in_bronze(spark: SparkSession, rows: DataFrame, bronze_table: str) -> DataFrame:
+    """Rows whose path bronze does not hold yet.
 
     Bronze is partitioned by landing date, and a path's landing date comes
-    from the path itself, so only the landing days of the staged paths are
+    from the path itself, so only the landing days of the rows' paths are
     scanned (one small list per batch, read on the driver).
     """
     name = qualified(spark, bronze_table)
     if not spark.catalog.tableExists(name):
-        return staged
-    days = [r[0] for r in staged.select("landing_date").distinct().collect()]
+        return added
+    days = [r[0] for r in rows.select("landing_date").distinct().collect()]
     dated = [d for d in days if d is not None]
     in_days = F.col("landing_date").isin(dated) if dated else F.lit(False)
     if len(dated) < len(days):
         in_days = in_days | F.col("landing_date").isNull()
     held = read_table(spark, bronze_table).where(in_days).select(F.col("source_file").alias("_held_file")).distinct()
     held = broadcast_if_small(held)
-    return staged.join(held, staged["source_file"] == held["_held_file"], "left_anti")
-
-
-def _staged(df: DataFrame) -> DataFrame:
-    path = new_run_folder(df.sparkSession, "ingest")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows.join(held, rows["source_file"] == held["_held_file"], "left_anti")
 
 
 def append_new_files(
@@ -85,10 +79,10 @@ def append_new_files(
     failure between the two appends - are neither appended nor returned.
     """
     log = read_table(spark, log_table)
-    unseen = _staged(new_file_records(incoming, log))
-    staged = _staged(_not_in_bronze(spark, unseen, bronze_table))
-    write_table(staged, bronze_table, partition_by=("landing_date",), mode="append")
-    files = staged.groupBy("source_file", "file_modified").agg(F.count(F.lit(1)).alias("n_rows"))
+    unseen = staged(new_file_records(incoming, log), "ingest")
+    added = staged(_not_in_bronze(spark, unseen, bronze_table), "ingest")
+    write_table(added, bronze_table, partition_by=("landing_date",), mode="append")
+    files = added.groupBy("source_file", "file_modified").agg(F.count(F.lit(1)).alias("n_rows"))
     entries = files.select(
         "source_file",
         F.lit(domain).alias("domain"),
@@ -97,7 +91,7 @@ def append_new_files(
         F.col("n_rows").cast("long").alias("n_rows"),
     )
     write_table(entries, log_table, mode="append")
-    return staged
+    return added
 
 
 def expire_bronze(

@@ -1,18 +1,16 @@
 """Writing landing files and exports.
 
 Landing producers name their files ``<domain>_HH-MM-SS[_i].json`` inside a
-dated domain folder, which Spark's own file writers cannot do (they name
-parts ``part-…``).  The writers below therefore let Spark build each line as
-a JVM-side ``to_json`` and hand each task's lines to a small per-partition
-writer that streams them into one named file: the data never passes through
-the driver, and each file is first written under a hidden in-progress name
-and committed by a rename, so a retried task never leaves a half file under
-the final name.
+dated domain folder, while Spark names its files ``part-...``.  The writers
+below let Spark write text files to a hidden folder beside the target and then
+rename them through Spark's own file system, so they work on every store that
+Spark reaches, and a failed job leaves no visible file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -31,74 +29,48 @@ def json_line(columns: Sequence[str]) -> Column:
     )
 
 
-def _filesystem(folder: str):
-    import pyarrow.fs as pafs
-
-    if "://" in folder:
-        return pafs.FileSystem.from_uri(folder)
-    return pafs.LocalFileSystem(), folder.removeprefix("file:")
-
-
-def _existing_names(folder: str) -> set[str]:
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(folder)
-    info = fs.get_file_info(base)
-    if info.type == pafs.FileType.NotFound:
-        return set()
-    return {i.base_name for i in fs.get_file_info(pafs.FileSelector(base))}
-
-
-def _file_writer(folder: str, stem: str, suffix: str, as_array: bool):
-    """Per-partition writer of the ``line`` column into ``<stem>_<partition><suffix>``."""
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part = ctx.partitionId()
-        fs, base = _filesystem(folder)
-        name = f"{stem}_{part}{suffix}"
-        staging = f"{base}/.{name}.{ctx.attemptNumber()}.inprogress"
-        out = None
-        n = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if out is None:
-                fs.create_dir(base, recursive=True)
-                out = fs.open_output_stream(staging)
-                if as_array:
-                    out.write(b"[\n")
-            sep = ",\n" if as_array else "\n"
-            text = sep.join(pdf["line"].tolist())
-            if as_array and n:
-                text = ",\n" + text
-            elif not as_array:
-                text += "\n"
-            out.write(text.encode("utf-8"))
-            n += len(pdf)
-        if out is None:
-            return
-        if as_array:
-            out.write(b"\n]\n")
-        out.close()
-        fs.move(staging, f"{base}/{name}")
-        yield pd.DataFrame({"file_path": [f"{folder.rstrip('/')}/{name}"], "n_records": [n]})
-
-    return write
+def _file_system(spark: SparkSession, folder: str):
+    """Spark's file system for ``folder``, and the path class that goes with it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return path(folder).getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _write_named_files(lines: DataFrame, folder: str, stem: str, suffix: str, as_array: bool) -> DataFrame:
-    written = lines.mapInPandas(_file_writer(folder, stem, suffix, as_array), WRITE_RESULT_SCHEMA)
-    # Run the writes now.  The result has one row per written file (at most
-    # one per partition), so bringing it to the driver is cheap.
-    rows = written.collect()
-    return lines.sparkSession.createDataFrame(rows, WRITE_RESULT_SCHEMA)
+def _existing_names(spark: SparkSession, folder: str) -> set[str]:
+    fs, path = _file_system(spark, folder)
+    return {f.getPath().getName() for f in fs.listStatus(path(folder))} if fs.exists(path(folder)) else set()
+
 
+def _as_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's lines as the lines of one JSON array; no lines give no array."""
+    held = None
+    for batch in batches:
+        if len(batch):
+            lines = batch["line"].tolist()
+            before = ["["] if held is None else [held + ","]
+            yield pd.DataFrame({"line": [*before, *[line + "," for line in lines[:-1]]]})
+            held = lines[-1]
+    if held is not None:
+        yield pd.DataFrame({"line": [held, "]"]})
 
-def _free_stem(folder: str, domain: str, now: dt.datetime) -> str:
-    taken = _existing_names(folder)
+
+def _write_named_files(lines: DataFrame, folder: str, stem: str, suffix: str, as_array: bool) -> DataFrame:
+    spark = lines.sparkSession
+    hidden = f"{folder.rstrip('/')}/.{stem}-{uuid.uuid4().hex}"
+    (lines.mapInPandas(_as_array, "line string") if as_array else lines).write.text(hidden)
+    counts = spark.read.text(hidden).groupBy(F.col("_metadata.file_name").alias("name")).count().orderBy("name")
+    fs, path = _file_system(spark, folder)
+    written = []
+    for i, row in enumerate(counts.collect()):  # one row per file
+        target = f"{folder.rstrip('/')}/{stem}_{i}{suffix}"
+        if not fs.rename(path(f"{hidden}/{row['name']}"), path(target)):
+            raise OSError(f"{target} could not be written")
+        written.append((target, row["count"] - 2 * as_array))
+    fs.delete(path(hidden), True)  # made above; holds only markers now
+    return spark.createDataFrame(written, WRITE_RESULT_SCHEMA)
+
+
+def _free_stem(spark: SparkSession, folder: str, domain: str, now: dt.datetime) -> str:
+    taken = _existing_names(spark, folder)
     while True:
         stem = f"{domain}_{now:%H-%M-%S}"
         if not any(n.startswith(stem) for n in taken):
@@ -121,7 +93,7 @@ def write_landing(
     existing files.  Returns the written files and their record counts.
     """
     folder = f"{root.rstrip('/')}/landing/{day:%Y/%m/%d}/{domain}"
-    stem = _free_stem(folder, domain, now or dt.datetime.now(dt.timezone.utc))
+    stem = _free_stem(df.sparkSession, folder, domain, now or dt.datetime.now(dt.timezone.utc))
     lines = df.select(json_line(df.columns).alias("line"))
     if files:
         lines = lines.repartition(files)
@@ -137,7 +109,7 @@ def write_json_arrays(df: DataFrame, folder: str, buckets: int, stem: str = "bat
     no file.  Size ``buckets`` with the input.  Files already in ``folder``
     are never replaced: a stem that is in use is refused.
     """
-    if any(n.startswith(f"{stem}_") for n in _existing_names(folder)):
+    if any(n.startswith(f"{stem}_") for n in _existing_names(df.sparkSession, folder)):
         raise FileExistsError(f"{folder} already holds files named {stem}_*")
     lines = df.select(json_line(df.columns).alias("line")).repartition(buckets)
     return _write_named_files(lines, folder, stem, ".json", as_array=True)

@@ -57,6 +57,8 @@ def write_table(
     exists = spark.catalog.tableExists(target)
     version = uuid.uuid4().hex
     written = target if mode == "append" else qualified(spark, f"{name}_{version}")
+    if partition_by:  # else every task writes a small file for every partition it has rows of
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
