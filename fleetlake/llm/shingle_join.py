@@ -23,7 +23,7 @@ blocks, whatever the size of a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +32,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.components import components
 from fleetlake.llm.shingles import shingle_sets
-from fleetlake.sources.staging import staged
 from fleetlake.llm.token_ids import text_slices
 from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.sources.staging import staged
 
-#: Bits of a set's bitmap.
-BITS = 4_096
+#: Bits of a bitmap per shingle, and of the smallest bitmap.
+BITS_PER_SHINGLE, LEAST_BITS = 4, 1_024
+#: Bytes of bitmaps compared at a time.
+COMPARED_BYTES = 8_000_000
 #: Sets of a leaf, children of a node.
 LEAF, FANOUT = 16, 4
 #: Sets of a block of a large group.
@@ -82,9 +84,7 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
             found, ids, bits, first = shingle_sets(texts, words), [], [], []
             for s in found:
                 ids.append(int.from_bytes(_digest(s), "little", signed=True) if len(s) else None)
-                bitmap = np.zeros(BITS, np.uint8)
-                bitmap[(s & _U(BITS - 1)).astype(np.int64)] = 1
-                bits.append(np.packbits(bitmap).tobytes())
+                bits.append(bitmap(s))
                 order = np.argsort(late[(s >> _U(44)).astype(np.int64)], kind="stable")
                 first.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64))
             ends = np.cumsum([0, *(len(f) for f in first)])
@@ -109,41 +109,62 @@ def _digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_64_digest(shingles.tobytes())
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle, by the low bits of its hash; a power of two of them, as the set's size asks."""
+    width = max(LEAST_BITS, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(shingles & _U(width - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
 class SignatureTree:
-    """Sets in order of size, under nodes with OR-combined bitmaps and size ranges."""
+    """Sets in order of size, under nodes with OR-combined bitmaps and size ranges.
 
-    def __init__(self, sizes: np.ndarray, bits: np.ndarray, percent: int):
-        self.sizes, self.bits, self.percent = sizes, bits, percent
-        self.spare = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)  # shingles that share a bit with another
-        starts = np.arange(0, len(sizes), LEAF)
-        self.levels = [self._summary(starts, bits, sizes, sizes, self.spare)]
+    Narrow bitmaps are repeated up to the width of the widest: a shingle in
+    both sets still has its bit in both, as often as the wider of the two is
+    repeated.
+    """
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[bytes], percent: int):
+        width = max(map(len, bitmaps))
+        bits = np.frombuffer(b"".join(b * (width // len(b)) for b in bitmaps), _U).reshape(len(bitmaps), -1)
+        self.sizes, self.percent = sizes, percent
+        own = np.array([int.from_bytes(b, "little").bit_count() for b in bitmaps])
+        spare = sizes - own  # shingles that share a bit with another
+        self.sets = bits, sizes, sizes, spare, np.array([width // len(b) for b in bitmaps])
+        self.levels = [self._summary(LEAF, *self.sets)]
         while len(self.levels[-1][1]) > 1:
-            bits, low, high, spare = self.levels[-1]
-            self.levels.append(self._summary(np.arange(0, len(low), FANOUT), bits, low, high, spare))
+            self.levels.append(self._summary(FANOUT, *self.levels[-1]))
 
     @staticmethod
-    def _summary(starts, bits, low, high, spare) -> tuple[np.ndarray, ...]:
+    def _summary(children: int, bits, low, high, spare, repeats) -> tuple[np.ndarray, ...]:
+        starts = np.arange(0, len(low), children)
         return (
             np.bitwise_or.reduceat(bits, starts, axis=0),
             np.minimum.reduceat(low, starts),
             np.maximum.reduceat(high, starts),
             np.maximum.reduceat(spare, starts),
+            np.minimum.reduceat(repeats, starts),
         )
 
-    def possible(self, a, b) -> np.ndarray:
-        """Whether sets of these bitmaps, least and greatest sizes and spare shingles can overlap enough."""
-        (bits_a, low_a, high_a, spare_a), (bits_b, low_b, high_b, spare_b) = a, b
-        most = np.bitwise_count(bits_a & bits_b).sum(axis=-1, dtype=np.int64) + np.minimum(spare_a, spare_b)
-        most = np.minimum(most, np.minimum(high_a, high_b))
-        return (100 + self.percent) * most >= self.percent * (low_a + low_b)
+    def _possible_pairs(self, nodes: tuple[np.ndarray, ...], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of nodes that can hold sets with enough overlap, judged by sizes and then by bitmaps."""
+        bits, low, high, spare, repeats = nodes
+        near = 100 * np.minimum(high[a], high[b]) >= self.percent * np.maximum(low[a], low[b])
+        a, b = a[near], b[near]
+        step = max(1, COMPARED_BYTES // (8 * bits.shape[1]))
+        most = [np.bitwise_count(bits[a[i : i + step]] & bits[b[i : i + step]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), step)]
+        most = np.concatenate([np.zeros(0, np.int64), *most]) // np.minimum(repeats[a], repeats[b]) + np.minimum(spare[a], spare[b])
+        most = np.minimum(most, np.minimum(high[a], high[b]))
+        keep = (100 + self.percent) * most >= self.percent * (low[a] + low[b])
+        return a[keep], b[keep]
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Possible partners, leaf pair by leaf pair, from a traversal of the tree against itself."""
         a = b = np.zeros(1, np.int64)
         for level in range(len(self.levels) - 1, -1, -1):
             nodes = self.levels[level]
-            keep = np.concatenate([self.possible([x[p] for x in nodes], [x[q] for x in nodes]) for p, q in _chunks(a, b)])
-            a, b = a[keep], b[keep]
+            a, b = self._possible_pairs(nodes, a, b)
             if level:
                 below = len(self.levels[level - 1][1])
                 child = np.arange(FANOUT)
@@ -151,18 +172,11 @@ class SignatureTree:
                 inside = (a <= b) & (b < below)
                 a, b = a[inside], b[inside]
         leaf = np.arange(LEAF)
-        for p, q in _chunks(a, b, 256):
+        for at in range(0, len(a), 256):
+            p, q = a[at : at + 256], b[at : at + 256]
             i, j = np.broadcast_arrays((p[:, None] * LEAF + leaf)[:, :, None], (q[:, None] * LEAF + leaf)[:, None, :])
             inside = (i < j) & (j < len(self.sizes))
-            i, j = i[inside], j[inside]
-            one = self.bits, self.sizes, self.sizes, self.spare
-            keep = self.possible([x[i] for x in one], [x[j] for x in one])
-            yield i[keep], j[keep]
-
-
-def _chunks(a: np.ndarray, b: np.ndarray, size: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for at in range(0, len(a), size):
-        yield a[at : at + size], b[at : at + size]
+            yield self._possible_pairs(self.sets, i[inside], j[inside])
 
 
 def partnered(tree: SignatureTree) -> np.ndarray:
@@ -196,15 +210,6 @@ def connect(tree: SignatureTree, shingles: list[np.ndarray]) -> list[tuple[int,
     return links
 
 
-def _by_group(groups: DataFrame, judge: Callable[[SignatureTree, pa.Table], pa.Table], schema: str, percent: int) -> DataFrame:
-    def traverse(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n", "ascending"), ("set", "ascending")])
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), _U).reshape(-1, BITS // 64)
-        return judge(SignatureTree(table["n"].to_numpy(), bits, percent), table)
-
-    return groups.groupBy("leader", "part").applyInArrow(traverse, schema)
-
-
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -215,7 +220,8 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     """
     described = describe(docs, key, text, words, percent)
     sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits")), "distinct-sets")
-    routed = described.where("set is not null").select(F.explode("first").alias("shingle"), "set")
+    # Dealt out by shingle once, for both the leaders and their members.
+    routed = described.where("set is not null").select(F.explode("first").alias("shingle"), "set").repartition("shingle")
     leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
     members = staged(routed.join(leaders, "shingle").select("leader", "set").distinct(), "set-groups")
 
@@ -229,13 +235,14 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
         .select("leader", "set", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
         .withColumn("part", F.concat_ws("-", "part.i", "part.j"))
     )
-    possible = _by_group(
-        dealt.join(sets.select("set", "n", "bits"), "set"),
-        lambda tree, table: table.select(["leader", "part", "set", "n", "bits"]).filter(pa.array(partnered(tree))),
-        "leader long, part string, set long, n long, bits binary",
-        percent,
-    )
-    possible = staged(possible, "possible-links")
+
+    def prune(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("n", "ascending"), ("set", "ascending")])
+        tree = SignatureTree(table["n"].to_numpy(), table["bits"].to_pylist(), percent)
+        return table.select(["leader", "part", "set"]).filter(pa.array(partnered(tree)))
+
+    groups = dealt.join(sets.select("set", "n", "bits"), "set").groupBy("leader", "part")
+    possible = staged(groups.applyInArrow(prune, "leader long, part string, set long"), "possible-links")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -247,12 +254,16 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     fetched = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "key")
     full = fetched.select("set", "text").mapInArrow(fetch, "set long, shingles binary").dropDuplicates(["set"])
 
-    def check(tree: SignatureTree, table: pa.Table) -> pa.Table:
-        names = table["set"].to_pylist()
-        links = connect(tree, [np.frombuffer(s, _U) for s in table["shingles"].to_pylist()])
-        return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()), "b": pa.array([names[j] for _, j in links], pa.int64())})
+    def check(table: pa.Table) -> pa.Table:
+        names = table["set"].to_numpy()
+        shingles = [np.frombuffer(s, _U) for s in table["shingles"].to_pylist()]
+        order = sorted(range(len(names)), key=lambda i: (len(shingles[i]), names[i]))
+        names, shingles = names[order], [shingles[i] for i in order]
+        links = connect(SignatureTree(np.array([len(s) for s in shingles]), [bitmap(s) for s in shingles], percent), shingles)
+        return pa.table({side: pa.array([names[link[i]] for link in links], pa.int64()) for i, side in enumerate("ab")})
 
-    found = components(_by_group(possible.join(full, "set"), check, "a long, b long", percent))
+    links = possible.join(full, "set").groupBy("leader", "part").applyInArrow(check, "a long, b long")
+    found = components(links)
     named = described.select("key", "n", "set").join(found.withColumnRenamed("vertex", "set"), "set", "left")
     named = named.withColumn("component", F.coalesce("component", "set"))
     least = named.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
