@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from fleetlake.sources.staging import staged
 
 #: Vectors of a tree, queries of a block, entries of a page.
-TREE, BLOCK, PAGE = 20_000, 2_000, 64
+TREE, BLOCK, PAGE = 20_000, 2_000, 256
 #: Distances are rounded; squared ones differ by at least 2 between two scores.
 SLACK = 1e-3
 
@@ -36,6 +36,7 @@ class Page(NamedTuple):
     """Entries around one pivot: points of a leaf, or the pivots of further pages."""
 
     points: np.ndarray  # a row per entry
+    norms: np.ndarray  # their squared lengths
     to_pivot: np.ndarray  # distances
     radius: np.ndarray  # 0 in a leaf
     below: np.ndarray  # row numbers in a leaf, else pages
@@ -50,7 +51,7 @@ class MTree:
     def _build(self, points: np.ndarray, rows: np.ndarray, pivot: np.ndarray, rng: np.random.Generator) -> int:
         own = points[rows]
         if len(rows) <= PAGE:
-            page = Page(own, np.linalg.norm(own - pivot, axis=1), np.zeros(len(rows)), rows, True)
+            page = Page(own, (own**2).sum(axis=1), np.linalg.norm(own - pivot, axis=1), np.zeros(len(rows)), rows, True)
         else:
             pivots = own[rng.choice(len(rows), min(PAGE, -(-len(rows) // PAGE) + 1), replace=False)]
             distance = np.sqrt(np.maximum((own**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * own @ pivots.T, 0))
@@ -60,28 +61,31 @@ class MTree:
             kept = np.unique(nearest)
             radius = np.array([np.linalg.norm(own[nearest == k] - pivots[k], axis=1).max() for k in kept])
             below = np.array([self._build(points, rows[nearest == k], pivots[k], rng) for k in kept])
-            page = Page(pivots[kept], np.linalg.norm(pivots[kept] - pivot, axis=1), radius, below, False)
+            page = Page(pivots[kept], (pivots[kept] ** 2).sum(axis=1), np.linalg.norm(pivots[kept] - pivot, axis=1), radius, below, False)
         self.pages.append(page)
         return len(self.pages) - 1
 
     def search(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that hold the ``k`` nearest points, and all others as near as the last of them."""
-        best: list[float] = []  # the least distances so far, up to k
+        best = np.zeros(0)  # the least distances so far, up to k
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        limit = np.inf
+        limit, length = np.inf, float(query @ query)
         queue: list[tuple[float, int, float | None]] = [(0.0, self.root, None)]
         while queue and queue[0][0] <= limit:
             _, number, to_pivot = heapq.heappop(queue)
             page = self.pages[number]
-            near = np.arange(len(page.below))
-            if to_pivot is not None:
-                near = np.flatnonzero(np.abs(to_pivot - page.to_pivot) - page.radius <= limit)
-            distance = np.sqrt(((page.points[near] - query) ** 2).sum(axis=1))
+            # What the distances stored in the page rule out needs no distance of its own.
+            near = slice(None) if to_pivot is None else np.flatnonzero(np.abs(to_pivot - page.to_pivot) - page.radius <= limit)
+            if to_pivot is not None and 2 * len(near) > len(page.below):
+                near = slice(None)  # cheaper than to pick out most of a page
+            distance = np.sqrt(np.maximum(page.norms[near] + length - 2 * (page.points[near] @ query), 0))
             if page.leaf:
-                found.append((distance, page.below[near]))
-                best = heapq.nsmallest(k, best + distance.tolist())
-                if len(best) == k:
-                    limit = float(np.sqrt(best[-1] ** 2 + SLACK))
+                hit = distance <= limit
+                if hit.any():
+                    found.append((distance[hit], page.below[near][hit]))
+                    best = np.sort(np.append(best, distance[hit]))[:k]
+                    if len(best) == k:
+                        limit = float(np.sqrt(best[-1] ** 2 + SLACK))
                 continue
             for d, radius, below in zip(distance.tolist(), page.radius[near].tolist(), page.below[near].tolist(), strict=True):
                 if d - radius <= limit:
