@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.order import in_order, running_total
-from fleetlake.sources.staging import staged
 from fleetlake.llm.token_ids import text_slices, word_tokenizer
+from fleetlake.sources.staging import staged
 
 DIMENSIONS, BITS = 4, 15
 #: Buckets of the hashed token counts, and the seed of their projection.
@@ -78,9 +78,10 @@ def pack(
         tokenizer = word_tokenizer(tokenizer_file)
         directions = projection(max(len(tokenizer.starts_word), end_id + 1))
         end = np.array([end_id], "<u4").tobytes()
+        narrow = "<u2" if len(directions) <= 1 << 16 else "<u4"  # ids travel as short as the vocabulary allows
         for batch, texts in text_slices(batches):
-            coded = [ids + end for ids in tokenizer.encode(texts)]
-            documents = [np.frombuffer(ids, "<u4") for ids in coded]
+            documents = [np.frombuffer(ids + end, "<u4") for ids in tokenizer.encode(texts)]
+            coded = [ids.astype(narrow).tobytes() for ids in documents]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(curve_keys(documents, directions)), pa.array([len(d) for d in documents], pa.int64()), pa.array(coded, pa.binary())],
                 names=["row", "key", "curve", "n", "ids"],
@@ -98,7 +99,7 @@ def pack(
         for batch in batches:
             pieces = []
             for row, (before, n, ids) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
-                at = 0
+                ids, at = np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes(), 0
                 while at < n:
                     sequence, offset = divmod(before + at, length)
                     size = min(n - at, length - offset)

@@ -22,9 +22,9 @@ INNER_SPACE = re.compile(r"\s \s")
 #: Punctuation that always starts a new word after a letter or digit.
 TAIL = ".,;:!?%$&*#"
 #: Words remembered per process; beyond it the memory starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
 #: Characters sent to the library at once.
-MAX_BATCH_CHARS = 2_000_000
+MAX_BATCH_CHARS = 200_000
 
 _loaded: dict[str, "WordTokenizer"] = {}
 
@@ -49,7 +49,8 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # The fast form leaves out offsets, which nothing here needs.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: Sequence[str]) -> None:
         """Remember the ids of words that follow a space and hold none."""
@@ -70,23 +71,24 @@ class WordTokenizer:
             self.known.clear()
         split = [None if not t or INNER_SPACE.search(t) else t.split(" ") for t in texts]
         known = self.known
-        missing = {w for words in split if words for w in words[1:]}.difference(known)
-        cores, tails = {}, {}
+        heads = [words.pop(0) if words else "" for words in split]  # no space precedes a text's first word
+        missing = set().union(*filter(None, split)).difference(known)
+        cores = {}
         for word in missing:
             core = word.rstrip(TAIL)
-            if core and core != word and core[-1].isascii() and core[-1].isalnum():
+            if core != word and core and core[-1].isascii() and core[-1].isalnum():
                 cores[word] = core
-                tails[word[len(core) :]] = b""
-        plain = [w for w in {*missing.difference(cores), *cores.values()} if w not in known]
-        spaced = [w for w in plain if not w or w[0].isspace() or w[-1].isspace()]
-        self._learn([w for w in plain if w and not w[0].isspace() and not w[-1].isspace()])
+        plain = {*missing.difference(cores), *cores.values()}.difference(known)
+        spaced = {w for w in plain if not w or w != w.strip()}
+        self._learn(list(plain - spaced))
         known.update((w, self._ids(" " + w)) for w in spaced)
+        tails = {w[len(core) :]: b"" for w, core in cores.items()}
         for tail in tails:
             tails[tail] = self._ids(tail)
         known.update((w, known[core] + tails[w[len(core) :]]) for w, core in cores.items())
         return [
-            b"" if not text else self._ids(text) if words is None else self._ids(words[0]) + b"".join([known[w] for w in words[1:]])
-            for text, words in zip(texts, split, strict=True)
+            self._ids(text or "") if words is None else self._ids(head) + b"".join(map(known.__getitem__, words))
+            for text, head, words in zip(texts, heads, split, strict=True)
         ]
 
 
@@ -98,7 +100,7 @@ def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
 
 
 #: Characters encoded together, so that a batch of long texts stays small in memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
