@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import language_id, mixing, packing, secret_scan, shingle_join
 from fleetlake.llm.token_ids import default_tokenizer_file
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.staging import staged
 
 
@@ -24,8 +25,10 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    kept = shingle_join.link(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    ids = staged(shingle_join.link(docs), "components").where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
+    kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    # Texts are only moved to find repeated rows where there are any.
+    return kept if ids.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
