@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import components
@@ -223,7 +223,12 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     # Dealt out by shingle once, for both the leaders and their members.
     routed = described.where("set is not null").select(F.explode("first").alias("shingle"), "set").repartition("shingle")
     leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
-    members = staged(routed.join(leaders, "shingle").select("leader", "set").distinct(), "set-groups")
+    members = routed.join(leaders, "shingle").select("leader", "set").distinct()
+    # A set whose neighbours in order of size are too small or too large has no partner in its group.
+    by_size = Window.partitionBy("leader").orderBy("n", "set")
+    smaller, larger = 100 * F.lag("n").over(by_size) >= percent * F.col("n"), percent * F.lead("n").over(by_size) <= 100 * F.col("n")
+    sized = members.join(sets.select("set", "n"), "set").withColumn("near", F.coalesce(smaller, F.lit(False)) | F.coalesce(larger, F.lit(False)))
+    members = staged(sized.where("near").select("leader", "set"), "set-groups")
 
     # Blocks i and j of a group meet in part (i, j); a group of one block has the part (0, 0) alone.
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
