@@ -7,9 +7,11 @@ the path it was found in and the words around it.
 
 It learns from labelled findings.  Where none are given, findings that are
 clear by their surroundings serve: a value assigned to a credential's name is
-a secret, a number or a word in running text is not.  Each tree sees only some
-features at each split, so the forest also learns what secrets look like by
-themselves, and finds them without their names.
+a secret, a number or a word in running text is not.  Drawn keys of common
+forms, words and numbers join them, so it also works where a table names no
+secret.  The forest sees every labelled finding a second time without its
+surroundings: it must judge the value itself, and finds secrets without their
+names.
 
 Everything runs as Spark expressions and Spark's own forest.
 """
@@ -20,7 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
@@ -33,6 +35,8 @@ CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?k
 DICTIONARY_WORDS = 300
 #: Labelled findings of each kind that the forest is fitted on, at most.
 MAX_TRAINING_ROWS = 10_000
+#: Drawn examples of each kind that join findings labelled by their surroundings.
+EXAMPLES = 1_000
 FEATURES = ["length", "digits", "switches", "variety", "explained", "path", "assigned", "named"]
 REDACTED = "[secret]"
 
@@ -57,6 +61,11 @@ def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str =
     found = rows.select(
         "key", "source", "place", near.alias("near"), F.explode(F.regexp_extract_all(F.get("words", "place"), F.lit(CANDIDATE), F.lit(0))).alias("value")
     )
+    return measure(found, words).select("key", "place", "value", *FEATURES)
+
+
+def measure(found: DataFrame, words: list[str]) -> DataFrame:
+    """``found`` with the ``FEATURES`` of each ``value``, from the words ``near`` it and its ``source``."""
     known = "|".join(words) or "$"
     before = F.expr("left(near, greatest(locate(value, near) - 1, 0))")
 
@@ -64,9 +73,7 @@ def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str =
         return F.regexp_count("value", F.lit(pattern)) / F.length("value")
 
     return found.select(
-        "key",
-        "place",
-        "value",
+        "*",
         F.length("value").cast("double").alias("length"),
         share("[0-9]").alias("digits"),
         share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])").alias("switches"),
@@ -82,19 +89,40 @@ def clear_label() -> Column:
     """1 for a finding that is a secret by its surroundings, 0 for one that isn't, null where unclear."""
     named, assigned = F.col("named") == 1, F.col("assigned") == 1
     secret = named & assigned & (F.col("digits") > 0)
-    return F.when(secret, 1.0).when(~named & ~assigned & ((F.col("digits") == 1) | (F.col("digits") == 0)), 0.0)
-
-
-def train(labelled: DataFrame) -> PipelineModel | None:
+    plain = ~F.col("value").rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")  # words, numbers, or both with signs between them
+    return F.when(secret, 1.0).when(~named & ~assigned & plain, 0.0)
+
+
+def examples(spark: SparkSession, words: list[str]) -> DataFrame:
+    """``FEATURES`` and ``label`` of drawn keys of common forms (1), and of numbers and runs of ``words`` (0)."""
+    sha = F.sha2(F.col("id").cast("string"), 256)
+    signs = F.base64(F.unhex(sha))
+    plain = F.regexp_replace(signs, "[+/=]", "")
+    hashes = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(max(1, len(words)))).cast("int") for i in range(8)]
+    some = [F.get(F.array(*map(F.lit, words or ["word"])), h) for h in hashes]
+    number = F.abs(F.xxhash64("id")).cast("string")
+    keys = [F.left(sha, F.lit(32)), F.left(sha, F.lit(40)), sha, F.left(signs, F.lit(40)), F.left(F.upper(plain), F.lit(20)), F.concat(F.lit("key_"), F.left(plain, F.lit(36)))]
+    harmless = [number, F.concat(*some), F.concat_ws("-", *some), F.concat_ws("/", F.left(number, F.lit(4)), *some[:5])]
+    drawn = []
+    for label, forms in ((1.0, keys), (0.0, harmless)):
+        value = F.get(F.array(*forms), F.pmod("id", F.lit(len(forms))).cast("int"))
+        drawn.append(spark.range(0, EXAMPLES, 1, 1).select(F.col("id").cast("string").alias("source"), value.alias("value"), F.lit(label).alias("label")))
+    return measure(drawn[0].union(drawn[1]).withColumn("near", F.col("value")), words).select(*FEATURES, "label")
+
+
+def train(labelled: DataFrame, more: DataFrame | None = None) -> PipelineModel | None:
     """A forest fitted on ``labelled`` findings (column ``label``: 1 or 0, null rows are left out).
 
     At most ``MAX_TRAINING_ROWS`` of each label are used, drawn by the hash of
-    their value.  None if only one label occurs.
+    their value, once as they are and once as if they stood without a name,
+    and all of ``more``.  None if only one label occurs.
     """
     draw = F.xxhash64("value", "key", "place")
     columns = [*FEATURES, "label"]
     kinds = [labelled.where(F.col("label") == kind).orderBy(draw).limit(MAX_TRAINING_ROWS).select(columns) for kind in (0.0, 1.0)]
-    rows = kinds[0].union(kinds[1]).cache()
+    rows = kinds[0].union(kinds[1])
+    rows = rows.union(rows.withColumns({"assigned": F.lit(0.0), "named": F.lit(0.0)}))
+    rows = (rows if more is None else rows.union(more)).cache()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
@@ -109,15 +137,15 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
     """``key``, ``place``, ``value``, ``score`` and ``secret`` of every candidate.
 
     ``labelled`` holds findings (see ``findings``) with a ``label``; without
-    it, the clear ones among the table's own findings serve.  If they are all
-    of one kind, that label holds for the clear ones and the rest is no secret.
+    it, or if it has one label only, the clear ones among the table's own
+    findings and drawn ``examples`` serve.
     """
-    found = findings(docs, dictionary(docs, text), key, text, path).withColumn("label", clear_label())
-    model = train(found if labelled is None else labelled)
+    words = dictionary(docs, text)
+    found = findings(docs, words, key, text, path)
+    model = None if labelled is None else train(labelled)
     if model is None:
-        judged = found.withColumn("score", F.coalesce("label", F.lit(0.0)))
-    else:
-        judged = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+        model = train(found.withColumn("label", clear_label()), examples(docs.sparkSession, words))
+    judged = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return judged.select(F.col("key").alias(key), "place", "value", "score", (F.col("score") >= 0.5).alias("secret"))
 
 

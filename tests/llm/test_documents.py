@@ -245,3 +245,21 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert len(clean) == 301
     for i, text in enumerate(texts):
         assert clean[i] == (re.sub("[0-9a-f]{40}", secret_scan.REDACTED, text) if i % 3 == 0 else text)
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_secrets_are_found_without_names_or_labels(spark, named):
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    signs = letters + letters.lower() + "0123456789"
+    texts = [secret_row(rng, i) for i in range(300) if named or i % 3]
+    # Made-up keys in the forms of real ones, in running text.
+    bare = [f"{rng.getrandbits(160):040x}" for _ in range(20)]
+    bare += ["ghp_" + "".join(rng.choices(signs, k=36)) for _ in range(20)]
+    bare += ["AKIA" + "".join(rng.choices(letters + "234567", k=16)) for _ in range(20)]
+    harmless = ["winter-garden-letter-2024", "/river/stone/2024/05/morning", "1234567890123456"]
+    rows = [*texts, *(f"{sentence(rng, 'en', 8)} {value} end" for value in [*bare, *harmless])]
+    found = secret_scan.scan(spark.createDataFrame([row(i, t) for i, t in enumerate(rows)], SCHEMA)).collect()
+    secrets = {r.value for r in found if r.secret}
+    assert sum(value in secrets for value in bare) >= 58
+    assert not secrets & set(harmless)
