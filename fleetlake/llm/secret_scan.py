@@ -1,7 +1,7 @@
 """Secret scan: a random forest sorts real secrets from look-alikes.
 
-Every long run of token characters in a text is a candidate.  Most are order
-numbers, identifiers or just long words.  The forest judges a candidate by its
+Every long run of token characters in a text is a candidate, and so is every
+value assigned to a credential's name, however short.  Most are order numbers, identifiers or just long words.  The forest judges a candidate by its
 length, how its characters alternate, how much of it dictionary words explain,
 the path it was found in and the words around it.
 
@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
 
-#: Characters of a candidate, and how many there are at least.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: Characters of a candidate that needs no name, and how many there are at least.
+LEAST_LENGTH = 16
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
 #: Names that credentials are assigned to.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))|bearer)"
+#: Such a name up to the value assigned to it; a value, in quotes or up to the next space without closing punctuation.
+ASSIGNMENT = CREDENTIAL.replace("(", "(?:").replace("(?:?", "(?") + r"[^\s:=]*\s*[:=]+>?\s*[(\[]*"
+ASSIGNED = r"""("[^"\s]+|'[^'\s]+|`[^`\s]+|[^\s"'`](?:\S*[^\s"'`,;.)\]}])?)"""
 #: Frequent words that make up the dictionary.
 DICTIONARY_WORDS = 300
 #: Labelled findings of each kind that the forest is fitted on, at most.
@@ -54,18 +58,29 @@ def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str =
     A null or empty text has none.  A null path is a path of its own.
     """
     parts = F.split(F.col(text), r"\s+")
-    rows = docs.where(F.col(text).rlike(CANDIDATE)).select(F.col(key).alias("key"), F.col(path).alias("source"), parts.alias("words"))
-    long = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= 16)
-    rows = rows.select("*", F.explode(long).alias("place"))
+    rows = docs.where(F.col(text).rlike(f"{CANDIDATE}|{ASSIGNMENT}")).select(F.col(key).alias("key"), F.col(path).alias("source"), parts.alias("words"))
+
+    def worth_a_look(i: Column) -> Column:
+        word, last = F.get("words", i), F.coalesce(F.get("words", i - 1), F.lit(""))
+        return (F.length(word) >= LEAST_LENGTH) | word.contains(":") | word.contains("=") | F.right(last, F.lit(2)).rlike("[:=]>?$")
+
+    rows = rows.select("*", F.explode(F.filter(F.sequence(F.lit(0), F.size("words") - 1), worth_a_look)).alias("place"))
     near = F.concat_ws(" ", F.get("words", F.col("place") - 2), F.get("words", F.col("place") - 1), F.get("words", F.col("place")))
-    found = rows.select(
-        "key", "source", "place", near.alias("near"), F.explode(F.regexp_extract_all(F.get("words", "place"), F.lit(CANDIDATE), F.lit(0))).alias("value")
-    )
+    rows = rows.select("key", "source", "place", near.alias("near"), F.get("words", "place").alias("word"))
+    # Only values in the last of the near words: the others have places of their own.
+    given = F.regexp_extract_all("near", F.lit(rf"{ASSIGNMENT}(?>{ASSIGNED})(?=\S*$)"), F.lit(1))
+    given = F.transform(given, lambda v: F.regexp_replace(v, "^[\"'`]", ""))
+    rows = rows.withColumn("given", given)
+    found = rows.select("*", F.explode(F.array_union(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)), "given")).alias("value"))
+    found = found.withColumn("given", F.array_contains("given", F.col("value")))
     return measure(found, words).select("key", "place", "value", *FEATURES)
 
 
 def measure(found: DataFrame, words: list[str]) -> DataFrame:
-    """``found`` with the ``FEATURES`` of each ``value``, from the words ``near`` it and its ``source``."""
+    """``found`` with the ``FEATURES`` of each ``value``, from the words ``near`` it and its ``source``.
+
+    ``given`` tells values that are known to be assigned to a credential's name.
+    """
     known = "|".join(words) or "$"
     before = F.expr("left(near, greatest(locate(value, near) - 1, 0))")
 
@@ -80,17 +95,18 @@ def measure(found: DataFrame, words: list[str]) -> DataFrame:
         (F.size(F.array_distinct(F.split("value", ""))) / F.length("value")).alias("variety"),
         (1 - F.length(F.regexp_replace(F.lower("value"), known, "")) / F.length("value")).alias("explained"),
         F.pmod(F.xxhash64("source"), F.lit(32)).cast("double").alias("path"),
-        before.rlike(r"[=:]\s*[\"'`(\[]*$").cast("double").alias("assigned"),
-        before.rlike(CREDENTIAL).cast("double").alias("named"),
+        (F.col("given") | before.rlike(r"[=:]\s*[\"'`(\[]*$")).cast("double").alias("assigned"),
+        (F.col("given") | before.rlike(CREDENTIAL)).cast("double").alias("named"),
     )
 
 
 def clear_label() -> Column:
     """1 for a finding that is a secret by its surroundings, 0 for one that isn't, null where unclear."""
     named, assigned = F.col("named") == 1, F.col("assigned") == 1
-    secret = named & assigned & (F.col("digits") > 0)
+    secret = named & assigned & (F.col("digits") > 0) & ((F.col("digits") < 1) | (F.col("length") >= LEAST_LENGTH))
     plain = ~F.col("value").rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")  # words, numbers, or both with signs between them
-    return F.when(secret, 1.0).when(~named & ~assigned & plain, 0.0)
+    word = (F.col("explained") == 1) & (F.col("length") < LEAST_LENGTH)
+    return F.when(secret, 1.0).when(word | (~named & ~assigned & plain), 0.0)
 
 
 def examples(spark: SparkSession, words: list[str]) -> DataFrame:
@@ -107,7 +123,7 @@ def examples(spark: SparkSession, words: list[str]) -> DataFrame:
     for label, forms in ((1.0, keys), (0.0, harmless)):
         value = F.get(F.array(*forms), F.pmod("id", F.lit(len(forms))).cast("int"))
         drawn.append(spark.range(0, EXAMPLES, 1, 1).select(F.col("id").cast("string").alias("source"), value.alias("value"), F.lit(label).alias("label")))
-    return measure(drawn[0].union(drawn[1]).withColumn("near", F.col("value")), words).select(*FEATURES, "label")
+    return measure(drawn[0].union(drawn[1]).withColumns({"near": F.col("value"), "given": F.lit(False)}), words).select(*FEATURES, "label")
 
 
 def train(labelled: DataFrame, more: DataFrame | None = None) -> PipelineModel | None:
@@ -150,9 +166,22 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``found`` replaced by ``[secret]``; all rows and columns stay."""
+    """``docs`` with every secret in ``found`` replaced by ``[secret]``; all rows and columns stay.
+
+    A secret is replaced wherever its text has it.  Only short ones that could
+    be a usual word or number are left where they aren't assigned to a
+    credential's name.
+    """
     secrets = found.where("secret").groupBy(F.col(key).alias("__key")).agg(F.array_sort(F.collect_set("value")).alias("__secrets"))
     longest_first = F.reverse(F.array_sort(F.transform("__secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("value")))))
-    clean = F.aggregate(longest_first, F.col(text), lambda t, s: F.replace(t, s["value"], F.lit(REDACTED)))
+
+    def without(t: Column, secret: Column) -> Column:
+        value = secret["value"]
+        telling = (secret["n"] >= LEAST_LENGTH) | ((secret["n"] >= 6) & value.rlike("[0-9]") & value.rlike("[^0-9.,:/-]"))
+        quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        assigned = F.concat(F.lit(f"({ASSIGNMENT}[\"'`]?)"), quoted, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(telling, F.replace(t, value, F.lit(REDACTED))).otherwise(F.regexp_replace(t, assigned, F.lit(f"$1{REDACTED}")))
+
+    clean = F.aggregate(longest_first, F.col(text), without)
     joined = docs.join(broadcast_if_small(secrets), F.col(key) == F.col("__key"), "left")
     return joined.withColumn(text, F.when(F.col("__secrets").isNull(), F.col(text)).otherwise(clean)).select(docs.columns)

@@ -263,3 +263,23 @@ def test_secrets_are_found_without_names_or_labels(spark, named):
     secrets = {r.value for r in found if r.secret}
     assert sum(value in secrets for value in bare) >= 58
     assert not secrets & set(harmless)
+
+
+def test_short_passwords_are_found_and_redacted(spark):
+    rng = random.Random(6)
+    # Made-up passwords, each with the text around it.
+    given = [
+        ('password = "{}" and', "Winter2024!"), ("pwd: {} and", "Tr0ub4dor&3"), ("the password={}, and", "x9$k"), ("passwd='{}'", "a\\E7(b"),
+        ('{{"user":"bob","password":"{}","n":1}}', "S3cr.t!"), ("api_key:  {}.", "k4-k5?k6"),
+    ]
+    texts = [f"{sentence(rng, 'en', 8)} {around.format(value)} river 9" for around, value in given]
+    again = "password: Winter2024! river, then Winter2024! again"
+    rows = [*texts, again, *(secret_row(rng, i) for i in range(300)), "the author: river and the token of winter: 9"]
+    docs = spark.createDataFrame([row(i, t) for i, t in enumerate(rows)], SCHEMA)
+    found = secret_scan.scan(docs)
+    assert {(i, value) for i, (_, value) in enumerate(given)} <= {(r.doc_id, r.value) for r in found.where("secret").collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
+    for i, (_, value) in enumerate(given):
+        assert clean[i] == texts[i].replace(value, secret_scan.REDACTED)
+    assert clean[len(given)] == again.replace("Winter2024!", secret_scan.REDACTED)
+    assert clean[len(rows) - 1] == rows[-1]
