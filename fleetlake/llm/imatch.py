@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 #: The band: terms in at least and at most this share of the documents.
 RARE, COMMON = 1 / 200, 1 / 8
-#: Lexicon subsets that are hashed, each a random one of ``PARTS`` parts of the lexicon.  Small
+#: Random subsets that the whole lexicon is divided into: groups, and subsets of each.  Small
 #: subsets hold one or two of a text's terms, so an edit leaves many of them untouched.
-SUBSETS, PARTS = 48, 128
+GROUPS, GROUP_SUBSETS = 8, 16
 #: Rows sorted together to find each document's successor, and the most such buckets.
 BUCKET_ROWS, MAX_BUCKETS = 4_000, 4_096
 
@@ -50,15 +50,20 @@ def sign(rows: DataFrame, text: str, name: str, band: list[int]) -> DataFrame:
     subset's terms.  A text without any lexicon term has one hash, of all its
     terms, so equal texts always have equal fingerprints.
     """
-    members = ", ".join(str(term) for term in band if term % PARTS < SUBSETS) or "null"
+    members = ", ".join(str(term) for term in band) or "null"
     every, own = f"__{name}_terms", f"__{name}_own"
     rows = rows.withColumn(every, terms(F.col(text)))
     rows = rows.withColumn(own, F.expr(f"array_sort(filter(`{every}`, t -> t IN ({members})))"))
     nothing = F.xxhash64(F.array().cast("array<bigint>"))
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
-        lambda s: F.pmod(F.nullif(F.xxhash64(F.filter(own, lambda t: F.pmod(t, F.lit(PARTS)) == s)), nothing), F.lit(65_536)),
-    )
+
+    def subset_hash(group: Column, s: Column) -> Column:
+        members = F.filter(group, lambda t: F.pmod(F.shiftright(t, 32), F.lit(GROUP_SUBSETS)) == s)
+        return F.pmod(F.nullif(F.xxhash64(members), nothing), F.lit(65_536))
+
+    # Terms are dealt to groups first, so that each subset looks through its group only.
+    groups = F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.filter(own, lambda t: F.pmod(t, F.lit(GROUPS)) == g))
+    subsets = F.sequence(F.lit(0), F.lit(GROUP_SUBSETS - 1))
+    hashes = F.flatten(F.transform(groups, lambda group: F.transform(subsets, lambda s: subset_hash(group, s))))
     alone = F.array(F.xxhash64(F.array_sort(every)))
     return rows.withColumn(name, F.when(F.size(own) == 0, alone).otherwise(hashes)).drop(every, own)
 

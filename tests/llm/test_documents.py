@@ -221,6 +221,16 @@ def test_fingerprints_and_edited_texts(docs, rows):
         assert 0 <= got.near_edited <= 1 and 0 <= got.near_next <= 1
 
 
+def test_every_lexicon_term_counts_in_the_fingerprint(spark):
+    words = [f"term{i}" for i in range(60)]
+    texts = [" ".join(words), *(" ".join(w for w in words if w != left_out) for left_out in words), *words]
+    docs = spark.createDataFrame([row(i, t) for i, t in enumerate(texts)], SCHEMA)
+    band = [r.term for r in docs.where("doc_id = 0").select(F.explode(imatch.terms(F.col("text"))).alias("term")).collect()]
+    found = {r.doc_id: r.own for r in imatch.sign(docs, "text", "own", band).collect()}
+    assert all(found[i] != found[0] for i in range(1, 61))
+    assert all(len(found[i]) == len(found[0]) and any(h is not None for h in found[i]) for i in range(61, 121))
+
+
 def secret_row(rng, i):
     """A made-up credential or look-alike in running text."""
     words = sentence(rng, "en", 12)
