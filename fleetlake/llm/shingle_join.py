@@ -14,8 +14,9 @@ share; documents connected by links form a component.
    with itself from the root down; a pair of nodes is left out when the most
    that any two of its sets can overlap is too little.
 4. **Check.** Only sets with a possible partner are fetched in full, and the
-   same traversal then compares their shingles exactly, leaving out pairs that
-   are already connected.
+   same traversal then compares the shingles of every pair that is left.  A
+   pair that meets in several groups is compared in the first of them, so each
+   link is counted once.
 
 Large groups are dealt out by pairs of blocks, so no task holds more than two
 blocks, whatever the size of a group.
@@ -187,39 +188,61 @@ def partnered(tree: SignatureTree) -> np.ndarray:
     return found
 
 
-def connect(tree: SignatureTree, shingles: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all linked sets; pairs that earlier links connect are not compared."""
-    group, links = np.arange(len(shingles)), []
+def common(sets: list[np.ndarray], own: int, others: np.ndarray) -> np.ndarray:
+    """How many members the sorted set ``own`` shares with each of the ``others``."""
+    mine, counts = sets[own], np.zeros(len(others), np.int64)
+    if not len(mine):
+        return counts
+    step = max(1, COMPARED_BYTES // (8 * len(mine)))
+    for at in range(0, len(others), step):
+        theirs = [sets[o] for o in others[at : at + step]]
+        every, ends = np.concatenate(theirs), np.cumsum([0, *map(len, theirs)])
+        hits = np.cumsum(mine[np.minimum(np.searchsorted(mine, every), len(mine) - 1)] == every)
+        counts[at : at + step] = np.diff(np.concatenate([[0], hits])[ends])
+    return counts
+
+
+def connect(
+    tree: SignatureTree, shingles: list[np.ndarray], copies: np.ndarray, earlier: list[np.ndarray], blocks: np.ndarray | None
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all linked sets, and how many documents each set links to.
+
+    Every possible pair is compared, except those that meet elsewhere too: in
+    one of the ``earlier`` groups of both sets, or, where two ``blocks`` meet,
+    within their own block.
+    """
+    sizes = np.array([len(s) for s in shingles])
+    group, links, linked = np.arange(len(shingles)), [], np.zeros(len(shingles), np.int64)
     for i, j in tree.pairs():
+        if blocks is not None:
+            apart = blocks[i] != blocks[j]
+            i, j = i[apart], j[apart]
         order = np.argsort(i, kind="stable")
         i, j = i[order], j[order]
         bounds = np.flatnonzero(np.diff(i, prepend=-1, append=-1))
         for start, end in zip(bounds[:-1], bounds[1:], strict=True):
             own, others = i[start], j[start:end]
-            others = others[group[others] != group[own]]
-            if not len(others):
-                continue
-            sizes = np.array([len(shingles[o]) for o in others])
-            every, mine = np.concatenate([shingles[o] for o in others]), shingles[own]
-            hit = mine[np.minimum(np.searchsorted(mine, every), len(mine) - 1)] == every
-            overlap = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
-            for o in others[(100 + tree.percent) * overlap >= tree.percent * (sizes + len(mine))]:
+            others = others[common(earlier, own, others) == 0]
+            others = others[(100 + tree.percent) * common(shingles, own, others) >= tree.percent * (sizes[others] + sizes[own])]
+            linked[own] += copies[others].sum()
+            linked[others] += copies[own]
+            for o in others[group[others] != group[own]]:
                 if group[o] != group[own]:
                     links.append((int(own), int(o)))
                     group[group == group[o]] = group[own]
-    return links
+    return links, linked
 
 
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of every row.
+    """``key``, ``n_shingles``, ``component_id`` and ``links`` of every row.
 
     Documents link when their shingle sets' Jaccard similarity is at least
     ``percent`` hundredths; ``component_id`` is the smallest key that links
-    lead to.  A document without words is linked with nothing.  Repeated rows
+    lead to, ``links`` the number of other rows linked directly.  A document without words is linked with nothing.  Repeated rows
     have equal sets and are linked; ``key`` should not be null.
     """
     described = describe(docs, key, text, words, percent)
-    sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits")), "distinct-sets")
+    sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits"), F.count("*").alias("copies")), "distinct-sets")
     # Dealt out by shingle once, for both the leaders and their members.
     routed = described.where("set is not null").select(F.explode("first").alias("shingle"), "set").repartition("shingle")
     leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
@@ -237,17 +260,17 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
         members.join(blocks, "leader")
         .withColumn("own", own)
         .select("leader", "set", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("leader", "set", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
+        .select("leader", "set", "own", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
         .withColumn("part", F.concat_ws("-", "part.i", "part.j"))
     )
 
     def prune(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n", "ascending"), ("set", "ascending")])
         tree = SignatureTree(table["n"].to_numpy(), table["bits"].to_pylist(), percent)
-        return table.select(["leader", "part", "set"]).filter(pa.array(partnered(tree)))
+        return table.select(["leader", "part", "own", "set"]).filter(pa.array(partnered(tree)))
 
     groups = dealt.join(sets.select("set", "n", "bits"), "set").groupBy("leader", "part")
-    possible = staged(groups.applyInArrow(prune, "leader long, part string, set long"), "possible-links")
+    possible = staged(groups.applyInArrow(prune, "leader long, part string, own int, set long"), "possible-links")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -255,8 +278,9 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
                 [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())], names=["set", "shingles"]
             )
 
-    wanted = staged(possible.select("set").distinct().join(sets.select("set", "key"), "set"), "compared-sets")
-    fetched = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "key")
+    leaders = possible.groupBy("set").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+    wanted = staged(leaders.join(sets.select("set", "key", "copies"), "set"), "compared-sets")
+    fetched = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted.select("set", "key")), "key")
     full = fetched.select("set", "text").mapInArrow(fetch, "set long, shingles binary").dropDuplicates(["set"])
 
     def check(table: pa.Table) -> pa.Table:
@@ -264,14 +288,33 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
         shingles = [np.frombuffer(s, _U) for s in table["shingles"].to_pylist()]
         order = sorted(range(len(names)), key=lambda i: (len(shingles[i]), names[i]))
         names, shingles = names[order], [shingles[i] for i in order]
-        links = connect(SignatureTree(np.array([len(s) for s in shingles]), [bitmap(s) for s in shingles], percent), shingles)
-        return pa.table({side: pa.array([names[link[i]] for link in links], pa.int64()) for i, side in enumerate("ab")})
-
-    links = possible.join(full, "set").groupBy("leader", "part").applyInArrow(check, "a long, b long")
-    found = components(links)
-    named = described.select("key", "n", "set").join(found.withColumnRenamed("vertex", "set"), "set", "left")
+        copies, own = table["copies"].to_numpy()[order], table["own"].to_numpy()[order]
+        lists = table["earlier"].to_pylist()
+        earlier = [np.array(lists[i], np.int64) for i in order]
+        first, second = table["part"][0].as_py().split("-")
+        tree = SignatureTree(np.array([len(s) for s in shingles]), [bitmap(s) for s in shingles], percent)
+        links, linked = connect(tree, shingles, copies, earlier, None if first == second else own)
+        some = np.flatnonzero(linked)
+        return pa.table({
+            "a": pa.array([*(names[a] for a, _ in links), *names[some]], pa.int64()),
+            "b": pa.array([*(names[b] for _, b in links), *[None] * len(some)], pa.int64()),
+            "linked": pa.array([*[None] * len(links), *linked[some]], pa.int64()),
+        })
+
+    compared = possible.join(wanted.select("set", "copies", "leaders"), "set")
+    compared = compared.withColumn("earlier", F.filter("leaders", lambda other: other < F.col("leader"))).drop("leaders").join(full, "set")
+    links = staged(compared.groupBy("leader", "part").applyInArrow(check, "a long, b long, linked long"), "links")
+    # What is known of sets that are linked or have copies.
+    found = components(links.where("b is not null").select("a", "b")).select(F.col("vertex").alias("set"), "component", F.lit(0).cast("long").alias("links"))
+    nothing = F.lit(None).cast("long").alias("component")
+    found = found.union(links.where("b is null").select("a", nothing, "linked")).union(sets.where("copies > 1").select("set", nothing, F.col("copies") - 1))
+    found = found.groupBy("set").agg(F.max("component").alias("component"), F.sum("links").alias("links"))
+    named = described.select("key", "n", "set").join(found, "set", "left")
     named = named.withColumn("component", F.coalesce("component", "set"))
     least = named.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
     return named.join(least, "component", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")
+        F.col("key").alias(key),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "key").alias("component_id"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
     )

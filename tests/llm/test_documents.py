@@ -150,15 +150,17 @@ def shingles(text, words=5):
 def test_near_duplicates_equal_all_pairs(docs, rows, block, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     sets = {r[0]: shingles(r[1]) for r in rows}
-    leader = {i: i for i in sets}
+    leader, links = {i: i for i in sets}, Counter()
     for a, b in itertools.combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
         if both and 100 * both >= 75 * len(sets[a] | sets[b]):
+            links.update((a, b))
             old, new = leader[b], leader[a]
             leader = {i: min(old, new) if c in (old, new) else c for i, c in leader.items()}
     found = {r.doc_id: r for r in shingle_join.link(docs).collect()}
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
     assert {i: r.component_id for i, r in found.items()} == leader
+    assert {i: r.links for i, r in found.items()} == {i: links[i] for i in sets}
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
