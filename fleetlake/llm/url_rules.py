@@ -36,8 +36,8 @@ class Rule(NamedTuple):
         return [f"{self.host}{self.path}**", f"*.{self.host}{self.path}**"]
 
 
-#: Globs for URLs that no rule covers: hosts of betting and adult sites.
-UNWANTED = ("*free-bets*/**", "*casino*/**", "*gambling*/**", "*porn*/**", "*xxx*/**")
+#: Globs for URLs that no rule covers: hosts of betting and adult sites, with a path and without one.
+UNWANTED = tuple(f"*{name}*{path}" for name in ("free-bets", "casino", "gambling", "porn", "xxx") for path in ("/**", ""))
 
 
 def host_of(url: Column) -> Column:

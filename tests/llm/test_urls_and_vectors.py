@@ -18,6 +18,7 @@ URLS = [
     "http://www.example.com/en/1", "http://x.www.example.com/en/1", "http://notexample.com/en/1", "http://a.net/es/1", "http://a.net/fr/", "http://net/es/",
     "http://a.net/en/", "http://evil.org/x.example.com/en/", "http://free-bets.example.org/en", "ftp://a.com?q=/en/", "http://a.com#/en/", "x://b://c.com/",
     "http://é.com/ü", "http://a.net/es/" + "long/" * 5000, "http://a.com/\nline",
+    "https://free-bets.example.org", "https://free-bets.example.org?ref=x", "http://a.org/free-bets",
 ]
 
 
