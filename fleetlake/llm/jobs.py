@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import new_run_folder
-from fleetlake.llm import imatch, language_id, mixing, nearest, packing, secret_scan, sharding, shingle_join, token_files, url_rules
+from fleetlake.llm import (
+    html_text, imatch, language_id, lexical_search, mixing, nearest, packing, secret_scan, sharding, shingle_join, spelling, token_files, url_rules,
+)
 from fleetlake.llm.token_ids import default_tokenizer_file
 
 #: Which URLs a crawl may keep, by host and path.
@@ -88,3 +90,18 @@ def edit_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most similar vectors for every fiftieth vector, among all."""
     return nearest.top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with the common form that it misspells, if any."""
+    return spelling.variants(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    return html_text.extract(table(spark, tables_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
