@@ -41,7 +41,7 @@ from fleetlake.sources.tables import read_layer, read_table, register_gold, writ
 
 def silver_frame(spark: SparkSession, tables_dir: str, domain: Domain, keep=()) -> DataFrame:
     """Silver rows of ``domain`` computed from the landed records (no table read)."""
-    return to_silver(to_bronze(landed_records(spark, tables_dir, domain), domain), domain, keep)
+    return to_silver(to_bronze(landed_records(spark, tables_dir, domain)), domain, keep)
 
 
 def _publish(df: DataFrame, domain: Domain, layer: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _publish(df: DataFrame, domain: Domain, layer: str) -> DataFrame:
 def build_bronze(spark: SparkSession, tables_dir: str, domain: Domain) -> DataFrame:
     """Write ``<domain>_bronze`` from the landed records and return its rows."""
     use_utc(spark)
-    return _publish(to_bronze(landed_records(spark, tables_dir, domain), domain), domain, "bronze")
+    return _publish(to_bronze(landed_records(spark, tables_dir, domain)), domain, "bronze")
 
 
 def build_silver(spark: SparkSession, tables_dir: str, domain: Domain) -> DataFrame:
@@ -295,7 +295,7 @@ def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_malformed_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Telemetry lines that were not valid JSON, kept in ``telemetry_quarantine``."""
     use_utc(spark)
-    bronze = to_bronze(landed_records(spark, tables_dir, TELEMETRY), TELEMETRY)
+    bronze = to_bronze(landed_records(spark, tables_dir, TELEMETRY))
     out = quarantine_malformed(bronze)
     write_table(out, "telemetry_quarantine")
     return read_table(spark, "telemetry_quarantine", out.columns)

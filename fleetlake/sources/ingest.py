@@ -13,53 +13,59 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.paths import landing_date
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.landing import with_lineage
 from fleetlake.sources.staging import staged
 from fleetlake.sources.tables import qualified, read_table, write_table
 
 FILE_LOG_TABLE = "bronze_file_log"
+FILE_LOG_SCHEMA = "source_file string, domain string, file_modified timestamp, ingested_at timestamp, n_rows long"
 
 
-def new_file_records(incoming: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Records of paths absent from ``file_log``, first version only, with path lineage.
+def new_paths(incoming: DataFrame, file_log: DataFrame) -> DataFrame:
+    """``new_file`` and ``first_version`` of the incoming paths that ``file_log`` lacks.
 
-    The comparison with the log happens at the level of paths: each incoming
-    path's first version is aggregated map-side, paths already in the log are
-    removed with an anti join of two path lists, and only then are the
-    records matched against the new paths - broadcast when that list is
-    within the checked bound, so the records are not shuffled.
+    Each path's first version is aggregated map-side, and paths in the log are
+    removed with an anti join of two path lists, so no records are moved.
     """
-    firsts = incoming.groupBy("source_file").agg(F.min("file_modified").alias("_first"))
-    seen = file_log.select(F.col("source_file").alias("_seen_file"))
-    new_paths = firsts.join(seen, firsts["source_file"] == seen["_seen_file"], "left_anti").select(
-        F.col("source_file").alias("_new_file"), "_first"
-    )
-    new_paths = broadcast_if_small(new_paths)
-    cond = (incoming["source_file"] == new_paths["_new_file"]) & (
-        incoming["file_modified"] == new_paths["_first"]
-    )
-    return with_lineage(incoming.join(new_paths, cond, "left_semi"))
+    firsts = incoming.groupBy(F.col("source_file").alias("new_file")).agg(F.min("file_modified").alias("first_version"))
+    return firsts.join(file_log.select(F.col("source_file").alias("new_file")), "new_file", "left_anti")
+
+
+def records_of(incoming: DataFrame, paths: DataFrame) -> DataFrame:
+    """Records of the given ``paths`` in their first version, with path lineage.
+
+    The path list is broadcast when it is within the checked bound, so the
+    records are not shuffled.
+    """
+    paths = broadcast_if_small(paths.select("new_file", "first_version"))
+    same = (incoming["source_file"] == paths["new_file"]) & (incoming["file_modified"] == paths["first_version"])
+    return with_lineage(incoming.join(paths, same, "left_semi"))
 
 
-def _not_in_bronze(spark: SparkSession, rows: DataFrame, bronze_table: str) -> DataFrame:
-    """Rows whose path bronze does not hold yet.
+def _not_in_bronze(spark: SparkSession, paths: DataFrame, bronze_table: str) -> DataFrame:
+    """Those of the ``paths`` that bronze does not hold yet.
 
     Bronze is partitioned by landing date, and a path's landing date comes
-    from the path itself, so only the landing days of the rows' paths are
-    scanned (one small list per batch, read on the driver).
+    from the path itself, so only the landing days of the paths are scanned
+    (one small list per batch, read on the driver).
     """
-    name = qualified(spark, bronze_table)
-    if not spark.catalog.tableExists(name):
-        return added
-    days = [r[0] for r in rows.select("landing_date").distinct().collect()]
-    dated = [d for d in days if d is not None]
-    in_days = F.col("landing_date").isin(dated) if dated else F.lit(False)
-    if len(dated) < len(days):
+    if not spark.catalog.tableExists(qualified(spark, bronze_table)):
+        return paths
+    days = [r[0] for r in paths.select(landing_date("new_file")).distinct().collect()]
+    in_days = F.col("landing_date").isin([d for d in days if d is not None])
+    if None in days:
         in_days = in_days | F.col("landing_date").isNull()
-    held = read_table(spark, bronze_table).where(in_days).select(F.col("source_file").alias("_held_file")).distinct()
-    held = broadcast_if_small(held)
-    return rows.join(held, rows["source_file"] == held["_held_file"], "left_anti")
+    held = read_table(spark, bronze_table).where(in_days).select(F.col("source_file").alias("new_file")).distinct()
+    return paths.join(broadcast_if_small(held), "new_file", "left_anti")
+
+
+def read_file_log(spark: SparkSession, log_table: str = FILE_LOG_TABLE) -> DataFrame:
+    """The log of ingested files; empty before the first ingest."""
+    if spark.catalog.tableExists(qualified(spark, log_table)):
+        return read_table(spark, log_table)
+    return spark.createDataFrame([], FILE_LOG_SCHEMA)
 
 
 def append_new_files(
@@ -71,16 +77,16 @@ def append_new_files(
 ) -> DataFrame:
     """Append unseen landing files to ``bronze_table`` and record them in the file log.
 
-    The rows to append are first written to a fresh folder under the shared
-    checkpoint folder; bronze and the log are appended from that copy, and the
-    returned frame reads it, so the returned rows, the growth of bronze and
-    the new log entries always agree.  A rerun over the same input appends
-    nothing, and paths that bronze already holds - after a full rebuild, or a
-    failure between the two appends - are neither appended nor returned.
+    Both tables are created by the first ingest.  The rows to append are first
+    written to a fresh folder under the shared checkpoint folder; bronze and
+    the log are appended from that copy, and the returned frame reads it, so
+    the returned rows, the growth of bronze and the new log entries always
+    agree.  A rerun over the same input appends nothing, and paths that bronze
+    already holds - after a full rebuild, or a failure between the two appends
+    - are neither appended nor returned.
     """
-    log = read_table(spark, log_table)
-    unseen = staged(new_file_records(incoming, log), "ingest")
-    added = staged(_not_in_bronze(spark, unseen, bronze_table), "ingest")
+    unseen = staged(new_paths(incoming, read_file_log(spark, log_table)), "ingest-paths")
+    added = staged(records_of(incoming, _not_in_bronze(spark, unseen, bronze_table)), "ingest")
     write_table(added, bronze_table, partition_by=("landing_date",), mode="append")
     files = added.groupBy("source_file", "file_modified").agg(F.count(F.lit(1)).alias("n_rows"))
     entries = files.select(

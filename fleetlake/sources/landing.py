@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -23,7 +24,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlake.functions.paths import lineage_columns
 from fleetlake.operators.joins import broadcast_if_small
-from fleetlake.schemas import CORRUPT_COLUMN, PATH_COLUMNS, Domain
+from fleetlake.schemas import CORRUPT_COLUMN, LINEAGE, Domain
+from fleetlake.sources.staging import staged
 
 LANDING_ROOT_KEY = "spark.fleetlake.landingRoot"
 # File age up to which a stream still reads a file.
@@ -40,15 +42,12 @@ def with_lineage(df: DataFrame, path_col: str = "source_file") -> DataFrame:
     return df.withColumns(lineage_columns(path_col))
 
 
-def bronze_columns(domain: Domain) -> list[str]:
-    return [f.name for f in domain.record_schema.fields] + list(PATH_COLUMNS)
-
-
 def bronze_schema(domain: Domain) -> StructType:
-    """Schema of a bronze row: the landing record plus its path lineage."""
+    """Schema of a bronze row read from a landing file: the record, its raw text if malformed, and its path lineage."""
     return StructType(
-        list(domain.record_schema.fields)
-        + [
+        [
+            *LINEAGE,
+            *domain.file_schema.fields,
             StructField("domain", StringType()),
             StructField("landing_date", DateType()),
             StructField("file_name", StringType()),
@@ -146,21 +145,24 @@ def read_landing(
     )
 
 
+def _as_pattern(file_path: str) -> str:
+    """A path as ``_metadata.file_path`` shows it, such that a reader finds just this file."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file_path))
+
+
+def _elements(text: Column) -> Column:
+    """The JSON texts of an array's elements; null for other text."""
+    return F.when(F.trim(text).startswith("["), F.from_json(text, "array<string>"))
+
+
 def _records_of_line(line: Column) -> Column:
-    """The JSON texts of a line's records.
+    """The records of a non-blank line: the elements of an array, else the line as it stands."""
+    return F.coalesce(_elements(line), F.array(line))
 
-    A line is one record, or an array of records, or a part of an array with
-    one record per line.  Anything else stays one record of raw text.
-    """
-    bare = F.trim(line)
-    whole = F.regexp_replace(bare, r",$", "")
-    none = F.array().cast("array<string>")
-    return (
-        F.when(bare.isin("", "[", "]"), none)
-        .when(bare.startswith("["), F.coalesce(F.from_json(bare, "array<string>"), F.array(line)))
-        .when(whole.startswith("{") & whole.endswith("}"), F.array(whole))
-        .otherwise(F.array(line))
-    )
+
+def _spans_lines(first: Column, last: Column) -> Column:
+    """Whether a file with these first and last non-blank lines may hold one array over several lines."""
+    return F.ltrim(first).startswith("[") & F.rtrim(last).endswith("]") & _elements(first).isNull()
 
 
 def _parse_lines(located: DataFrame, domain: Domain) -> DataFrame:
@@ -172,54 +174,70 @@ def _parse_lines(located: DataFrame, domain: Domain) -> DataFrame:
     )
     fields = [F.col(f"_r.`{c}`").alias(c) for c in domain.file_schema.fieldNames()]
     out = located.select("source_file", "file_modified", F.col("record_no").cast("int"), parsed.alias("_r"))
-    out = out.select("source_file", "file_modified", "record_no", *fields)
-    return out.select(domain.record_schema.fieldNames())
+    return out.select("source_file", "file_modified", "record_no", *fields)
 
 
 def _whole_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Whole landing files (one row each) to one row per non-blank line with its position."""
-    lines = F.flatten(F.transform(F.split(F.col("value"), r"\r?\n"), _records_of_line))
+    """Whole landing files (one row each) to one row per record with its position."""
+    lines = F.filter(F.split(F.col("value"), r"\r?\n"), lambda line: F.trim(line) != "")
+    by_line = F.flatten(F.transform(lines, _records_of_line))
+    array = F.when(_spans_lines(F.get(lines, F.lit(0)), F.get(lines, F.size(lines) - 1)), _elements(F.col("value")))
     return files.select(
         relative_path(root).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.posexplode(lines).alias("record_no", "_line"),
+        F.posexplode(F.coalesce(array, by_line)).alias("record_no", "_line"),
     )
 
 
 def _split_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Lines read split by split to one row per non-blank line with its position in the file.
-
-    Within one split the lines arrive in file order, so a line's position in
-    its split is its running id minus the split's first id; a split's offset
-    in its file is the number of lines in the file's earlier splits.  The
-    per-split table has one row per split (a file of many GB has a few
-    dozen), is built by a small aggregate and window, and joins back after a
-    size check.
+    """Lines read split by split to one row per record with its position in the file.
+
+    Within one split the lines arrive in file order, so a record's position
+    follows from the numbers of records in the file's earlier splits and in
+    the split's earlier lines.  The per-split table has one row per split (a
+    file of many GB has a few dozen), is built by a small aggregate and
+    window, and joins back after a size check.  Its first and last lines also
+    tell the files that hold one array over several lines; only those are read
+    again, each as a whole.
     """
-    kept = lines.select(
+    spark = lines.sparkSession
+    kept = lines.where(F.trim("value") != "").select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.explode(_records_of_line(F.col("value"))).alias("_line"),
-    ).withColumn("_seq", F.monotonically_increasing_id())
-    splits = kept.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq")
+        "value",
+        F.monotonically_increasing_id().alias("_seq"),
     )
+    records = kept.select("_path", "_block", "file_modified", F.explode(_records_of_line(F.col("value"))).alias("_line"))
+    records = records.withColumn("_seq", F.monotonically_increasing_id())
+    counted = records.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq"))
+    ends = kept.groupBy("_path", "_block").agg(F.min_by("value", "_seq").alias("_top"), F.max_by("value", "_seq").alias("_bottom"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        F.col("_path").alias("_s_path"),
-        F.col("_block").alias("_s_block"),
-        "_first_seq",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+    whole = Window.partitionBy("_path")
+    splits = staged(
+        counted.join(ends, ["_path", "_block"]).select(
+            F.col("_path").alias("_s_path"),
+            F.col("_block").alias("_s_block"),
+            "_first_seq",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+            _spans_lines(F.min_by("_top", "_block").over(whole), F.max_by("_bottom", "_block").over(whole)).alias("_is_array"),
+        ),
+        "landing-splits",
     )
-    splits = broadcast_if_small(splits)
-    joined = kept.join(splits, (kept["_path"] == splits["_s_path"]) & (kept["_block"] == splits["_s_block"]))
-    return joined.select(
+    # File paths, which Spark's own listing holds on the driver too.
+    arrays = [row[0] for row in splits.where("_is_array").select("_s_path").distinct().collect()]
+    if arrays:
+        files = spark.read.format("text").option("wholetext", True).load([_as_pattern(path) for path in arrays])
+        parsed = _whole_file_lines(files, root)
+    by_line = broadcast_if_small(splits.where("not _is_array"))
+    joined = records.join(by_line, (records["_path"] == by_line["_s_path"]) & (records["_block"] == by_line["_s_block"]))
+    numbered = joined.select(
         relative_path(root, "_path").alias("source_file"),
         "file_modified",
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq")).alias("record_no"),
         "_line",
     )
+    return numbered.unionByName(parsed) if arrays else numbered
 
 
 def read_landing_files(
@@ -227,20 +245,23 @@ def read_landing_files(
 ) -> DataFrame:
     """Landing records of ``domain`` with lineage, read from the JSON files themselves.
 
-    A file holds a record per line, or an array on one line or with a record
-    per line.  Every record keeps its 0-based position in the file
-    (``record_no``) and is parsed with the declared schema, a
-    malformed line leaving its raw text in ``_corrupt_record``.
+    A file holds a record per line or one JSON array, on one line or over
+    many; its framing changes no value.  Every record keeps its 0-based
+    position in the file (``record_no``) and is parsed with the declared
+    schema, a malformed line leaving its raw text in ``_corrupt_record``.
     ``file_modified`` is the file's modification time as the store reports
     it.  A batch read numbers lines split by split, so a large file is read
-    by many tasks.  With ``stream=True`` the records arrive as a Structured
+    by many tasks; an array over several lines is read by one.  With ``stream=True`` the records arrive as a Structured
     Streaming source that takes each path once - a later rewrite of a seen
     path is not read again - and never skips old files; there each file,
-    which arrives whole within one trigger, is read by one task.
+    which arrives whole within one trigger, is read by one task.  A stream's
+    file names must be free of the characters ``[]{}*?``, over which Spark's
+    streaming source stumbles.
     """
     path = landing_glob(root, domain.name)
     if stream:
-        reader = spark.readStream.option("maxFileAge", ANY_AGE)
+        # A stream outlives files that vanish or can't be read; Spark logs which ones it leaves out.
+        reader = spark.readStream.option("maxFileAge", ANY_AGE).option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         files = reader.format("text").option("wholetext", True).option("pathGlobFilter", "*.json").load(path)

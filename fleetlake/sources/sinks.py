@@ -29,14 +29,14 @@ def json_line(columns: Sequence[str]) -> Column:
     )
 
 
-def _file_system(spark: SparkSession, folder: str):
+def file_system(spark: SparkSession, folder: str):
     """Spark's file system for ``folder``, and the path class that goes with it."""
     path = spark._jvm.org.apache.hadoop.fs.Path
     return path(folder).getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _existing_names(spark: SparkSession, folder: str) -> set[str]:
-    fs, path = _file_system(spark, folder)
+def existing_names(spark: SparkSession, folder: str) -> set[str]:
+    fs, path = file_system(spark, folder)
     return {f.getPath().getName() for f in fs.listStatus(path(folder))} if fs.exists(path(folder)) else set()
 
 
@@ -58,7 +58,7 @@ def _write_named_files(lines: DataFrame, folder: str, stem: str, suffix: str, as
     hidden = f"{folder.rstrip('/')}/.{stem}-{uuid.uuid4().hex}"
     (lines.mapInPandas(_as_array, "line string") if as_array else lines).write.text(hidden)
     counts = spark.read.text(hidden).groupBy(F.col("_metadata.file_name").alias("name")).count().orderBy("name")
-    fs, path = _file_system(spark, folder)
+    fs, path = file_system(spark, folder)
     written = []
     for i, row in enumerate(counts.collect()):  # one row per file
         target = f"{folder.rstrip('/')}/{stem}_{i}{suffix}"
@@ -70,7 +70,7 @@ def _write_named_files(lines: DataFrame, folder: str, stem: str, suffix: str, as
 
 
 def _free_stem(spark: SparkSession, folder: str, domain: str, now: dt.datetime) -> str:
-    taken = _existing_names(spark, folder)
+    taken = existing_names(spark, folder)
     while True:
         stem = f"{domain}_{now:%H-%M-%S}"
         if not any(n.startswith(stem) for n in taken):
@@ -109,7 +109,7 @@ def write_json_arrays(df: DataFrame, folder: str, buckets: int, stem: str = "bat
     no file.  Size ``buckets`` with the input.  Files already in ``folder``
     are never replaced: a stem that is in use is refused.
     """
-    if any(n.startswith(f"{stem}_") for n in _existing_names(df.sparkSession, folder)):
+    if any(n.startswith(f"{stem}_") for n in existing_names(df.sparkSession, folder)):
         raise FileExistsError(f"{folder} already holds files named {stem}_*")
     lines = df.select(json_line(df.columns).alias("line")).repartition(buckets)
     return _write_named_files(lines, folder, stem, ".json", as_array=True)

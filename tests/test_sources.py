@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.layers import to_silver
 from fleetlake.schemas import MAINTENANCE, TELEMETRY
-from fleetlake.sources.ingest import expire_bronze
+from fleetlake.sources.ingest import append_new_files, expire_bronze
 from fleetlake.sources.landing import LANDING_ROOT_KEY, read_json, read_landing, read_landing_files
-from fleetlake.sources.tables import read_table, write_table
+from fleetlake.sources.tables import read_table, replace_partitions, write_table
 from fleetlake.streaming import pipelines
 
 # All file contents below are made up for the tests.
@@ -78,13 +79,13 @@ def test_bronze_from_files_keeps_positions_and_silver_drops_empty_and_broken(spa
 
 
 def test_streaming_ingest_takes_each_path_once_across_restarts(spark, tmp_path):
-    root, target, ckpt = str(tmp_path / "files"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    root, ckpt = str(tmp_path / "files"), str(tmp_path / "ckpt")
     a = f"{root}/landing/2026/03/05/telemetry/a.json"
     b = f"{root}/landing/2026/03/06/telemetry/b.json"
     _write(a, '{"unit_id": "TU_1"}\n{"unit_id": "TU_1"}\n', dt.datetime(2026, 3, 5, 1, 0))
 
     def run():
-        q = pipelines.ingest_stream(spark, root, TELEMETRY, target, ckpt, trigger="availableNow")
+        q = pipelines.ingest_stream(spark, root, TELEMETRY, ckpt, trigger="availableNow", database="live_once")
         q.awaitTermination()
         assert q.exception() is None
 
@@ -93,7 +94,7 @@ def test_streaming_ingest_takes_each_path_once_across_restarts(spark, tmp_path):
     _write(b, '{"unit_id": "TU_2"}\n', dt.datetime(2026, 3, 6, 2, 0))
     run()
     run()
-    out = spark.read.parquet(target)
+    out = pipelines.read_live_table(spark, "telemetry_bronze", "live_once")
     got = sorted((r.file_name, r.record_no, r.unit_id) for r in out.collect())
     assert got == [("a.json", 0, "TU_1"), ("a.json", 1, "TU_1"), ("b.json", 0, "TU_2")]
     assert out.where(F.col("landing_date") == F.lit(dt.date(2026, 3, 6))).count() == 1
@@ -103,7 +104,7 @@ def test_streaming_refine_equals_batch_gold(spark, tmp_path):
     from fleetlake.operators.present import to_gold
     from fleetlake.sources.landing import with_lineage
 
-    root, bronze = str(tmp_path / "files"), str(tmp_path / "bronze")
+    root = str(tmp_path / "files")
     # Made-up telemetry lines, including an empty object and a broken line.
     _write(f"{root}/landing/2026/03/05/telemetry/t1.json",
            '{"unit_id": "TU_1", "timestamp": "1772711119023", "temperature": 91.2, "vibration": 10.0}\n'
@@ -111,14 +112,9 @@ def test_streaming_refine_equals_batch_gold(spark, tmp_path):
     _write(f"{root}/landing/2026/03/06/telemetry/t2.json",
            '{"unit_id": " tu_2", "timestamp": "2026-03-06 04:05:06.5", "power_draw": 120.25, "fault_code": 1}\n',
            dt.datetime(2026, 3, 6, 1))
-    q = pipelines.ingest_stream(spark, root, TELEMETRY, bronze, str(tmp_path / "c1"), trigger="availableNow")
-    q.awaitTermination()
-    silver_q, gold_q = pipelines.refine_stream(
-        spark, bronze, TELEMETRY, str(tmp_path / "silver"), str(tmp_path / "gold"), str(tmp_path / "c2"), "availableNow"
-    )
-    silver_q.awaitTermination()
-    gold_q.awaitTermination()
-    streamed = spark.read.parquet(str(tmp_path / "gold"))
+    queries = pipelines.start_domain_streams(spark, root, str(tmp_path / "ckpt"), "availableNow", ["telemetry"], "live_refined")
+    assert pipelines.finish(queries.values()) == []
+    streamed = pipelines.read_live_table(spark, "telemetry_gold", "live_refined")
     batch = to_gold(to_silver(with_lineage(read_landing_files(spark, root, TELEMETRY)), TELEMETRY))
     assert streamed.columns == batch.columns
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
@@ -137,14 +133,13 @@ def test_telemetry_stream_chain_processes_everything_landed(spark, tmp_path):
            '{"unit_id": "TU_1", "timestamp": "1772711179023", "temperature": 60.0, "vibration": 75.0, "power_draw": 90.0}\n',
            dt.datetime(2026, 3, 5, 1))
     queries = pipelines.start_telemetry_streams(
-        spark, root, str(tmp_path / "tables"), str(tmp_path / "ckpt"), trigger="availableNow",
-        heatmap_table="telemetry_fault_heatmap_chain",
+        spark, root, str(tmp_path / "ckpt"), trigger="availableNow", heatmap_table="telemetry_fault_heatmap_chain", database="live_chain",
     )
     for q in queries.values():
         q.awaitTermination()
         assert q.exception() is None
-    assert set(queries) == {"ingest", "silver", "gold", "heatmap"}
-    assert spark.read.parquet(str(tmp_path / "tables" / "telemetry_gold")).count() == 2
+    assert set(queries) == {"telemetry_bronze", "telemetry_silver", "telemetry_gold", "telemetry_fault_heatmap_chain"}
+    assert pipelines.read_live_table(spark, "telemetry_gold", "live_chain").count() == 2
     heat = read_table(spark, "telemetry_fault_heatmap_chain")
     batch = fault_heatmap(to_silver(with_lineage(read_landing_files(spark, root, TELEMETRY)), TELEMETRY))
     assert heat.exceptAll(batch).count() == 0 and batch.exceptAll(heat).count() == 0
@@ -192,7 +187,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
 
 
 def test_bronze_retention_drops_whole_days_and_keeps_undated_rows(spark):
-    from fleetlake.sources.ingest import expire_bronze
+    from fleetlake.sources.ingest import append_new_files, expire_bronze
     from fleetlake.sources.tables import write_table
 
     # Made-up bronze keys for the test, one with a path outside the landing layout.
@@ -240,6 +235,9 @@ def test_landing_files_may_hold_arrays(spark, tmp_path):
     (folder / "one line.json").write_text("[" + ", ".join(records) + "]")
     (folder / "lines.json").write_text("\n".join([*records, "{oops"]))
     (folder / "array.json").write_text("[\n" + ",\n".join(records) + "\n]\n")
+    (folder / "values.json").write_text(json.dumps([json.loads(r) for r in records], indent=3))
+    (folder / "arrays.json").write_text(f"[{records[0]}]\n[{records[1]}, {records[2]}]\n")
+    (folder / "brackets.json").write_text("\n".join(["[", records[1], "", records[2], "]"]))
     stream = read_landing_files(spark, str(tmp_path), TELEMETRY, stream=True)
     query = stream.writeStream.format("memory").queryName("framings").trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state")).start()
     query.awaitTermination()
@@ -249,5 +247,50 @@ def test_landing_files_may_hold_arrays(spark, tmp_path):
             got.setdefault(r.source_file.rsplit("/", 1)[1], []).append((r.record_no, r.temperature, r._corrupt_record))
         whole = [(0, 0.5, None), (1, 1.5, None), (2, 2.5, None)]
         assert {name: sorted(rows) for name, rows in got.items()} == {
-            "one line.json": whole, "array.json": whole, "lines.json": [*whole, (3, None, "{oops")]
+            "one line.json": whole, "array.json": whole, "values.json": whole, "arrays.json": whole,
+            "lines.json": [*whole, (3, None, "{oops")],
+            # Not an array, as a comma is missing: every line is a record.
+            "brackets.json": [(0, None, "["), (1, 1.5, None), (2, 2.5, None), (3, None, "]")],
         }
+
+
+def test_array_files_may_have_odd_names(spark, tmp_path):
+    text = '[\n{"unit_id": "TU_1"},\n{"unit_id": "TU_2"}\n]'
+    for name in ("a [1] + b*.json", "a 1.json", "{x,y}?.json"):
+        _write(f"{tmp_path}/landing/2026/03/05/telemetry/{name}", text)
+    found = read_landing_files(spark, str(tmp_path), TELEMETRY).groupBy("source_file").count().collect()
+    assert {(r.source_file.rsplit("/", 1)[1], r["count"]) for r in found} == {("a [1] + b*.json", 2), ("a 1.json", 2), ("{x,y}?.json", 2)}
+
+
+def test_first_ingest_needs_no_tables(spark):
+    # Made-up readings in two versions of one file.
+    rows = [("landing/2026/03/05/telemetry/a.json", dt.datetime(2026, 3, 5, hour), 0, "TU_1") for hour in (2, 3)]
+    incoming = spark.createDataFrame(rows, "source_file string, file_modified timestamp, record_no int, unit_id string")
+    added = append_new_files(spark, incoming, "telemetry", "first_ingest_bronze", "first_ingest_log")
+    assert [r.file_modified for r in added.collect()] == [dt.datetime(2026, 3, 5, 2)]
+    assert append_new_files(spark, incoming, "telemetry", "first_ingest_bronze", "first_ingest_log").count() == 0
+    assert read_table(spark, "first_ingest_bronze").count() == 1
+
+
+def test_replaced_partitions_leave_the_others(spark):
+    day = dt.date(2026, 3, 1)
+    schema = "n int, day date"
+    write_table(spark.createDataFrame([(1, day), (2, None), (3, dt.date(2026, 3, 2))], schema), "partition_probe", partition_by=("day",))
+    replace_partitions(spark.createDataFrame([(10, day), (20, None), (40, dt.date(2026, 3, 4))], schema), "partition_probe", "day")
+    assert {r.n for r in read_table(spark, "partition_probe").collect()} == {10, 20, 3, 40}
+    write_table(spark.createDataFrame([(5, day), (6, None)], schema), "partition_probe", partition_by=("day",))
+    assert {(r.n, r.day) for r in read_table(spark, "partition_probe").collect()} == {(5, day), (6, None)}
+
+
+def test_streams_go_on_past_files_that_cannot_be_read(spark, tmp_path):
+    root = str(tmp_path / "files")
+    for domain in ("weather", "energy_costs"):
+        for name in ("a", "b"):
+            _write(f"{root}/landing/2026/03/05/{domain}/{name}.json", '{"timestamp": "1772711119023"}\n', dt.datetime(2026, 3, 5))
+    # A made-up wrong checksum makes one file unreadable.
+    with open(f"{root}/landing/2026/03/05/weather/.a.json.crc", "wb") as fh:
+        fh.write(b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x01")
+    queries = pipelines.start_domain_streams(spark, root, str(tmp_path / "ckpt"), "availableNow", ["weather", "energy_costs"], "live_unreadable")
+    assert pipelines.finish(queries.values()) == []
+    assert {r.file_name for r in pipelines.read_live_table(spark, "weather_bronze", "live_unreadable").collect()} == {"b.json"}
+    assert pipelines.read_live_table(spark, "energy_costs_gold", "live_unreadable").count() == 2
