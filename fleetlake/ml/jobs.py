@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.config import use_jit_sized_codegen, use_utc
@@ -23,6 +23,7 @@ from fleetlake.functions.labels import CRITICAL_LIMITS, fault_label
 from fleetlake.functions.paths import landing_date
 from fleetlake.ml import model as fm
 from fleetlake.ml import shapley
+from fleetlake.ml.calibration import calibrated, reliability
 from fleetlake.operators.indicators import fault_heatmap
 from fleetlake.plans import sql
 from fleetlake.plans.layer_jobs import silver_frame, silver_sql
@@ -34,6 +35,11 @@ MAX_DEPTH = 5
 BACKGROUND_ROWS = 100
 CRITICAL_CLASS = 2
 SCORED_TABLE = "telemetry_scored"
+PROMOTED_SCORES_TABLE = "telemetry_scored_promoted"
+#: Sizes of the forests that compete for promotion.
+CANDIDATE_TREES = (10, 100)
+#: Held-out buckets from this one on judge a calibration, the others make it.
+JUDGED_BUCKETS = 90
 
 
 def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,18 +114,12 @@ def shapley_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _fit(frame: DataFrame) -> PipelineModel:
-    train = frame.where(F.col("split") == "train")
-    return fm.train_forest(train, FEATURES, LABEL, NUM_TREES, MAX_DEPTH, fm.SEED)
-
-
-def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the forest on train rows, measure test accuracy, save and log the run."""
-    use_utc(spark)
+def _log_forest(spark: SparkSession, tables_dir: str, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> str:
+    """Fit a forest on the train rows, measure its accuracy on the test rows, save and log it; returns the run's id."""
     # Fit, counts and test scoring all read the model rows; keep them for this job only.
     frame = model_frame(spark, tables_dir).select(*fm.KEY, *FEATURES, LABEL, "bucket", "split").persist()
     try:
-        model = _fit(frame)
+        model = fm.train_forest(frame.where(F.col("split") == "train"), FEATURES, LABEL, num_trees, max_depth, fm.SEED)
         counts = frame.groupBy().agg(
             F.count_if(F.col("split") == "train").alias("n_train"),
             F.count_if(F.col("split") == "test").alias("n_test"),
@@ -128,27 +128,35 @@ def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         acc = fm.accuracy(scored).first()["accuracy"]
     finally:
         frame.unpersist()
-    params = {"features": FEATURES, "label": LABEL, "num_trees": NUM_TREES, "max_depth": MAX_DEPTH, "seed": fm.SEED}
+    params = {"features": FEATURES, "label": LABEL, "num_trees": num_trees, "max_depth": max_depth, "seed": fm.SEED}
     metrics = {"n_train": counts["n_train"], "n_test": counts["n_test"], "accuracy": acc}
-    run_id = fm.log_run(spark, model, params, metrics, data_source=tables_dir.rstrip('/'))
-    runs = fm.read_runs(spark).where(F.col("run_id") == run_id)
+    return fm.log_run(spark, model, params, metrics, data_source=tables_dir.rstrip("/"))
+
+
+def train_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the forest on train rows, measure test accuracy, save and log the run."""
+    use_utc(spark)
+    runs = fm.read_runs(spark).where(F.col("run_id") == _log_forest(spark, tables_dir))
     return runs.select("run_id", "num_trees", "seed", "features", "label", "n_train", "n_test", "accuracy")
 
 
-def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
-    """The latest logged model for these tables and settings, training one if none exists."""
-    source = tables_dir.rstrip('/')
+def saved_run(spark: SparkSession, tables_dir: str, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> Row:
+    """The latest logged fault model for these tables and settings, trained now if there is none."""
     runs = fm.read_runs(spark).where(
-        (F.col("data_source") == source)
-        & (F.col("num_trees") == NUM_TREES)
-        & (F.col("max_depth") == MAX_DEPTH)
+        (F.col("data_source") == tables_dir.rstrip("/"))
+        & (F.col("num_trees") == num_trees)
+        & (F.col("max_depth") == max_depth)
         & (F.col("seed") == fm.SEED)
+        & (F.col("purpose") == fm.FAULT)
     )
-    latest = runs.orderBy(F.col("logged_at").desc()).select("model_path").first()
-    if latest is None:
-        run_id = train_fault_model(spark, tables_dir).first()["run_id"]
-        latest = fm.read_runs(spark).where(F.col("run_id") == run_id).select("model_path").first()
-    return latest["model_path"], fm.load_model(latest["model_path"])
+    latest = runs.orderBy(F.col("logged_at").desc()).first()
+    return latest or fm.find_run(spark, _log_forest(spark, tables_dir, num_trees, max_depth))
+
+
+def saved_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
+    """Folder and model of the latest run with the usual settings, trained now if there is none."""
+    path = saved_run(spark, tables_dir).model_path
+    return path, fm.load_model(path)
 
 
 def predict_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +201,7 @@ def explain_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and log a run, then list the runs with its settings; tuning keeps runs of its own."""
     train_fault_model(spark, tables_dir)
-    usual = (F.col("num_trees") == NUM_TREES) & (F.col("max_depth") == MAX_DEPTH)
+    usual = (F.col("num_trees") == NUM_TREES) & (F.col("max_depth") == MAX_DEPTH) & (F.col("purpose") == fm.FAULT)
     return fm.read_runs(spark).where(usual).select("run_id", "model_path", "features", "label", "num_trees", "accuracy")
 
 
@@ -212,6 +220,54 @@ def score_telemetry_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, SCORED_TABLE, scored.columns)
 
 
+def promote_run(spark: SparkSession, tables_dir: str, run_id: str) -> None:
+    """Promote a logged fault model, whatever its settings: score all telemetry with it, then record it as promoted.
+
+    Nothing is trained.  An unknown run is an error and changes nothing.
+    """
+    use_utc(spark)
+    model = fm.load_model(fm.find_run(spark, run_id).model_path)
+    write_table(scored_telemetry(spark, tables_dir, model), PROMOTED_SCORES_TABLE)
+    fm.promote(spark, run_id)
+
+
+def promote_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare a small and a large logged forest on the same held-out rows and promote the better one.
+
+    The higher accuracy wins, on ties the smaller forest.
+    """
+    use_utc(spark)
+    test = _test_rows(spark, tables_dir).select(*FEATURES, LABEL).persist()
+    try:
+        rows = []
+        for trees in CANDIDATE_TREES:
+            run = saved_run(spark, tables_dir, trees)
+            result = fm.accuracy(fm.predict(fm.load_model(run.model_path), test)).first()
+            rows.append((run.run_id, trees, result["n"], result["accuracy"]))
+    finally:
+        test.unpersist()
+    best = max(rows, key=lambda r: (r[3], -r[1]))[0]
+    promote_run(spark, tables_dir, best)
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], "run_id string, num_trees int, n_test long, accuracy double, promoted boolean")
+
+
+def calibrate_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibrate the forest's probabilities on half of the held-out rows; judge them on the other half.
+
+    Per class and tenth of calibrated probability: rows, mean probability and
+    the share of rows that really are of the class.  The forest with its
+    calibration is saved and logged as a run of its own.
+    """
+    use_utc(spark)
+    run = saved_run(spark, tables_dir)
+    held_out = _test_rows(spark, tables_dir).select(*fm.KEY, *FEATURES, LABEL, "bucket")
+    model = calibrated(fm.load_model(run.model_path), held_out.where(F.col("bucket") < JUDGED_BUCKETS), LABEL, fm.CLASSES)
+    judged = held_out.where(F.col("bucket") >= JUDGED_BUCKETS)
+    settings = {name: run[name] for name in ("features", "label", "num_trees", "max_depth", "seed")}
+    fm.log_run(spark, model, settings, run.asDict(), run.data_source, fm.CALIBRATED_FAULT)
+    return reliability(model.transform(judged), LABEL, fm.CLASSES)
+
+
 def scored_fault_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted fault rate per unit and UTC hour of day from the model's scores."""
     use_utc(spark)

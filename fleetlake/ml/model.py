@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -34,7 +34,7 @@ from fleetlake.config import lake_root
 from fleetlake.functions.keys import key_bucket, key_md5
 from fleetlake.operators.clean import drop_incomplete_rows, filter_labelled
 from fleetlake.schemas import FEATURES, LABEL
-from fleetlake.sources.tables import database, read_table, write_table
+from fleetlake.sources.tables import database, qualified, read_table, write_table
 
 SEED = 42
 TRAIN_BUCKETS = 80
@@ -64,6 +64,18 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURES, output: str = "f
     return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
 
 
+def dealt_by_key(train: DataFrame, key: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+    """``columns`` of the training rows, dealt out and ordered by their key, cached.
+
+    Forests draw their samples per partition; with as many partitions as the
+    number of rows asks, the same rows give the same forest on any cluster.
+    """
+    data = train.select(*key, *columns)
+    rest = [c for c in data.columns if c not in key]
+    partitions = max(MIN_TRAIN_PARTITIONS, -(-train.count() // TRAIN_PARTITION_ROWS))
+    return data.repartition(partitions, *key).sortWithinPartitions(*key, *rest).select(*rest).persist()
+
+
 def train_forest(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -75,16 +87,11 @@ def train_forest(
 ) -> PipelineModel:
     """Fit the assembler and a multiclass random forest on ``train``.
 
-    The forest draws its samples per partition, so rows are dealt out and
-    ordered by their key, to as many partitions as their number asks: the same
-    rows give the same forest on any cluster.  The training input is cached
-    for the duration of the fit (the forest makes one pass per tree level).
-    All three classes are declared, whichever occur in ``train``.
+    The training input is cached for the duration of the fit (the forest makes
+    one pass per tree level).  All three classes are declared, whichever occur in ``train``.
     """
     classes = {"ml_attr": {"type": "nominal", "name": label, "vals": [str(c) for c in CLASSES]}}
-    data = train.select(*key, *features, F.col(label).cast("double").alias(label, metadata=classes))
-    partitions = max(MIN_TRAIN_PARTITIONS, -(-train.count() // TRAIN_PARTITION_ROWS))
-    data = data.repartition(partitions, *key).sortWithinPartitions(*key, *features, label).drop(*key).persist()
+    data = dealt_by_key(train, key, [*features, F.col(label).cast("double").alias(label, metadata=classes)])
     try:
         pipeline = Pipeline(
             stages=[
@@ -203,8 +210,12 @@ RUNS_SCHEMA = StructType(
         StructField("accuracy", DoubleType()),
         StructField("data_source", StringType()),
         StructField("logged_at", TimestampType()),
+        StructField("purpose", StringType()),
     ]
 )
+#: What a logged model tells: the fault of a reading, the same with calibrated probabilities, or faults to come.
+FAULT, CALIBRATED_FAULT, FORECAST = "fault", "calibrated fault", "forecast"
+PROMOTED_TABLE = "promoted_model"
 
 
 def runs_path(spark: SparkSession) -> str:
@@ -217,6 +228,7 @@ def log_run(
     params: dict,
     metrics: dict,
     data_source: str = "",
+    purpose: str = FAULT,
 ) -> str:
     """Save ``model`` under a new run folder and append its record to the runs table.
 
@@ -238,6 +250,7 @@ def log_run(
         float(metrics.get("accuracy", 0.0)),
         data_source,
         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        purpose,
     )
     spark.createDataFrame([record], RUNS_SCHEMA).write.mode("append").parquet(runs_path(spark))
     return run_id
@@ -246,7 +259,7 @@ def log_run(
 def read_runs(spark: SparkSession) -> DataFrame:
     """All logged runs (empty when nothing was logged yet)."""
     try:
-        return spark.read.schema(RUNS_SCHEMA).parquet(runs_path(spark))
+        return spark.read.schema(RUNS_SCHEMA).parquet(runs_path(spark)).fillna(FAULT, ["purpose"])
     except AnalysisException:
         return spark.createDataFrame([], RUNS_SCHEMA)
 
@@ -255,5 +268,27 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def find_run(spark: SparkSession, run_id: str) -> Row:
+    """The record of a logged run; an unknown id is an error."""
+    run = read_runs(spark).where(F.col("run_id") == run_id).first()
+    if run is None:
+        raise KeyError(f"no model run {run_id!r} is logged")
+    return run
+
+
+def promote(spark: SparkSession, run_id: str) -> None:
+    """Make a logged run the promoted one, in place of any other."""
+    run = find_run(spark, run_id)
+    promoted = spark.createDataFrame([(run.run_id, run.model_path)], "run_id string, model_path string")
+    write_table(promoted.withColumn("promoted_at", F.current_timestamp()), PROMOTED_TABLE)
+
+
+def promoted_run(spark: SparkSession) -> str | None:
+    """Id of the promoted run, if any."""
+    if not spark.catalog.tableExists(qualified(spark, PROMOTED_TABLE)):
+        return None
+    return read_table(spark, PROMOTED_TABLE).first()["run_id"]
+
+
 def row_key_md5(seed: int = SEED, key: Sequence[str] = KEY):
     return key_md5(seed, *key)

@@ -50,6 +50,8 @@ class Node:
     threshold: float | None = None
     left: Node | None = None
     right: Node | None = None
+    #: Training rows that reached the node.
+    weight: float = 0.0
 
     @property
     def is_leaf(self) -> bool:
@@ -79,13 +81,14 @@ def threshold_scorer(limits: dict[str, float], features: Sequence[str]) -> TreeS
 
 
 def forest_scorer(
-    spark: SparkSession, forest_path: str, features: Sequence[str], target_class: int
+    spark: SparkSession, forest_path: str, features: Sequence[str], target_class: int | None = None
 ) -> TreeScorer:
     """Probability of ``target_class`` under a saved random-forest classifier.
 
     Reads the forest's saved node table (one row per node; its size is bounded
     by the model, not the data) and rebuilds the trees.  A leaf's value is its
-    share of ``target_class`` among the training counts at the leaf; the forest
+    share of ``target_class`` among the training counts at the leaf, or its
+    prediction in a regression forest (no ``target_class``); the forest
     averages its trees.
     """
     rows = spark.read.parquet(f"{forest_path}/data").select("treeID", "nodeData").collect()
@@ -95,12 +98,16 @@ def forest_scorer(
 
     def build(nodes: dict[int, object], node_id: int) -> Node:
         n = nodes[node_id]
-        if n.leftChild < 0:
-            stats = list(n.impurityStats)
+        stats = list(n.impurityStats)
+        if target_class is None:
+            total, value = stats[0], n.prediction  # a regression node's statistics start with its number of rows
+        else:
             total = sum(stats)
-            share = stats[target_class] / total if total > 0 and target_class < len(stats) else 0.0
-            return Node(value=share)
+            value = stats[target_class] / total if total > 0 and target_class < len(stats) else 0.0
+        if n.leftChild < 0:
+            return Node(value=value, weight=total)
         return Node(
+            weight=total,
             feature=n.split.featureIndex,
             threshold=float(n.split.leftCategoriesOrThreshold[0]),
             left=build(nodes, n.leftChild),
