@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: Labelled texts sampled per language, and the characters taken of each: the bounds of what is learned.
-SAMPLE_TEXTS = 128
+#: Pieces of labelled texts sampled per language, and their characters: the bounds of what is learned.
+SAMPLE_PIECES = 128
 SAMPLE_CHARS = 2_000
 LEVEL = 3
 #: Characters encoded at a time, so that the dictionary serves all of a long text.
@@ -32,20 +32,22 @@ def letters(text: Column) -> Column:
 
 
 def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """One dictionary per non-null label, from at most ``SAMPLE_TEXTS`` texts of each.
+    """One dictionary per non-null label, from at most ``SAMPLE_PIECES`` pieces of its texts.
 
-    Per label, keys fall into ``SAMPLE_TEXTS`` buckets and each bucket gives the
-    key that hashes lowest, so any row may be drawn and no large group is
-    gathered.  Labels without any letter in their sampled texts are left out.
+    Whole texts are cut into pieces, and any piece may be drawn: per label they
+    fall into ``SAMPLE_PIECES`` buckets and each bucket gives the one that
+    hashes lowest, so no large group is gathered.  Labels without any letter in
+    their sample are left out.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
-    draw = F.xxhash64("key")
-    drawn = rows.groupBy("lang", F.pmod(draw, F.lit(SAMPLE_TEXTS)).alias("bucket")).agg(F.min(draw).alias("draw"))
+    cut = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{SAMPLE_CHARS}}}"), F.lit(0))
+    pieces = labelled.where(F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.posexplode(cut).alias("piece", "text"))
+    draw = F.xxhash64("key", "piece")
+    drawn = pieces.groupBy("lang", F.pmod(draw, F.lit(SAMPLE_PIECES)).alias("bucket")).agg(F.min(draw).alias("draw"))
     sample = (
-        rows.withColumn("draw", draw)
+        pieces.withColumn("draw", draw)
         .join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"])
         .groupBy("lang", "draw")
-        .agg(F.max(F.substring(letters(F.col("text")), 1, SAMPLE_CHARS)).alias("words"))
+        .agg(F.max(letters(F.col("text"))).alias("words"))
         .where("words != ''")
         .orderBy("lang", "draw")
         .collect()
@@ -104,24 +106,21 @@ def identify(
     margins under ``MIN_MARGIN``.  Rows are judged one by one: repeated rows
     give repeated results, an empty table gives none.
     """
-    rows = docs.select(*[F.col(c) for c in carry], letters(F.col(text)).alias("__words"))
-    kept, added = rows.drop("__words").schema, [prefix + name for name in ("lang_pred", "score", "accepted")]
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder.of(dictionaries)
         for batch in batches:
-            found = [encoder.best(words.as_py()) for words in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(
+            found = [encoder.best(words.as_py()) for words in batch]
+            yield pa.StructArray.from_arrays(
                 [
-                    *batch.columns[:-1],
                     pa.array([name for name, _ in found], pa.string()),
                     pa.array([margin for _, margin in found], pa.float64()),
                     pa.array([name != UNDETERMINED and margin >= MIN_MARGIN for name, margin in found], pa.bool_()),
                 ],
-                names=[*batch.schema.names[:-1], *added],
+                names=["lang_pred", "score", "accepted"],
             )
 
-    schema = type(kept)(list(kept.fields))
-    for name, kind in zip(added, ("string", "double", "boolean"), strict=True):
-        schema = schema.add(name, kind)
-    return rows.mapInArrow(judge, schema)
+    # Only the words go through Python; what is carried along stays where it is.
+    judged = docs.select(*carry, judge.asNondeterministic()(letters(F.col(text))).alias("__judged"))
+    return judged.select(*carry, *[F.col("__judged")[name].alias(prefix + name) for name in ("lang_pred", "score", "accepted")])

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.sources.staging import staged
 
 #: Characters of a candidate that needs no name, and how many there are at least.
 LEAST_LENGTH = 16
@@ -157,7 +158,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id"
     findings and drawn ``examples`` serve.
     """
     words = dictionary(docs, text)
-    found = findings(docs, words, key, text, path)
+    found = staged(findings(docs, words, key, text, path), "secret-findings")  # read for labels, training and verdicts
     model = None if labelled is None else train(labelled)
     if model is None:
         model = train(found.withColumn("label", clear_label()), examples(docs.sparkSession, words))

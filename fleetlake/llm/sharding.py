@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from fleetlake.sources.staging import staged
 
 SIZES = ("bytes", "tokens", "rows")
+#: How much each size counts in the dot product: bytes have to come out even, the others as far as that allows.
+WEIGHTS = (32, 1, 1)
 #: Bundles of small groups, and the share of the corpus from which a group is placed alone.
 BUNDLES = 8_192
 LARGE_SHARE = 1 / BUNDLES
-#: Share of the bytes that is placed by bytes alone.
-SETTLED = 1 / 4
 #: Pieces of a group that is larger than a shard.
 CUTS = 1_024
 #: Rows numbered together within a shard.
@@ -35,18 +35,15 @@ def place(sizes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each item, by vector bin packing of its (scaled) sizes.
 
     A shard's capacity is an equal share of the total.  An item goes where its
-    dot product with the residual capacity is highest; what a shard holds too
-    much of counts as negative.  The smallest items, with the last ``SETTLED``
-    of the first size, even out that size alone.  Ties: the lowest shard.
+    dot product with the residual capacity, weighted by ``WEIGHTS``, is highest;
+    what a shard holds too much of counts as negative.  Ties: the lowest shard.
     """
     total = np.maximum(sizes.sum(axis=0), 1)
     scaled = sizes / total
     residual = np.full((shards, sizes.shape[1]), 1 / shards)
     chosen = np.empty(len(sizes), np.int64)
-    order = np.argsort(-scaled.max(axis=1), kind="stable")
-    left = 1 - np.cumsum(scaled[order, 0])
-    for item, rest in zip(order, left, strict=True):
-        chosen[item] = best = int(np.argmax(residual @ scaled[item] if rest > SETTLED else residual[:, 0]))
+    for item in np.argsort(-scaled.max(axis=1), kind="stable"):
+        chosen[item] = best = int(np.argmax(residual @ (scaled[item] * WEIGHTS)))
         residual[best] -= scaled[item]
     return chosen
 

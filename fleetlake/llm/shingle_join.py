@@ -242,9 +242,9 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     have equal sets and are linked; ``key`` should not be null.
     """
     described = describe(docs, key, text, words, percent)
-    sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits"), F.count("*").alias("copies")), "distinct-sets")
+    sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits"), F.max("first").alias("first"), F.count("*").alias("copies")), "distinct-sets")
     # Dealt out by shingle once, for both the leaders and their members.
-    routed = described.where("set is not null").select(F.explode("first").alias("shingle"), "set").repartition("shingle")
+    routed = sets.select(F.explode("first").alias("shingle"), "set").repartition("shingle")
     leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
     members = routed.join(leaders, "shingle").select("leader", "set").distinct()
     # A set whose neighbours in order of size are too small or too large has no partner in its group.
@@ -309,10 +309,12 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     nothing = F.lit(None).cast("long").alias("component")
     found = found.union(links.where("b is null").select("a", nothing, "linked")).union(sets.where("copies > 1").select("set", nothing, F.col("copies") - 1))
     found = found.groupBy("set").agg(F.max("component").alias("component"), F.sum("links").alias("links"))
-    named = described.select("key", "n", "set").join(found, "set", "left")
-    named = named.withColumn("component", F.coalesce("component", "set"))
-    least = named.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
-    return named.join(least, "component", "left").select(
+    # The smallest key of a component follows from those of its sets; documents then find it by their set.
+    grouped = found.join(sets.select("set", "key"), "set").withColumn("component", F.coalesce("component", "set"))
+    least = grouped.groupBy("component").agg(F.min("key").alias("component_id"))
+    known = grouped.select("set", "component", "links").join(least, "component").select("set", "component_id", "links")
+    known = broadcast_if_small(staged(known, "components"))
+    return described.select("key", "n", "set").join(known, "set", "left").select(
         F.col("key").alias(key),
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "key").alias("component_id"),

@@ -42,7 +42,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
+        # A text that holds such a token's name is encoded as a whole: the library looks for them first.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -69,7 +70,7 @@ class WordTokenizer:
         """The ids of each text; a null text has none."""
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        split = [None if not t or INNER_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [None if not t or INNER_SPACE.search(t) or any(a in t for a in self.added) else t.split(" ") for t in texts]
         known = self.known
         heads = [words.pop(0) if words else "" for words in split]  # no space precedes a text's first word
         missing = set().union(*filter(None, split)).difference(known)

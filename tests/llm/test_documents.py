@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetlake.llm import imatch, language_id, mixing, packing, secret_scan, sharding, shingle_join, token_files
 from fleetlake.llm.components import components
@@ -32,7 +33,7 @@ def docs(spark, rows):
 @pytest.fixture(scope="module")
 def ids(rows):
     """Each document's token ids, straight from the tokenizers library."""
-    tokenizer = word_tokenizer(default_tokenizer_file()).tokenizer
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
     return {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids for r in rows}
 
 
@@ -134,11 +135,10 @@ def test_range_coder_round_trip():
     assert len(coded[4]) < 100  # repetition costs next to nothing
 
 
-@pytest.mark.parametrize("text", ["a   b", "a \n \n b", " x", "x ", "  ", "a\n  b", "it's 's x's.", " '", "don't. 'll", "12. 3,4", "\t a\t b", "a. \n", "x.'s y!'t", "a  b"])
+@pytest.mark.parametrize("text", ["a   b", "a \n \n b", " x", "x ", "  ", "a\n  b", "it's 's x's.", " '", "don't. 'll", "12. 3,4", "\t a\t b", "a. \n", "x.'s y!'t", "a  b", "<|endoftext|> x", "a <|endoftext|>, b<|endoftext|>c <|endoftext"])
 def test_words_encode_like_whole_texts(text):
-    tokenizer = word_tokenizer(default_tokenizer_file())
-    expected = np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    assert tokenizer.encode([text, "x " + text]) [0] == expected
+    expected = np.array(Tokenizer.from_file(default_tokenizer_file()).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert word_tokenizer(default_tokenizer_file()).encode([text, "x " + text])[0] == expected
 
 
 def shingles(text, words=5):
