@@ -18,31 +18,44 @@ from fleetlake.sources.staging import staged
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or no language fits better than another."""
+    """Drop documents whose language can't be told: no letters, or no language fits better than another.
+
+    Each row is judged by its text alone: null ids, nulls elsewhere and repeated rows stay as they are.
+    """
     found = language_id.identify(docs, language_id.learn(docs), carry=docs.columns, prefix="__")
     return found.where("__accepted").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    ids = staged(shingle_join.link(docs), "components").where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id (a null id is the largest).
+
+    Documents are told apart by id and text, so different texts that share an
+    id, or have none, all stay; of repeated rows one stays.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn("__name", name)
+    found = staged(shingle_join.link(named.select("__name", "text"), key="__name"), "components")
+    kept = found.where(F.col("__name") == F.col("component_id")).groupBy("__name").count()
+    rows = named.join(broadcast_if_small(kept.select("__name")), "__name", "left_semi")
     # Texts are only moved to find repeated rows where there are any.
-    return kept if ids.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    return (rows if kept.where("count > 1").isEmpty() else rows.dropDuplicates(["__name"])).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays."""
+    """Replace secrets in the texts; every document stays, null and empty texts as they are."""
     return secret_scan.redact(docs, secret_scan.scan(docs)).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Serve small sources up to twice, so that no source dominates; every document is served."""
-    return mixing.mix(docs).select(docs.columns)
+    """Serve small sources up to twice, so that no source dominates; every document is served, in mixed order.
+
+    Repeated rows, null ids and a null source (a source of its own) count like all others.
+    """
+    return mixing.mix(docs).repartitionByRange("mix_place").sortWithinPartitions("mix_place").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents, repetitions included, into training sequences."""
+    """Pack the documents, repetitions included, into training sequences; a null text is an empty one."""
     return packing.pack(docs, default_tokenizer_file())
 
 
