@@ -48,6 +48,9 @@ BLOCK = 2_048
 #: Shingle counts are kept in this many buckets; a bucket is popular from this share of the documents on.
 BUCKETS, POPULAR = 1 << 20, 1 / 500
 
+#: Characters shingled at once; each takes some fifty bytes meanwhile.
+SLICE_CHARS = 400_000
+
 _U = np.uint64
 
 
@@ -60,7 +63,7 @@ def popular_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n = np.zeros(BUCKETS, np.int64), 0
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, SLICE_CHARS):
             n += len(texts)
             counts += np.bincount((np.concatenate(shingle_sets(texts, words)) >> _U(44)).astype(np.int64), minlength=BUCKETS)
         often = np.flatnonzero(counts > 2 * counts.mean())  # the rest is chance
@@ -81,7 +84,7 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = np.unpackbits(popular).astype(bool)
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, SLICE_CHARS):
             found, ids, bits, first = shingle_sets(texts, words), [], [], []
             for s in found:
                 ids.append(int.from_bytes(_digest(s), "little", signed=True) if len(s) else None)
@@ -273,7 +276,7 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     possible = staged(groups.applyInArrow(prune, "leader long, part string, own int, set long"), "possible-links")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, SLICE_CHARS):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())], names=["set", "shingles"]
             )

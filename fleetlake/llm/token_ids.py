@@ -104,14 +104,14 @@ def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
 SLICE_CHARS = 2_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Slices of the batches with their texts (the last column), a few million characters each or one text."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_chars: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Slices of the batches with their texts (the last column), about ``slice_chars`` characters each or one text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_pylist()
         start, chars = 0, 0
         for end, size in enumerate(sizes, 1):
             chars += size
-            if chars >= SLICE_CHARS or end == len(sizes):
+            if chars >= slice_chars or end == len(sizes):
                 part = batch.slice(start, end - start)
                 yield part, part.column(part.num_columns - 1).to_pylist()
                 start, chars = end, 0
