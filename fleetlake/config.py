@@ -13,6 +13,8 @@ so that a cluster can point them at shared storage:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,17 +29,25 @@ def use_utc(spark: SparkSession) -> None:
 
 # Largest generated method HotSpot compiles to machine code (its HugeMethodLimit).
 JIT_METHOD_LIMIT = 8000
+METHOD_LIMIT_KEY = "spark.sql.codegen.hugeMethodLimit"
 
 
-def use_jit_sized_codegen(spark: SparkSession) -> None:
+@contextmanager
+def jit_sized_codegen(spark: SparkSession) -> Iterator[None]:
     """Let whole-stage code generation give up on methods the JIT would not compile.
 
     Jobs with wide per-row arithmetic (the Shapley explanations) can fuse into
     a generated method above HotSpot's limit, which then runs interpreted;
     with this limit Spark instead runs that stage with smaller, compiled
-    per-expression code.
+    per-expression code.  Other queries must not see it - some, like those that
+    apply a model, only run as generated code - so jobs finish their work inside.
     """
-    spark.conf.set("spark.sql.codegen.hugeMethodLimit", str(JIT_METHOD_LIMIT))
+    before = spark.conf.get(METHOD_LIMIT_KEY)
+    spark.conf.set(METHOD_LIMIT_KEY, str(JIT_METHOD_LIMIT))
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT_KEY, before)
 
 
 def lake_root(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.config import use_jit_sized_codegen, use_utc
+from fleetlake.config import jit_sized_codegen, use_utc
 from fleetlake.functions.labels import CRITICAL_LIMITS, fault_label
 from fleetlake.functions.paths import landing_date
 from fleetlake.ml import model as fm
@@ -28,6 +28,7 @@ from fleetlake.operators.indicators import fault_heatmap
 from fleetlake.plans import sql
 from fleetlake.plans.layer_jobs import silver_frame, silver_sql
 from fleetlake.schemas import FEATURES, LABEL, TELEMETRY
+from fleetlake.sources.staging import staged
 from fleetlake.sources.tables import read_table, write_table
 
 NUM_TREES = 10
@@ -98,10 +99,10 @@ def critical_rule_scorer() -> shapley.TreeScorer:
 def shapley_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Shapley contributions of each feature to each test row's critical-rule score."""
     use_utc(spark)
-    use_jit_sized_codegen(spark)
     frame = model_frame(spark, tables_dir)
     test = frame.where(F.col("split") == "test")
-    return shapley.explain(test, critical_rule_scorer(), background(frame), fm.KEY)
+    with jit_sized_codegen(spark):
+        return staged(shapley.explain(test, critical_rule_scorer(), background(frame), fm.KEY), "explained")
 
 
 def shapley_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,11 +192,11 @@ def forest_critical_scorer(spark: SparkSession, model_path: str, model: Pipeline
 def explain_fault_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Shapley contributions to each test row's predicted critical-fault probability."""
     use_utc(spark)
-    use_jit_sized_codegen(spark)
     path, model = saved_model(spark, tables_dir)
     frame = model_frame(spark, tables_dir)
     test = frame.where(F.col("split") == "test")
-    return shapley.explain(test, forest_critical_scorer(spark, path, model), background(frame), fm.KEY)
+    with jit_sized_codegen(spark):
+        return staged(shapley.explain(test, forest_critical_scorer(spark, path, model), background(frame), fm.KEY), "explained")
 
 
 def model_log(spark: SparkSession, tables_dir: str) -> DataFrame:
