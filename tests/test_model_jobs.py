@@ -179,3 +179,9 @@ def test_drift_report_covers_every_dated_held_out_row(spark, tables_dir):
     for r in drift:
         assert 0.0 <= r.accuracy <= 1.0
         assert 0.0 <= r.predicted_fault_share <= 1.0 and 0.0 <= r.labelled_fault_share <= 1.0
+
+
+def test_explanations_leave_the_session_as_it_was(spark, small_dir):
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    jobs.shapley_values(spark, small_dir)
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
