@@ -19,6 +19,9 @@ LANDED_TABLES = (
     "plan_documents",
     "bronze_file_log",
     "route_changes",
+    "unit_positions",
+    "weather_stations",
+    "station_weather",
 )
 
 
