@@ -1,21 +1,23 @@
 """Exact top-k search by inner product, with M-trees.
 
-Vectors get one more component, so that all have the same length; the largest
-inner product then belongs to the smallest distance, and the triangle
-inequality applies.  An M-tree keeps vectors in pages.  An entry of a page
-stores its distance to the page's pivot, and an inner entry also the radius
-that covers everything below.  A best-first search opens pages by the least
-distance that anything below can have, and the stored distances rule out most
-entries before their own distance is computed.
-
-Spark deals the vectors out to trees of bounded size and the queries to blocks
-of bounded size; every block searches every tree.
+An M-tree keeps vectors in pages.  An entry of a page stores its distance to
+the page's pivot, and an inner entry also the radius that covers everything
+below.  A best-first search opens pages by the least distance that anything
+below can have, and the stored distances rule out most entries before their own
+distance is computed.  Vectors get one more component, so that all of a tree
+have the same length; the largest inner product then belongs to the smallest
+distance, and the triangle inequality applies.
+
+Spark deals each vector to the nearest of a bounded number of pivots, the top
+level of the forest, and cells that are too large for one tree to several.
+Queries travel to the trees: first to those of their own cell, then to the
+cells that can still hold a better vector.  Trees are of bounded size, and the
+queries pass by in batches.
 """
 
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,12 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.staging import staged
 
-#: Vectors of a tree, queries of a block, entries of a page.
-TREE, BLOCK, PAGE = 20_000, 2_000, 256
-#: Distances are rounded; squared ones differ by at least 2 between two scores.
-SLACK = 1e-3
+#: Bytes of a tree's vectors, entries of a page, cells at most.
+TREE, PAGE, CELLS = 8 << 20, 256, 512
+#: Rounding can change a distance by less than this share of the vectors' length.
+BLUR = 3e-7
+#: Larger components have squares that no double holds.
+LARGEST = 1e150
+INT64 = np.iinfo(np.int64)
 
 
 class Page(NamedTuple):
@@ -65,11 +71,11 @@ class MTree:
         self.pages.append(page)
         return len(self.pages) - 1
 
-    def search(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that hold the ``k`` nearest points, and all others as near as the last of them."""
+    def search(self, query: np.ndarray, k: int, limit: float, blur: float) -> np.ndarray:
+        """Rows that hold the ``k`` nearest points within ``limit``, and all others as near as the last of them, give or take ``blur``."""
         best = np.zeros(0)  # the least distances so far, up to k
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        limit, length = np.inf, float(query @ query)
+        found = [(best, np.zeros(0, dtype=int))]
+        limit, length = limit + blur, float(query @ query)
         queue: list[tuple[float, int, float | None]] = [(0.0, self.root, None)]
         while queue and queue[0][0] <= limit:
             _, number, to_pivot = heapq.heappop(queue)
@@ -85,7 +91,7 @@ class MTree:
                     found.append((distance[hit], page.below[near][hit]))
                     best = np.sort(np.append(best, distance[hit]))[:k]
                     if len(best) == k:
-                        limit = float(np.sqrt(best[-1] ** 2 + SLACK))
+                        limit = min(limit, float(best[-1]) + blur)
                 continue
             for d, radius, below in zip(distance.tolist(), page.radius[near].tolist(), page.below[near].tolist(), strict=True):
                 if d - radius <= limit:
@@ -93,11 +99,39 @@ class MTree:
         return np.concatenate([rows[distance <= limit] for distance, rows in found])
 
 
-def whole_numbers(vector: Column) -> Column:
-    """Each component as ``floor(256 * x)``; null for vectors that are null or hold a null or non-finite component."""
-    double = F.transform(vector, lambda x: x.cast("double"))
-    bad = F.exists(double, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(~F.coalesce(bad, F.lit(True)), F.transform(double, lambda x: F.floor(x * 256).cast("long")))
+def products(values: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; those beyond 64 bits become the outermost one."""
+    largest = np.abs(values).max(axis=1, initial=0) * np.abs(query).max(initial=0) * len(query)
+    small = largest < 2**53  # every partial sum is exact
+    scores = np.zeros(len(values), dtype=np.int64)
+    scores[small] = values[small] @ query
+    wide = [int(x) for x in query] if not small.all() else []
+    for row in np.flatnonzero(~small):
+        scores[row] = min(max(sum(int(x) * y for x, y in zip(values[row], wide, strict=True)), INT64.min), INT64.max)
+    return scores
+
+
+class SearchedTree:
+    """The vectors of one tree, with the scores of their inner products."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        norms = (values**2).sum(axis=1)
+        self.ids, self.values, self.longest = ids, values, norms.max()
+        self.tree = MTree(np.column_stack([values, np.sqrt(self.longest - norms)]))
+
+    def best(self, name: int, query: np.ndarray, k: int, least: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors other than ``name``, if they score ``least`` or more."""
+        lengths = float(query @ query) + self.longest
+        limit = np.inf if least in (None, INT64.min) else np.sqrt(max(lengths - 2.0 * least, 0.0))
+        near = self.tree.search(np.append(query, 0), k + 1, limit, BLUR * np.sqrt(lengths))
+        near = near[self.ids[near] != name]
+        scores = products(self.values[near], query)
+        first = np.lexsort((self.ids[near], ~scores))[:k]  # ~ reverses the order without overflow
+        return self.ids[near][first], scores[first]
+
+
+def matrix(vectors: pa.Array, size: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), size)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -105,49 +139,102 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``.  Components
     count as whole numbers, ``floor(256 * x)``, so scores are exact; ties go to
-    the smaller ``key``, which should be unique.  A query's own row is no
-    candidate.  Rows whose vector is null or holds a null or non-finite
-    component take no part, and only vectors of one length are compared.
+    the smaller ``key``, which should be unique.  A score beyond 64 bits is
+    given as the largest or smallest long.  A query's own row is no candidate.
+    Rows whose vector is null or holds a null or non-finite component (or one
+    beyond 1e150) take no part, and only vectors of one length are compared.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), whole_numbers(F.col(vector)).alias("v"), is_query.alias("asks"))
-    rows = rows.where("v is not null").withColumn("norm", F.aggregate("v", F.lit(0).cast("long"), lambda a, x: a + x * x))
-    rows = staged(rows.withColumn("size", F.size("v")), "vectors")
-    count = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max("norm").alias("norm")).first()
-    trees, blocks = -(-count["all"] // TREE) or 1, -(-count["asking"] // BLOCK) or 1
-    longest = count["norm"] or 0
-
-    def build(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        norms = group["norm"].to_numpy()
-        values = group["v"].combine_chunks().flatten().to_numpy().reshape(len(norms), -1)
-        points = np.column_stack([values, np.sqrt(longest - norms)]).astype(float)
-        tree = pickle.dumps((group["id"].to_numpy(), values, MTree(points)))
-        return pa.table({"size": group["size"][:1], "tree": pa.array([tree], pa.binary())})
-
-    def gather(group: pa.Table) -> pa.Table:
-        queries = pickle.dumps((group["id"].to_numpy(), group["v"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)))
-        return pa.table({"size": group["size"][:1], "block": group["part"][:1], "queries": pa.array([queries], pa.binary())})
+    double = F.transform(F.col(vector), lambda x: x.cast("double"))
+    fine = F.coalesce(F.forall(double, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST)), F.lit(False))
+    rows = vectors.where(fine & F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("id"), F.size(vector).alias("size"), F.coalesce(is_query, F.lit(False)).alias("asks"), double.alias("v")
+    )
+    total = rows.agg(F.sum((F.col("size") + 1).cast("long") * 8)).first()[0] or 0
+    cells = min(CELLS, -(-total // TREE) or 1)
+    # Any vectors serve as pivots; these are a random choice that a repeated task makes again.
+    chosen = [np.floor(256 * np.array(r.v, dtype=float)) for r in rows.orderBy(F.xxhash64("id"), "id").limit(cells).select("v").collect()]
+    pivots = {size: np.array([p for p in chosen if len(p) == size]) for size in {len(p) for p in chosen}}
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size"].to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                values = np.floor(256 * matrix(part["v"], size))
+                centres = pivots.get(size, np.zeros((1, size)))
+                cell = ((centres**2).sum(axis=1) - 2 * values @ centres.T).argmin(axis=1)
+                away = np.linalg.norm(values - centres[cell], axis=1)
+                whole = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * size, values.ravel())
+                columns = [part["id"], part["size"], part["asks"], whole, pa.array(cell, pa.int32()), pa.array(away)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "asks", "v", "cell", "away"])
+
+    dealt = staged(rows.mapInArrow(deal, "id long, size int, asks boolean, v array<double>, cell int, away double"), "vectors")
+    # One row per cell; vectors of a length without a pivot share one.
+    trees = F.ceil(F.count("*") * (F.col("size") + 1) * 8 / TREE).cast("int")
+    balls = staged(dealt.groupBy("size", "cell").agg(F.max("away").alias("radius"), trees.alias("trees")), "cells")
+    known = [(r.size, r.cell, r.radius) for r in balls.collect()]
+    n_trees = balls.agg(F.sum("trees")).first()[0] or 1
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every other cell that can hold a vector as good as its ``least`` score."""
+        for batch in batches:
+            sizes, own = batch["size"].to_numpy(), batch["cell"].to_numpy()
+            least = batch["least"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
+            for size in np.unique(sizes).tolist():
+                here = np.flatnonzero(sizes == size)
+                queries = matrix(batch["v"].take(pa.array(here)), size)
+                lengths = np.linalg.norm(queries, axis=1)
+                for cell, radius in [(c, r) for s, c, r in known if s == size]:
+                    centre = pivots.get(size, np.zeros((1, size)))[cell]
+                    margin = 1 + 1e-9 * lengths * (np.linalg.norm(centre) + radius)
+                    goes = (queries @ centre + lengths * radius + margin >= least[here]) & (own[here] != cell)
+                    sent = batch.take(pa.array(here[goes]))
+                    yield sent.set_column(sent.schema.get_field_index("cell"), "cell", pa.array(np.full(len(sent), cell), pa.int32()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come tree by tree, its vectors before its queries."""
+        current, held, tree = None, [], None
         for batch in batches:
-            for tree, queries in zip(batch.column(0), batch.column(1), strict=True):
-                (ids, values, index), (names, wanted) = pickle.loads(tree.as_py()), pickle.loads(queries.as_py())
-                hits = []
-                for name, query in zip(names.tolist(), wanted, strict=True):
-                    near = index.search(np.append(query, 0).astype(float), k + 1)
-                    near = near[ids[near] != name]
-                    scores = values[near] @ query
-                    best = np.lexsort((ids[near], -scores))[:k]
-                    hits += [(name, i, s) for i, s in zip(ids[near][best].tolist(), scores[best].tolist(), strict=True)]
-                columns = zip(*hits, strict=True) if hits else [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
-
-    part = F.pmod(F.xxhash64("id"), F.lit(trees))
-    forest = rows.withColumn("part", part).groupBy("size", "part").applyInArrow(build, "size int, tree binary")
-    asking = rows.where("asks").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    asking = asking.groupBy("size", "part").applyInArrow(gather, "size int, block long, queries binary")
-    # Each tree meets each block of queries once.
-    met = forest.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asking, ["size", "block"])
-    found = met.select("tree", "queries").repartition(trees * blocks).mapInArrow(search, "query_id long, id long, score long")
+            order = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(int) for c in ("size", "cell", "tree", "asks")])
+            starts = np.flatnonzero(np.r_[True, (order[1:] != order[:-1]).any(axis=1)]) if len(order) else []
+            hits = []
+            for start, end in zip(starts, [*starts[1:], len(order)], strict=True):
+                name, asks = tuple(order[start, :3]), order[start, 3]
+                ids, values = batch["id"][start:end].to_numpy(), matrix(batch["v"][start:end], name[0])
+                if name != current:
+                    current, held, tree = name, [], None
+                if not asks:
+                    held.append((ids, values))
+                    continue
+                if held:
+                    tree, held = SearchedTree(*[np.concatenate(part) for part in zip(*held, strict=True)]), []
+                if tree is None:  # no vector was dealt to it
+                    continue
+                for query, wanted, least in zip(ids.tolist(), values, batch["least"][start:end].to_pylist(), strict=True):
+                    found, scores = tree.best(query, wanted, k, least)
+                    hits += zip([query] * len(found), found.tolist(), scores.tolist(), strict=True)
+            columns = zip(*hits, strict=True) if hits else [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
+
+    sizes = broadcast_if_small(balls.select("size", "cell", "trees"))
+    none = F.lit(None).cast("long").alias("least")
+    hashed = F.pmod(F.xxhash64("id"), F.col("trees")).cast("int").alias("tree")
+    members = dealt.join(sizes, ["size", "cell"]).select("size", "cell", hashed, F.lit(False).alias("asks"), "id", "v", none)
+
+    def visit(queries: DataFrame) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree")
+        visitors = queries.join(sizes, ["size", "cell"]).select("size", "cell", every, F.lit(True).alias("asks"), "id", "v", "least")
+        met = members.union(visitors).repartition(n_trees, "size", "cell", "tree").sortWithinPartitions("size", "cell", "tree", "asks")
+        return met.mapInArrow(search, "query_id long, id long, score long")
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    asking = dealt.where("asks").select("id", "size", "cell", "v")
+    near = staged(ranked(visit(asking.withColumn("least", none))), "near-vectors")
+    least = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    waiting = asking.join(least, "id", "left").select("id", "size", "cell", "v", "least")
+    far = visit(waiting.mapInArrow(reach, waiting.schema))
+    return ranked(near.drop("rank").union(far)).select("query_id", "rank", F.col("id").alias(key), "score")

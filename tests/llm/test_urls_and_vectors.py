@@ -54,10 +54,10 @@ def test_automaton_equals_regular_expressions():
         assert [bool(pattern.fullmatch(t)) for t in texts] == found[:, j].tolist(), glob
 
 
-@pytest.mark.parametrize("tree", [nearest.TREE, 150])
+@pytest.mark.parametrize("tree", [nearest.TREE, 6_000])
 def test_top_k_equals_brute_force(spark, tree, monkeypatch):
     monkeypatch.setattr(nearest, "TREE", tree)
-    monkeypatch.setattr(nearest, "BLOCK", 7)
+    monkeypatch.setattr(nearest, "PAGE", 16)
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(600, 6)) * rng.uniform(0.1, 3, size=(600, 1))
     vectors[100:250] = vectors[99]  # many equal vectors
@@ -78,3 +78,25 @@ def test_top_k_equals_brute_force(spark, tree, monkeypatch):
 def test_vectors_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest.top_k(empty, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("tree", [nearest.TREE, 2_000])
+def test_large_components_and_mixed_lengths(spark, tree, monkeypatch):
+    monkeypatch.setattr(nearest, "TREE", tree)
+    rng = np.random.default_rng(1)
+    vectors = {i: rng.normal(size=4) for i in range(300)}
+    vectors |= {300: np.array([1e8, -1e8, 1e8, 1e8]), 301: np.array([3e9, 0, 0, 1]), 302: np.array([-1e38] * 4), 303: np.zeros(4)}
+    vectors |= {i: rng.normal(size=3) for i in range(400, 404)} | {500: np.zeros(0), 501: np.zeros(0)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    whole = {i: [int(x) for x in np.floor(256 * v)] for i, v in vectors.items()}
+    found = {}
+    for r in nearest.top_k(table, (F.col("vec_id") % 50 == 0) | (F.col("vec_id") > 300)).collect():
+        found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    for query in [i for i in vectors if i % 50 == 0 or i > 300]:
+        scores = {i: sum(a * b for a, b in zip(v, whole[query], strict=True)) for i, v in whole.items() if len(v) == len(whole[query]) and i != query}
+        kept = {i: min(max(s, -(2**63)), 2**63 - 1) for i, s in scores.items()}
+        best = sorted(scores, key=lambda i: (-kept[i], i))[:5]
+        if sum(s > 2**63 for s in scores.values()) > 5:  # more than fit: any of them may be given
+            assert {s for _, s in found[query].values()} == {2**63 - 1}
+        else:
+            assert found[query] == {rank: (i, kept[i]) for rank, i in enumerate(best, 1)}
