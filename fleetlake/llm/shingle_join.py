@@ -250,11 +250,13 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     routed = sets.select(F.explode("first").alias("shingle"), "set").repartition("shingle")
     leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
     members = routed.join(leaders, "shingle").select("leader", "set").distinct()
-    # A set whose neighbours in order of size are too small or too large has no partner in its group.
-    by_size = Window.partitionBy("leader").orderBy("n", "set")
+    # A set without another of like size has no partner in its group; the sizes alone tell, so no task sorts a group.
+    sized = members.join(sets.select("set", "n"), "set")
+    by_size = Window.partitionBy("leader").orderBy("n")
     smaller, larger = 100 * F.lag("n").over(by_size) >= percent * F.col("n"), percent * F.lead("n").over(by_size) <= 100 * F.col("n")
-    sized = members.join(sets.select("set", "n"), "set").withColumn("near", F.coalesce(smaller, F.lit(False)) | F.coalesce(larger, F.lit(False)))
-    members = staged(sized.where("near").select("leader", "set"), "set-groups")
+    near = (F.col("count") > 1) | F.coalesce(smaller, F.lit(False)) | F.coalesce(larger, F.lit(False))
+    sizes = sized.groupBy("leader", "n").count().withColumn("near", near).where("near").select("leader", "n")
+    members = staged(sized.join(sizes, ["leader", "n"]).select("leader", "set"), "set-groups")
 
     # Blocks i and j of a group meet in part (i, j); a group of one block has the part (0, 0) alone.
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
