@@ -30,7 +30,7 @@ from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.staging import staged
 
 #: Bytes of a tree's vectors, entries of a page, cells at most.
-TREE, PAGE, CELLS = 8 << 20, 256, 512
+TREE, PAGE, CELLS = 8 << 20, 1024, 512
 #: Rounding can change a distance by less than this share of the vectors' length.
 BLUR = 3e-7
 #: Larger components have squares that no double holds.
