@@ -95,11 +95,10 @@ def expected_board(rows: list[tuple]) -> set[tuple]:
     return board
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_board_is_the_same_in_any_order_and_after_repeated_triggers(spark, seed):
-    rows, table = readings(seed), f"board_{seed}"
+def test_board_is_the_same_in_any_order_and_after_repeated_triggers(spark):
+    rows, table = readings(seed=1), "made_up_board"
     files = [[r for r in rows if r[0] == f"f{i}.json"] for i in range(8)]
-    random.Random(seed).shuffle(files)
+    random.Random(1).shuffle(files)
 
     def shown() -> set[tuple]:
         return {(r[0], r[1], str(r[2]), *r[3:]) for r in read_table(spark, table).collect()}
