@@ -77,7 +77,7 @@ def popular_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """``key``, ``n``, ``set`` (a hash of the whole set), ``bits`` and ``first``, the shingles that route it."""
+    """``key``, ``n``, ``set`` (a hash of the whole set), ``bits``, ``first`` (the shingles that route it) and ``row``, a number of its own."""
     popular = np.zeros(BUCKETS, bool)
     popular[popular_buckets(docs, text, words)] = True
     popular = np.packbits(popular)
@@ -104,7 +104,8 @@ def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
             )
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return staged(rows.mapInArrow(sign, f"key {rows.dtypes[0][1]}, n long, set long, bits binary, first array<long>"), "shingle-sets")
+    signed = rows.mapInArrow(sign, f"key {rows.dtypes[0][1]}, n long, set long, bits binary, first array<long>")
+    return staged(signed.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -236,6 +237,16 @@ def connect(
     return links, linked
 
 
+def first_meetings(possible: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``possible`` without the groups whose sets all meet in one earlier group, where their pairs are compared.
+
+    Near copies share many shingles and so meet in many groups.
+    """
+    homes = possible.select("leader", "set").join(wanted.select("set", F.col("leaders")[0].alias("home")), "set")
+    spare = homes.groupBy("leader").agg(F.min("home").alias("home"), F.max("home").alias("last")).where("home = last and home != leader")
+    return possible.join(spare.select("leader"), "leader", "left_anti")
+
+
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``links`` of every row.
 
@@ -245,11 +256,16 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     have equal sets and are linked; ``key`` should not be null.
     """
     described = describe(docs, key, text, words, percent)
-    sets = staged(described.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.max("bits").alias("bits"), F.max("first").alias("first"), F.count("*").alias("copies")), "distinct-sets")
-    # Dealt out by shingle once, for both the leaders and their members.
-    routed = sets.select(F.explode("first").alias("shingle"), "set").repartition("shingle")
-    leaders = routed.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last")
-    members = routed.join(leaders, "shingle").select("leader", "set").distinct()
+    # Bitmaps and shingles stay where they are: only sets with copies are looked up, to keep one row of each.
+    some = described.where("set is not null")
+    several = some.groupBy("set").agg(F.min(F.struct(F.isnull("key").alias("unnamed"), "key", "row")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+    sets = some.join(broadcast_if_small(staged(several, "copied-sets")), "set", "left").where("kept is null or row = kept.row")
+    sets = staged(sets.select("set", "key", "n", "bits", "first", F.coalesce("copies", F.lit(1)).cast("long").alias("copies")), "distinct-sets")
+    # Dealt out by shingle once: the sets of a shingle find their leader among themselves.
+    sharing = Window.partitionBy("shingle")
+    routed = sets.select(F.explode("first").alias("shingle"), "set")
+    routed = routed.select("set", F.min("set").over(sharing).alias("leader"), F.max("set").over(sharing).alias("last"))
+    members = routed.where("leader != last").select("leader", "set").distinct()
     # A set without another of like size has no partner in its group; the sizes alone tell, so no task sorts a group.
     sized = members.join(sets.select("set", "n"), "set")
     by_size = Window.partitionBy("leader").orderBy("n")
@@ -306,7 +322,7 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
             "linked": pa.array([*[None] * len(links), *linked[some]], pa.int64()),
         })
 
-    compared = possible.join(wanted.select("set", "copies", "leaders"), "set")
+    compared = first_meetings(possible, wanted).join(wanted.select("set", "copies", "leaders"), "set")
     compared = compared.withColumn("earlier", F.filter("leaders", lambda other: other < F.col("leader"))).drop("leaders").join(full, "set")
     links = staged(compared.groupBy("leader", "part").applyInArrow(check, "a long, b long, linked long"), "links")
     # What is known of sets that are linked or have copies.

@@ -295,3 +295,11 @@ def test_short_passwords_are_found_and_redacted(spark):
         assert clean[i] == texts[i].replace(value, secret_scan.REDACTED)
     assert clean[len(given)] == again.replace("Winter2024!", secret_scan.REDACTED)
     assert clean[len(rows) - 1] == rows[-1]
+
+
+def test_sets_that_meet_in_an_earlier_group_are_fetched_for_that_group_alone(spark):
+    groups = {1: (1, 2, 3), 2: (2, 3), 3: (3, 4)}
+    possible = spark.createDataFrame([(g, "0-0", 0, s) for g, sets in groups.items() for s in sets], "leader long, part string, own int, set long")
+    wanted = spark.createDataFrame([(s, [g for g in groups if s in groups[g]]) for s in (1, 2, 3, 4)], "set long, leaders array<long>")
+    kept = shingle_join.first_meetings(possible, wanted)
+    assert sorted((r.leader, r.set) for r in kept.collect()) == [(1, 1), (1, 2), (1, 3), (3, 3), (3, 4)]
