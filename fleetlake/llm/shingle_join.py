@@ -7,8 +7,9 @@ share; documents connected by links form a component.
    never compared.
 2. **Routing.** If two sets overlap enough, each must hold one of the other's
    shingles among its own first few in any fixed order.  Sets that share such a
-   shingle are routed to the smallest of them, the group's leader.  Shingles
-   that occur in many documents come last in the order and rarely route.
+   shingle are routed to the smallest of them, the group's leader.  The rarer
+   a shingle, the earlier it comes in the order, so a passage that many
+   documents share rarely routes them.
 3. **Signature trees.** In each group the sets are the leaves of a tree whose
    nodes hold OR-combined shingle bitmaps and size ranges.  The tree is joined
    with itself from the root down; a pair of nodes is left out when the most
@@ -45,8 +46,8 @@ COMPARED_BYTES = 8_000_000
 LEAF, FANOUT = 16, 4
 #: Sets of a block of a large group.
 BLOCK = 2_048
-#: Shingle counts are kept in this many buckets; a bucket is popular from this share of the documents on.
-BUCKETS, POPULAR = 1 << 20, 1 / 500
+#: Shingle counts are kept in this many buckets, and added up in so many parts.
+BUCKETS, COUNT_PARTS = 1 << 22, 16
 
 #: Characters shingled at once; each takes some fifty bytes meanwhile.
 SLICE_CHARS = 400_000
@@ -54,42 +55,52 @@ SLICE_CHARS = 400_000
 _U = np.uint64
 
 
-def popular_buckets(docs: DataFrame, text: str, words: int) -> np.ndarray:
-    """Buckets of shingle hashes found in many documents.
+def frequency(docs: DataFrame, text: str, words: int) -> np.ndarray:
+    """For each bucket of shingle hashes a number that grows with how often its shingles occur.
 
-    They only decide the order in which shingles route, never whether a link
-    is found.  At most ``1 / POPULAR`` times the mean set size are returned.
+    Shingles share buckets by chance, but those of a repeated passage still
+    stand out among a text's own.  The numbers only decide the order in which
+    shingles route, never whether a link is found, and their size is fixed.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n = np.zeros(BUCKETS, np.int64), 0
+        counts = np.zeros(BUCKETS, np.uint32)
         for _, texts in text_slices(batches, SLICE_CHARS):
-            n += len(texts)
-            counts += np.bincount((np.concatenate(shingle_sets(texts, words)) >> _U(44)).astype(np.int64), minlength=BUCKETS)
-        often = np.flatnonzero(counts > 2 * counts.mean())  # the rest is chance
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *often]), pa.array([n, *counts[often]])], names=["bucket", "n"])
+            np.add.at(counts, bucket(np.concatenate(shingle_sets(texts, words))), 1)
+        if counts.any():
+            parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(counts, COUNT_PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
 
-    counted = docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    counted = staged(counted, "shingle-counts")
-    total = counted.where("bucket = -1").first()
-    least = max(3, POPULAR * total.n) if total else 0
-    return np.array([r.bucket for r in counted.where((F.col("bucket") >= 0) & (F.col("n") >= least)).select("bucket").collect()], np.int64)
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(BUCKETS // COUNT_PARTS)
+        for packed in table["counts"]:
+            total += np.frombuffer(pa.decompress(packed.as_buffer(), 4 * len(total), "zstd"), np.uint32)
+        # Positive half-precision numbers are in the same order as their bits.
+        share = np.minimum(total / total.mean(), np.finfo(np.float16).max).astype(np.float16) if total.any() else total.astype(np.float16)
+        return pa.table({"part": table["part"][:1], "frequency": pa.array([share.tobytes()], pa.binary())})
+
+    counted = docs.select(text).mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, frequency binary")
+    found = np.zeros((COUNT_PARTS, BUCKETS // COUNT_PARTS), np.uint16)
+    for row in counted.collect():
+        found[row.part] = np.frombuffer(row.frequency, np.uint16)
+    return found.ravel()
+
+
+def bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> _U(65 - BUCKETS.bit_length())).astype(np.int64)
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """``key``, ``n``, ``set`` (a hash of the whole set), ``bits``, ``first`` (the shingles that route it) and ``row``, a number of its own."""
-    popular = np.zeros(BUCKETS, bool)
-    popular[popular_buckets(docs, text, words)] = True
-    popular = np.packbits(popular)
+    often = frequency(docs, text, words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = np.unpackbits(popular).astype(bool)
         for batch, texts in text_slices(batches, SLICE_CHARS):
             found, ids, bits, first = shingle_sets(texts, words), [], [], []
             for s in found:
                 ids.append(int.from_bytes(_digest(s), "little", signed=True) if len(s) else None)
                 bits.append(bitmap(s))
-                order = np.argsort(late[(s >> _U(44)).astype(np.int64)], kind="stable")
+                order = np.argsort(often[bucket(s)], kind="stable")
                 first.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64))
             ends = np.cumsum([0, *(len(f) for f in first)])
             yield pa.RecordBatch.from_arrays(

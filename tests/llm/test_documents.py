@@ -303,3 +303,12 @@ def test_sets_that_meet_in_an_earlier_group_are_fetched_for_that_group_alone(spa
     wanted = spark.createDataFrame([(s, [g for g in groups if s in groups[g]]) for s in (1, 2, 3, 4)], "set long, leaders array<long>")
     kept = shingle_join.first_meetings(possible, wanted)
     assert sorted((r.leader, r.set) for r in kept.collect()) == [(1, 1), (1, 2), (1, 3), (3, 3), (3, 4)]
+
+
+def test_passages_that_a_few_documents_share_route_none_of_them(spark):
+    """Half of each text is shared by twelve documents: too little to link them, so comparing them would be for nothing."""
+    words = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    docs = spark.createDataFrame([(i, f"{words(f'own{i}', 30)} {words(f'shared{i // 12}', 30)}") for i in range(7_200)], "doc_id long, text string")
+    routing = shingle_join.describe(docs, "doc_id", "text", words=5, percent=75).select(F.explode("first").alias("shingle"))
+    assert routing.count() == 7_200 * 15
+    assert routing.groupBy("shingle").count().where("count > 1").isEmpty()
