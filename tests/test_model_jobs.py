@@ -145,6 +145,33 @@ def test_forest_does_not_depend_on_partitions_and_knows_three_classes(spark):
     assert {len(r.probability) for r in fm.predict(fm.train_forest(df), df).collect()} == {3}
 
 
+def test_forest_learns_large_inputs_from_bounded_counts(spark):
+    # made-up readings, each value its own; readings above 95 degrees are faults
+    n = 60_000
+    df = spark.range(n).select(
+        F.concat(F.lit("f"), F.col("id") % 7).alias("source_file"), F.col("id").cast("int").alias("record_no"),
+        (40 + F.rand(1) * 60).alias("temperature"), (F.rand(2) * 50).alias("vibration"), (F.rand(3) - 0.5).alias("power_draw"),
+    ).withColumn("fault_code", (F.col("temperature") > 95).cast("int")).localCheckpoint()
+    assert all(len(v) == fm.TYPICAL_VALUES and v == sorted(v) for v in fm.typical_values(df, fm.FEATURES))
+    once, often = (fm.counted_rows(rows, fm.FEATURES, fm.LABEL) for rows in (df, df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))))
+    assert once.agg(F.sum("weight")).first()[0] == pytest.approx(n)
+    assert often.agg(F.sum("weight")).first()[0] == pytest.approx(100 * n)
+    assert often.count() <= fm.BOOTSTRAP_PARTS * once.select(*fm.FEATURES, fm.LABEL).distinct().count()
+    models = [fm.train_forest(df.repartition(p), max_single_rows=1000) for p in (1, 7)]
+    assert len({m.stages[-1].toDebugString.split("\n", 1)[1] for m in models}) == 1
+    assert fm.accuracy(fm.predict(models[0], df)).first()["accuracy"] > 0.97
+
+
+def test_typical_values_of_few_or_equal_values(spark):
+    df = spark.createDataFrame([(0.0, -2.5), (0.0, 1e9), (0.0, 3.0)], "a double, b double")
+    assert fm.typical_values(df, ["a", "b"]) == [[0.0], [-2.5, 3.0, 1e9]]
+
+
+def test_every_training_returns_its_own_run(spark, small_dir):
+    runs = [jobs.train_fault_model(spark, small_dir).collect() for _ in range(2)]
+    assert [len(r) for r in runs] == [1, 1] and runs[0][0].run_id != runs[1][0].run_id
+
+
 def test_scoring_and_scored_heatmap(spark, tables_dir):
     scored = jobs.score_telemetry_gold(spark, tables_dir)
     assert scored.columns == ["unit_id", "timestamp", "temperature", "vibration", "power_draw",
