@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.layers import to_silver
 from fleetlake.schemas import MAINTENANCE, TELEMETRY
+from fleetlake.sources import landing
 from fleetlake.sources.ingest import append_new_files, expire_bronze
 from fleetlake.sources.landing import LANDING_ROOT_KEY, read_json, read_landing, read_landing_files
 from fleetlake.sources.tables import read_table, replace_partitions, write_table
@@ -294,3 +295,14 @@ def test_streams_go_on_past_files_that_cannot_be_read(spark, tmp_path):
     assert pipelines.finish(queries.values()) == []
     assert {r.file_name for r in pipelines.read_live_table(spark, "weather_bronze", "live_unreadable").collect()} == {"b.json"}
     assert pipelines.read_live_table(spark, "energy_costs_gold", "live_unreadable").count() == 2
+
+
+def test_whole_files_have_their_path_decoded_once_not_per_record(spark, tmp_path):
+    folder = tmp_path / "landing/2026/03/02/telemetry"
+    folder.mkdir(parents=True)
+    (folder / "a b.json").write_text('{"unit_id": "made up"}\n[{"unit_id": "x"}, {"unit_id": "y"}]\n')
+    files = spark.read.format("text").option("wholetext", True).load(str(folder))
+    records = landing._whole_file_lines(files, str(tmp_path))
+    assert [(r.source_file[-8:], r.record_no) for r in records.collect()] == [("a b.json", i) for i in range(3)]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("UrlCodec")  # an upper line works on the rows of the lower ones
