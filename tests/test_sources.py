@@ -306,3 +306,10 @@ def test_whole_files_have_their_path_decoded_once_not_per_record(spark, tmp_path
     assert [(r.source_file[-8:], r.record_no) for r in records.collect()] == [("a b.json", i) for i in range(3)]
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("UrlCodec")  # an upper line works on the rows of the lower ones
+
+
+def test_a_record_is_parsed_once_however_many_columns_are_filtered(spark, tmp_path):
+    _write(f"{tmp_path}/landing/2026/03/05/telemetry/a.json", LINES + "{}\n")
+    records = to_silver(read_landing_files(spark, str(tmp_path), TELEMETRY), TELEMETRY)
+    assert sorted(r.unit_id for r in records.collect()) == ["TU_1", "TU_2", "TU_3"]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField(unit_id") == 1
